@@ -232,3 +232,253 @@ def all_user_predictions_compat(spark: SparkSession, data_dir: str) -> DataFrame
     """The same prediction with the literal neighbour set, weight, baseline and normaliser."""
     i = Inputs(spark, data_dir)
     return P.all_user_predictions(i.holdout, i.records, i.ratings, i.stats, N.COMPAT)
+
+
+# ---------------------------------------------------------------- friend graph
+
+def _friend_similarity(spark: SparkSession, data_dir: str, metric: str) -> DataFrame:
+    from tastecircle.operators import friend_graph
+    i = Inputs(spark, data_dir)
+    return friend_graph.friend_similarity(i.records, i.ratings, i.stats, metric)
+
+
+def friend_similarity_pearson(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson similarity of every rated directed friend pair on full profiles."""
+    return _friend_similarity(spark, data_dir, similarity.PEARSON)
+
+
+def friend_similarity_cross_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The literal (mixed-mean) weight of every rated directed friend pair."""
+    return _friend_similarity(spark, data_dir, similarity.CROSS_MEAN)
+
+
+def friend_similarity_jaccard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Overlap of the rated-business sets of every rated directed friend pair."""
+    return _friend_similarity(spark, data_dir, similarity.JACCARD)
+
+
+def friend_similarity_euclidean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inverse-distance similarity over shared businesses of every rated directed friend pair."""
+    return _friend_similarity(spark, data_dir, similarity.EUCLIDEAN)
+
+
+def friend_similarity_blend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One tenth overlap plus nine tenths literal weight, per rated directed friend pair."""
+    return _friend_similarity(spark, data_dir, similarity.BLEND)
+
+
+def similarity_graph(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Friend edges sharing a business, with similarity and both users' names."""
+    from tastecircle.operators import friend_graph
+    i = Inputs(spark, data_dir)
+    return friend_graph.similarity_graph(friend_similarity_pearson(spark, data_dir), i.records)
+
+
+def most_similar_friend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's friend with the most similar taste."""
+    from tastecircle.operators import friend_graph
+    return friend_graph.most_similar_friend(friend_similarity_pearson(spark, data_dir))
+
+
+def friend_graph_cypher(spark: SparkSession, data_dir: str) -> DataFrame:
+    """CREATE statements for the weighted friend graph, nodes first."""
+    from tastecircle.plans import graph_export
+    i = Inputs(spark, data_dir)
+    st = graph_export.cypher_statements(friend_similarity_pearson(spark, data_dir), i.records)
+    return st.select("kind", "src_id", "dst_id", "statement")
+
+
+def friend_recommendations_top10(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten unrated businesses friends' ratings predict highest, per user."""
+    from tastecircle.operators import recommend
+    i = Inputs(spark, data_dir)
+    return recommend.friend_recommendations(friend_similarity_pearson(spark, data_dir), i.ratings, i.stats)
+
+
+def friend_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Connected groups of known users, ignoring edge direction."""
+    from tastecircle.operators import components
+    return components.friend_components(Inputs(spark, data_dir).records)
+
+
+def reciprocal_friend_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of known users who list each other."""
+    return S.reciprocal_pairs(Inputs(spark, data_dir).records)
+
+
+def friend_list_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user: repeats, self listing, unknown ids and one-way friendships."""
+    return S.friend_list_quality(Inputs(spark, data_dir).records)
+
+
+def friend_changes_between_dumps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Friends added and removed between consecutive dumps of a user."""
+    return S.friend_changes(Inputs(spark, data_dir).parsed)
+
+
+# ---------------------------------------------------------------- requests and evaluation
+
+def _requests(spark: SparkSession, data_dir: str, mode: str) -> DataFrame:
+    from tastecircle.plans import requests
+    i = Inputs(spark, data_dir)
+    return requests.answer_requests(i.requests, i.records, i.ratings, i.stats, i.holdout, mode)
+
+
+def request_predictions_standard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each prediction request answered with the standard method."""
+    return _requests(spark, data_dir, N.STANDARD)
+
+
+def request_predictions_compat(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each prediction request answered with the literal method."""
+    return _requests(spark, data_dir, N.COMPAT)
+
+
+def _all_predictions(i: Inputs, mode: str) -> DataFrame:
+    return P.predict(P.holdout_targets(i.holdout), i.records, i.ratings, i.stats, mode)
+
+
+def prediction_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error and coverage of the all-user predictions, per mode."""
+    from tastecircle.operators import evaluate
+    i = Inputs(spark, data_dir)
+    return evaluate.accuracy(_all_predictions(i, N.STANDARD), N.STANDARD).unionByName(
+        evaluate.accuracy(_all_predictions(i, N.COMPAT), N.COMPAT))
+
+
+def prediction_coverage_by_degree(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Standard coverage and error by number of usable friends."""
+    from tastecircle.operators import evaluate
+    return evaluate.coverage_by_degree(_all_predictions(Inputs(spark, data_dir), N.STANDARD))
+
+
+def leave_one_out_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every rating of every evaluable user hidden in turn and predicted (standard)."""
+    from tastecircle.operators import evaluate
+    i = Inputs(spark, data_dir)
+    return evaluate.leave_one_out(i.records, i.ratings, i.stats)
+
+
+def metric_accuracy_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Standard predictor error under each similarity measure."""
+    from tastecircle.operators import evaluate
+    i = Inputs(spark, data_dir)
+    return evaluate.metric_comparison(i.holdout, i.records, i.ratings, i.stats)
+
+
+def blend_alpha_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The overlap share of a blended similarity that minimises holdout RMSE."""
+    from tastecircle.operators import evaluate
+    i = Inputs(spark, data_dir)
+    return evaluate.blend_alpha_search(i.holdout, i.records, i.ratings, i.stats)
+
+
+def cold_start_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Known users the friend method cannot predict for, with the first reason."""
+    from tastecircle.operators import evaluate
+    i = Inputs(spark, data_dir)
+    return evaluate.cold_start(i.holdout, i.records, i.ratings, i.stats)
+
+
+def mode_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users whose literal and standard predictions differ."""
+    from tastecircle.operators import evaluate
+    i = Inputs(spark, data_dir)
+    return evaluate.mode_disagreement(_all_predictions(i, N.STANDARD), _all_predictions(i, N.COMPAT))
+
+
+def review_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Review rows counted by what becomes of them on the way to ratings."""
+    from tastecircle.operators import quality
+    i = Inputs(spark, data_dir)
+    return quality.review_quality_report(i.reviews, i.records)
+
+
+# ---------------------------------------------------------------- sketches
+
+def approx_distinct_raters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct authors per business."""
+    from tastecircle.operators import sketches
+    return sketches.approx_distinct_raters(Inputs(spark, data_dir).reviews)
+
+
+def approx_stars_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 90th-percentile stars per business."""
+    from tastecircle.operators import sketches
+    return sketches.approx_stars_quantiles(Inputs(spark, data_dir).ratings)
+
+
+def approx_friend_jaccard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bottom-k sketch estimate of each rated friend pair's Jaccard index."""
+    from tastecircle.operators import friend_graph, sketches
+    i = Inputs(spark, data_dir)
+    return sketches.approx_friend_jaccard(friend_graph.rated_friend_pairs(i.records, i.ratings), i.ratings)
+
+
+# ---------------------------------------------------------------- file stages and round trips
+
+def _run_dir(spark: SparkSession, label: str) -> str:
+    from tastecircle.session import fresh_run_dir
+    return fresh_run_dir(spark, label)
+
+
+def stage_join_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage one: joined reviews written as tab-separated text."""
+    from tastecircle.plans import stages
+    run = _run_dir(spark, "stages")
+    stages.start_run(spark, run)
+    return stages.stage_join_reviews(spark, data_dir, run)
+
+
+def stage_friend_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage two: friend lists as id, tab, JSON array; rejected lines written beside."""
+    from tastecircle.plans import stages
+    run = _run_dir(spark, "stages")
+    stages.start_run(spark, run)
+    return stages.stage_friend_lists(spark, data_dir, run)
+
+
+def stage_rating_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage three for every requested user, after stages one and two."""
+    from tastecircle.plans import stages
+    run = _run_dir(spark, "stages")
+    stages.start_run(spark, run)
+    stages.stage_join_reviews(spark, data_dir, run)
+    stages.stage_friend_lists(spark, data_dir, run)
+    return stages.stage_rating_vectors(spark, data_dir, run)
+
+
+def stage_similarity_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All four stages for every requested user; the literal report rows."""
+    from tastecircle.plans import stages
+    return stages.run_all_stages(spark, data_dir, _run_dir(spark, "stages"), N.COMPAT)
+
+
+def parse_friend_list_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Friend-list text written by stage two, read back into edges."""
+    import os
+    from tastecircle.plans import stages
+    from tastecircle.sources import text_files
+    run = _run_dir(spark, "friend-lists")
+    stages.start_run(spark, run)
+    stages.stage_friend_lists(spark, data_dir, run)
+    return text_files.parse_friend_lists(text_files.read_lines(spark, os.path.join(run, stages.FRIENDS)))
+
+
+def parse_rating_vector_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rating-vector text, written ordered by user, read back into ratings."""
+    from tastecircle.sources import text_files
+    path = _run_dir(spark, "rating-vectors")
+    text_files.write_lines(rating_vectors(spark, data_dir), "line", path, order_by=["user_id"])
+    return text_files.parse_rating_vectors(text_files.read_lines(spark, path))
+
+
+def parse_joined_review_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage one's tab-separated text read back into (user_id, stars, business_id) rows."""
+    import os
+    from tastecircle.plans import stages
+    from tastecircle.sources import text_files
+    run = _run_dir(spark, "joined")
+    stages.start_run(spark, run)
+    stages.stage_join_reviews(spark, data_dir, run)
+    return text_files.parse_joined_reviews(text_files.read_lines(spark, os.path.join(run, stages.JOINED)))

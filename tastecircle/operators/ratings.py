@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 def stars_as_int(stars):
     """Integer part of the stars (3.5 gives 3); no range check, NULL stays NULL."""
-    return F.col(stars).cast("int") if isinstance(stars, str) else stars.cast("int")
+    col = F.col(stars) if isinstance(stars, str) else stars
+    return col.try_cast("int")
 
 
 def typed_reviews(reviews: DataFrame) -> DataFrame:
