@@ -17,15 +17,31 @@ from tastecircle.operators import predict as P
 from tastecircle.operators import ratings as R
 from tastecircle.operators import social as S
 from tastecircle.operators import comoments, similarity
+from tastecircle.session import ensure_checkpoint_dir
 from tastecircle.sources import tables, user_dump
 
 
 class Inputs:
-    """The landed tables of one data folder and the frames most jobs start from (all lazy)."""
+    """The landed tables of one data folder and the frames most jobs start from.
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    The derived frames every job joins against several times (current
+    records, ratings, per-user stats and holdouts) are written once to the
+    shared checkpoint folder when first used. Without that, each reference
+    in a plan would scan and reduce the whole review table again; with it,
+    a lost executor also recomputes from the written tables, not from the
+    raw input.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, materialize: bool = True):
         self.spark = spark
         self.data_dir = data_dir
+        self.materialize = materialize
+
+    def _keep(self, df: DataFrame) -> DataFrame:
+        if not self.materialize:
+            return df
+        ensure_checkpoint_dir(self.spark)
+        return df.checkpoint(eager=True)
 
     @cached_property
     def user_lines(self) -> DataFrame:
@@ -45,19 +61,19 @@ class Inputs:
 
     @cached_property
     def records(self) -> DataFrame:
-        return user_dump.current_records(self.parsed)
+        return self._keep(user_dump.current_records(self.parsed))
 
     @cached_property
     def ratings(self) -> DataFrame:
-        return R.dedupe_ratings(self.reviews, self.records)
+        return self._keep(R.dedupe_ratings(self.reviews, self.records))
 
     @cached_property
     def stats(self) -> DataFrame:
-        return R.user_rating_stats(self.ratings)
+        return self._keep(R.user_rating_stats(self.ratings))
 
     @cached_property
     def holdout(self) -> DataFrame:
-        return H.holdout_picks(self.ratings)
+        return self._keep(H.holdout_picks(self.ratings))
 
 
 # ---------------------------------------------------------------- user records
@@ -482,3 +498,11 @@ def parse_joined_review_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     stages.start_run(spark, run)
     stages.stage_join_reviews(spark, data_dir, run)
     return text_files.parse_joined_reviews(text_files.read_lines(spark, os.path.join(run, stages.JOINED)))
+
+
+def latent_factor_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same holdouts predicted by alternating least squares, beside the friend method's predictions."""
+    from tastecircle.operators import latent
+    i = Inputs(spark, data_dir)
+    friend = P.all_user_predictions(i.holdout, i.records, i.ratings, i.stats, N.STANDARD)
+    return latent.latent_factor_predictions(i.ratings, i.holdout, friend)

@@ -21,6 +21,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(conf).exists(p)
 
 
+def make_dirs(spark: SparkSession, path: str) -> None:
+    """Create a folder (and its parents) on its file system if it does not exist."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(conf).mkdirs(p)
+
+
 def write_lines(df: DataFrame, line: str, path: str, order_by: list[str] | None = None) -> None:
     """Write one text column, optionally globally ordered, refusing an existing path."""
     out = df.orderBy(*order_by) if order_by else df
