@@ -6,8 +6,6 @@ parquet. Every job reads the whole tables; nothing is sampled or capped.
 
 from __future__ import annotations
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,63 +15,8 @@ from tastecircle.operators import predict as P
 from tastecircle.operators import ratings as R
 from tastecircle.operators import social as S
 from tastecircle.operators import comoments, similarity
-from tastecircle.session import ensure_checkpoint_dir
-from tastecircle.sources import tables, user_dump
-
-
-class Inputs:
-    """The landed tables of one data folder and the frames most jobs start from.
-
-    The derived frames every job joins against several times (current
-    records, ratings, per-user stats and holdouts) are written once to the
-    shared checkpoint folder when first used. Without that, each reference
-    in a plan would scan and reduce the whole review table again; with it,
-    a lost executor also recomputes from the written tables, not from the
-    raw input.
-    """
-
-    def __init__(self, spark: SparkSession, data_dir: str, materialize: bool = True):
-        self.spark = spark
-        self.data_dir = data_dir
-        self.materialize = materialize
-
-    def _keep(self, df: DataFrame) -> DataFrame:
-        if not self.materialize:
-            return df
-        ensure_checkpoint_dir(self.spark)
-        return df.checkpoint(eager=True)
-
-    @cached_property
-    def user_lines(self) -> DataFrame:
-        return tables.user_lines(self.spark, self.data_dir)
-
-    @cached_property
-    def reviews(self) -> DataFrame:
-        return tables.reviews(self.spark, self.data_dir)
-
-    @cached_property
-    def requests(self) -> DataFrame:
-        return tables.target_requests(self.spark, self.data_dir)
-
-    @cached_property
-    def parsed(self) -> DataFrame:
-        return user_dump.parse_lines(self.user_lines)
-
-    @cached_property
-    def records(self) -> DataFrame:
-        return self._keep(user_dump.current_records(self.parsed))
-
-    @cached_property
-    def ratings(self) -> DataFrame:
-        return self._keep(R.dedupe_ratings(self.reviews, self.records))
-
-    @cached_property
-    def stats(self) -> DataFrame:
-        return self._keep(R.user_rating_stats(self.ratings))
-
-    @cached_property
-    def holdout(self) -> DataFrame:
-        return self._keep(H.holdout_picks(self.ratings))
+from tastecircle.inputs import Inputs
+from tastecircle.sources import user_dump
 
 
 # ---------------------------------------------------------------- user records
@@ -443,7 +386,7 @@ def stage_join_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     from tastecircle.plans import stages
     run = _run_dir(spark, "stages")
     stages.start_run(spark, run)
-    return stages.stage_join_reviews(spark, data_dir, run)
+    return stages.stage_join_reviews(Inputs(spark, data_dir), run)
 
 
 def stage_friend_lists(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -451,7 +394,7 @@ def stage_friend_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     from tastecircle.plans import stages
     run = _run_dir(spark, "stages")
     stages.start_run(spark, run)
-    return stages.stage_friend_lists(spark, data_dir, run)
+    return stages.stage_friend_lists(Inputs(spark, data_dir), run)
 
 
 def stage_rating_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -459,9 +402,10 @@ def stage_rating_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     from tastecircle.plans import stages
     run = _run_dir(spark, "stages")
     stages.start_run(spark, run)
-    stages.stage_join_reviews(spark, data_dir, run)
-    stages.stage_friend_lists(spark, data_dir, run)
-    return stages.stage_rating_vectors(spark, data_dir, run)
+    i = Inputs(spark, data_dir)
+    stages.stage_join_reviews(i, run)
+    stages.stage_friend_lists(i, run)
+    return stages.stage_rating_vectors(i, run)
 
 
 def stage_similarity_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -477,7 +421,7 @@ def parse_friend_list_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     from tastecircle.sources import text_files
     run = _run_dir(spark, "friend-lists")
     stages.start_run(spark, run)
-    stages.stage_friend_lists(spark, data_dir, run)
+    stages.stage_friend_lists(Inputs(spark, data_dir), run)
     return text_files.parse_friend_lists(text_files.read_lines(spark, os.path.join(run, stages.FRIENDS)))
 
 
@@ -496,7 +440,7 @@ def parse_joined_review_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     from tastecircle.sources import text_files
     run = _run_dir(spark, "joined")
     stages.start_run(spark, run)
-    stages.stage_join_reviews(spark, data_dir, run)
+    stages.stage_join_reviews(Inputs(spark, data_dir), run)
     return text_files.parse_joined_reviews(text_files.read_lines(spark, os.path.join(run, stages.JOINED)))
 
 

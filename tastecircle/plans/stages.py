@@ -14,12 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastecircle.functions.formatting import fixed_or_null
+from tastecircle.inputs import Inputs, keep
 from tastecircle.operators import holdout as H
 from tastecircle.operators import neighbors as N
 from tastecircle.operators import predict as P
 from tastecircle.operators import ratings as R
 from tastecircle.operators import social as S
-from tastecircle.sources import tables, text_files, user_dump
+from tastecircle.sources import text_files, user_dump
 
 JOINED = "1-joined-reviews"
 FRIENDS = "2-friend-lists"
@@ -48,10 +49,9 @@ def join_reviews(reviews: DataFrame, records: DataFrame) -> DataFrame:
                     text_files.joined_review_line(j).alias("line"))
 
 
-def stage_join_reviews(spark: SparkSession, data_dir: str, run_dir: str) -> DataFrame:
+def stage_join_reviews(inputs: Inputs, run_dir: str) -> DataFrame:
     """Read users and reviews with declared schemas and write the joined lines as text."""
-    parsed = user_dump.parse_lines(tables.user_lines(spark, data_dir))
-    out = join_reviews(tables.reviews(spark, data_dir), user_dump.current_records(parsed))
+    out = keep(join_reviews(inputs.reviews, inputs.records))
     text_files.write_lines(out, "line", os.path.join(run_dir, JOINED))
     return out
 
@@ -64,12 +64,11 @@ def friend_lists(records: DataFrame) -> DataFrame:
     return r.select("user_id", F.size("friends").alias("n_friends"), text_files.friend_list_line().alias("line"))
 
 
-def stage_friend_lists(spark: SparkSession, data_dir: str, run_dir: str) -> DataFrame:
+def stage_friend_lists(inputs: Inputs, run_dir: str) -> DataFrame:
     """Parse the dump lines, write friend lists ordered by user_id and the rejected lines beside."""
-    parsed = user_dump.parse_lines(tables.user_lines(spark, data_dir))
-    out = friend_lists(user_dump.current_records(parsed))
+    out = keep(friend_lists(inputs.records))
     text_files.write_lines(out, "line", os.path.join(run_dir, FRIENDS), order_by=["user_id"])
-    (user_dump.rejected_lines(parsed).write.mode("errorifexists")
+    (user_dump.rejected_lines(inputs.parsed).write.mode("errorifexists")
      .json(os.path.join(run_dir, REJECTED)))
     return out
 
@@ -77,7 +76,8 @@ def stage_friend_lists(spark: SparkSession, data_dir: str, run_dir: str) -> Data
 # ------------------------------------------------------------------ stage 3
 
 def read_friend_records(spark: SparkSession, run_dir: str) -> DataFrame:
-    return text_files.parse_friend_list_records(text_files.read_lines(spark, os.path.join(run_dir, FRIENDS)))
+    """The friend lists written by stage two, read back once and kept for the joins that follow."""
+    return keep(text_files.parse_friend_list_records(text_files.read_lines(spark, os.path.join(run_dir, FRIENDS))))
 
 
 def target_vectors(targets: DataFrame, records: DataFrame, ratings: DataFrame) -> DataFrame:
@@ -88,8 +88,7 @@ def target_vectors(targets: DataFrame, records: DataFrame, ratings: DataFrame) -
             .select("target_id", F.col("member_id").alias("user_id"), "line"))
 
 
-def stage_rating_vectors(spark: SparkSession, data_dir: str, run_dir: str,
-                         targets: DataFrame | None = None) -> DataFrame:
+def stage_rating_vectors(inputs: Inputs, run_dir: str, targets: DataFrame | None = None) -> DataFrame:
     """Rating vectors of every requested user and their friends, written per target.
 
     The friend lists and joined reviews are read back from the earlier
@@ -97,14 +96,14 @@ def stage_rating_vectors(spark: SparkSession, data_dir: str, run_dir: str,
     (user, business) pair it lists are taken from the deduplicated ratings,
     where the latest review wins.
     """
+    spark = inputs.spark
     if targets is None:
-        targets = tables.target_requests(spark, data_dir).select("user_id")
+        targets = inputs.requests.select("user_id")
     records = read_friend_records(spark, run_dir)
     joined = text_files.parse_joined_reviews(text_files.read_lines(spark, os.path.join(run_dir, JOINED)))
-    parsed = user_dump.parse_lines(tables.user_lines(spark, data_dir))
-    ratings = (R.dedupe_ratings(tables.reviews(spark, data_dir), user_dump.current_records(parsed))
-               .join(joined.select("user_id", "business_id").distinct(), ["user_id", "business_id"], "left_semi"))
-    out = target_vectors(targets, records, ratings)
+    ratings = inputs.ratings.join(joined.select("user_id", "business_id").distinct(),
+                                  ["user_id", "business_id"], "left_semi")
+    out = keep(target_vectors(targets, records, ratings))
     text_files.write_lines(out.withColumn("value", text_files.target_vector_line()), "value",
                            os.path.join(run_dir, VECTORS), order_by=["target_id", "user_id"])
     return out
@@ -134,23 +133,25 @@ def report_rows(predictions: DataFrame, weights: DataFrame) -> DataFrame:
 
 def similarity_report(targets: DataFrame, records: DataFrame, ratings: DataFrame, mode: str) -> DataFrame:
     """Report rows for the targets that have a holdout, computed in the given mode."""
-    stats = R.user_rating_stats(ratings)
-    holdout = H.holdout_picks(ratings).join(targets.select("user_id").distinct(), "user_id", "left_semi")
+    stats = keep(R.user_rating_stats(ratings))
+    holdout = keep(H.holdout_picks(ratings).join(targets.select("user_id").distinct(), "user_id", "left_semi"))
     t = P.holdout_targets(holdout)
-    rows = P.with_contribution(P.neighbor_rows(t, records, ratings, stats, mode), P.mode_weight(mode))
-    preds = P.predict(t, records, ratings, stats, mode)
+    rows = keep(P.with_contribution(P.neighbor_rows(t, records, ratings, stats, mode), P.mode_weight(mode)))
+    preds = P.finish(t, P.prediction_sums(rows, mode == N.COMPAT), P.baselines(t, records, ratings, stats, mode),
+                     mode == N.COMPAT)
     return report_rows(preds, rows.select("user_id", "neighbor_id", "weight"))
 
 
-def stage_similarity_report(spark: SparkSession, data_dir: str, run_dir: str, mode: str = N.COMPAT,
+def stage_similarity_report(inputs: Inputs, run_dir: str, mode: str = N.COMPAT,
                             targets: DataFrame | None = None) -> DataFrame:
     """Read the rating vectors and friend lists back and write the printed report lines."""
+    spark = inputs.spark
     if targets is None:
-        targets = tables.target_requests(spark, data_dir).select("user_id")
+        targets = inputs.requests.select("user_id")
     vec = text_files.parse_target_vectors(text_files.read_lines(spark, os.path.join(run_dir, VECTORS)))
-    ratings = vec.select("user_id", "business_id", "stars").distinct()
+    ratings = keep(vec.select("user_id", "business_id", "stars").distinct())
     records = read_friend_records(spark, run_dir)
-    out = similarity_report(targets, records, ratings, mode)
+    out = keep(similarity_report(targets, records, ratings, mode))
     text_files.write_lines(out, "line", os.path.join(run_dir, REPORT), order_by=["target_id", "kind", "neighbor_id"])
     return out
 
@@ -159,10 +160,11 @@ def run_all_stages(spark: SparkSession, data_dir: str, run_dir: str, mode: str =
                    targets: DataFrame | None = None) -> DataFrame:
     """Run the four stages in order into a fresh run location; returns the report rows."""
     start_run(spark, run_dir)
-    stage_join_reviews(spark, data_dir, run_dir)
-    stage_friend_lists(spark, data_dir, run_dir)
-    stage_rating_vectors(spark, data_dir, run_dir, targets)
-    return stage_similarity_report(spark, data_dir, run_dir, mode, targets)
+    inputs = Inputs(spark, data_dir)
+    stage_join_reviews(inputs, run_dir)
+    stage_friend_lists(inputs, run_dir)
+    stage_rating_vectors(inputs, run_dir, targets)
+    return stage_similarity_report(inputs, run_dir, mode, targets)
 
 
 def user_run(spark: SparkSession, data_dir: str, run_dir: str, target: str, mode: str = N.COMPAT) -> DataFrame:
