@@ -450,3 +450,11 @@ def latent_factor_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     i = Inputs(spark, data_dir)
     friend = P.all_user_predictions(i.holdout, i.records, i.ratings, i.stats, N.STANDARD)
     return latent.latent_factor_predictions(i.ratings, i.holdout, friend)
+
+
+def baseline_vs_friend_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holdout error of user-mean and business-mean baselines next to both friend methods."""
+    from tastecircle.operators import evaluate
+    i = Inputs(spark, data_dir)
+    return evaluate.baseline_comparison(i.holdout, i.ratings, i.stats, _all_predictions(i, N.STANDARD),
+                                        _all_predictions(i, N.COMPAT))

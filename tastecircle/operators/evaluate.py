@@ -175,3 +175,31 @@ def mode_disagreement(standard: DataFrame, compat: DataFrame) -> DataFrame:
     return (s.join(c, "tkey", "inner")
             .select(F.col("tkey").alias("user_id"), "standard", "compat",
                     (F.col("compat") - F.col("standard")).alias("difference"), "self_neighbor"))
+
+
+def baseline_comparison(holdout: DataFrame, ratings: DataFrame, stats: DataFrame,
+                        standard: DataFrame, compat: DataFrame) -> DataFrame:
+    """Holdout error of two non-social baselines beside both friend methods, on the same holdouts.
+
+    user_mean predicts the user's mean without the hidden rating;
+    business_mean predicts the mean of the business's other ratings (none
+    when the user is its only rater). Shows whether friends add anything.
+    """
+    h = holdout.select("user_id", "business_id", "actual")
+    biz = ratings.groupBy("business_id").agg(F.sum("stars").alias("bt"), F.count(F.lit(1)).alias("bn"))
+    user_mean = (h.join(stats.select("user_id", "total", "n"), "user_id", "inner")
+                 .select("actual", ((F.col("total") - F.col("actual")) / (F.col("n") - 1)).alias("predicted")))
+    biz_mean = (h.join(biz, "business_id", "inner")
+                .select("actual", F.when(F.col("bn") > 1, (F.col("bt") - F.col("actual")) / (F.col("bn") - 1))
+                        .alias("predicted")))
+    methods = [("user_mean", user_mean), ("business_mean", biz_mean),
+               ("standard", standard.select("actual", "predicted")), ("compat", compat.select("actual", "predicted"))]
+    rows = None
+    for name, df in methods:
+        d = df.select(F.lit(name).alias("method"), "predicted",
+                      F.abs(F.col("predicted") - F.col("actual")).alias("abs_error"))
+        rows = d if rows is None else rows.unionByName(d)
+    s = error_summary(rows, "method")
+    return s.select("method", "n_users", "n_predicted",
+                    F.when(F.col("n_predicted") > 0, F.col("rmse")).alias("rmse"),
+                    F.when(F.col("n_predicted") > 0, F.col("mae")).alias("mae"))

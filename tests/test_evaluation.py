@@ -182,3 +182,24 @@ def test_friend_changes(spark, sf001, world):
     got = {(r["user_id"], r["from_file"], r["to_file"], r["friend_id"], r["change"])
            for r in jobs.friend_changes_between_dumps(spark, sf001).collect()}
     assert got == expected
+
+
+def test_baseline_comparison(spark, sf001, world):
+    rows = {r["method"]: r for r in jobs.baseline_vs_friend_accuracy(spark, sf001).collect()}
+    errs = []
+    biz = defaultdict(list)
+    for (_, b), (s, _) in world.ratings.items():
+        biz[b].append(s)
+    b_errs = []
+    for u, (h, a) in world.holdout.items():
+        t = [s for b, s in world.user_ratings[u].items() if b != h]
+        errs.append(abs(sum(t) / len(t) - a))
+        others = len(biz[h]) - 1
+        if others > 0:
+            b_errs.append(abs((sum(biz[h]) - a) / others - a))
+    assert rows["user_mean"]["n_users"] == len(world.holdout)
+    assert _close(rows["user_mean"]["mae"], sum(errs) / len(errs))
+    assert rows["business_mean"]["n_predicted"] == len(b_errs)
+    assert _close(rows["business_mean"]["rmse"], math.sqrt(sum(e * e for e in b_errs) / len(b_errs)))
+    acc = {r["mode"]: r for r in jobs.prediction_accuracy(spark, sf001).collect()}
+    assert _close(rows["standard"]["rmse"], acc["standard"]["rmse"])
