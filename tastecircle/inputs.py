@@ -29,11 +29,22 @@ class Inputs:
     raw input.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, materialize: bool = True):
+    def __init__(self, spark: SparkSession, data_dir: str | None, materialize: bool = True):
         self.spark = spark
         self.data_dir = data_dir
         self.materialize = materialize
 
+    @classmethod
+    def from_frames(cls, spark: SparkSession, user_lines: DataFrame, reviews: DataFrame,
+                    requests: DataFrame | None = None, materialize: bool = True) -> "Inputs":
+        """Inputs over given frames, e.g. read from raw dump files (see sources.raw_files)."""
+        inputs = cls(spark, None, materialize)
+        inputs.__dict__["user_lines"] = user_lines
+        inputs.__dict__["reviews"] = reviews
+        if requests is not None:
+            inputs.__dict__["requests"] = requests
+        return inputs
+
     def _keep(self, df: DataFrame) -> DataFrame:
         if not self.materialize:
             return df

@@ -171,3 +171,16 @@ def user_run(spark: SparkSession, data_dir: str, run_dir: str, target: str, mode
     """All four stages for one user id; the report rows for that user (none without a holdout)."""
     targets = spark.createDataFrame([(target,)], "user_id string")
     return run_all_stages(spark, data_dir, run_dir, mode, targets)
+
+
+def run_from_raw_files(spark: SparkSession, users_path: str, reviews_path: str, run_dir: str,
+                       targets: DataFrame, mode: str = N.COMPAT) -> DataFrame:
+    """All four stages from raw user and review JSON-lines files, for the given target users."""
+    from tastecircle.sources import raw_files
+    start_run(spark, run_dir)
+    inputs = Inputs.from_frames(spark, raw_files.read_user_dump_files(spark, users_path),
+                                raw_files.read_review_files(spark, reviews_path))
+    stage_join_reviews(inputs, run_dir)
+    stage_friend_lists(inputs, run_dir)
+    stage_rating_vectors(inputs, run_dir, targets)
+    return stage_similarity_report(inputs, run_dir, mode, targets)
