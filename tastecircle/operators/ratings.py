@@ -12,6 +12,17 @@ def stars_as_int(stars):
     return col.try_cast("int")
 
 
+# The same result in SQL over a view named reviews: one row per review row,
+# stars cut to their integer part, usable when user, business and stars are set.
+TYPED_REVIEWS_SQL = """
+SELECT review_id, user_id, business_id,
+       CAST(trunc(stars) AS INTEGER) AS stars_int,
+       date, ingested_at,
+       (user_id IS NOT NULL AND business_id IS NOT NULL AND stars IS NOT NULL) AS usable
+FROM reviews
+"""
+
+
 def typed_reviews(reviews: DataFrame) -> DataFrame:
     """Reviews as the rating jobs read them: integer stars and a validity flag."""
     return reviews.select(
@@ -58,7 +69,8 @@ def dedupe_ratings(reviews: DataFrame, records: DataFrame) -> DataFrame:
     pairs = (reviews
              .where(F.col("user_id").isNotNull() & F.col("business_id").isNotNull()
                     & F.col("stars").isNotNull())
-             .select("user_id", "business_id", "date", stars_as_int("stars").alias("stars")))
+             .select("user_id", "business_id", "date", stars_as_int("stars").alias("stars"))
+             .where(F.col("stars").isNotNull()))
     reduced = (pairs.groupBy("user_id", "business_id")
                .agg(winner.alias("w"), F.count(F.lit(1)).alias("n_reviews")))
     return (reduced.join(known_users(records), "user_id", "left_semi")
@@ -72,14 +84,6 @@ def user_rating_stats(ratings: DataFrame) -> DataFrame:
             .withColumn("mean", F.col("total") / F.col("n")))
 
 
-def rating_moments(ratings: DataFrame) -> DataFrame:
-    """Per rater: total, count and sum of squared stars (the self-pair sums)."""
-    return (ratings.groupBy("user_id")
-            .agg(F.sum("stars").cast("long").alias("total"),
-                 F.count(F.lit(1)).alias("n"),
-                 F.sum(F.col("stars").cast("long") * F.col("stars")).alias("total_sq")))
-
-
 def rating_vectors(ratings: DataFrame) -> DataFrame:
     """Each rater's sparse vector as text: business:stars by business_id, comma-joined.
 
