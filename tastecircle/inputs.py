@@ -8,14 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tastecircle.operators import holdout as H
 from tastecircle.operators import ratings as R
-from tastecircle.session import ensure_checkpoint_dir
+from tastecircle.session import keep
 from tastecircle.sources import tables, user_dump
 
-
-def keep(df: DataFrame) -> DataFrame:
-    """Write a frame once to the shared checkpoint folder and read it from there afterwards."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+__all__ = ["Inputs", "keep"]
 
 
 class Inputs:

@@ -25,18 +25,23 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tastecircle.operators.skew import spread_join
+
 SUM_COLUMNS = ["n_common", "s_u", "s_v", "s_uv", "s_uu", "s_vv"]
 EXACT = "decimal(38,0)"
 
 
 def co_rated(pairs: DataFrame, ratings: DataFrame) -> DataFrame:
-    """(user_id, neighbor_id, business_id, u, v) for every business both rated."""
+    """(user_id, neighbor_id, business_id, u, v) for every business both rated.
+
+    The first join pairs each neighbour with every rating of the user; a user
+    with many friends and many ratings is split across tasks (skew.spread_join).
+    """
     left = ratings.select("user_id", "business_id", F.col("stars").alias("u"))
     right = ratings.select(F.col("user_id").alias("neighbor_id"), "business_id",
                            F.col("stars").alias("v"))
-    return (pairs.select("user_id", "neighbor_id")
-            .join(left, "user_id", "inner")
-            .join(right, ["neighbor_id", "business_id"], "inner")
+    per_user = spread_join(pairs.select("user_id", "neighbor_id"), left, "user_id", ["neighbor_id"])
+    return (per_user.join(right, ["neighbor_id", "business_id"], "inner")
             .select("user_id", "neighbor_id", "business_id", "u", "v"))
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastecircle.operators.predict import NORMALISER_FLOOR
+from tastecircle.operators.skew import spread_join
 
 TOP_K = 10
 
@@ -20,9 +21,10 @@ def friend_recommendations(pearson: DataFrame, ratings: DataFrame, stats: DataFr
     """
     friend_r = ratings.select(F.col("user_id").alias("friend_id"), "business_id", F.col("stars").alias("v"))
     mean_v = stats.select(F.col("user_id").alias("friend_id"), F.col("mean").alias("mean_v"))
-    contrib = (pearson.select("user_id", "friend_id", F.col("similarity").alias("w"))
-               .join(mean_v, "friend_id", "inner")
-               .join(friend_r, "friend_id", "inner")
+    weighted = (pearson.select("user_id", "friend_id", F.col("similarity").alias("w"))
+                .join(mean_v, "friend_id", "inner"))
+    # A friend listed by many users who also rated many businesses is split across tasks.
+    contrib = (spread_join(weighted, friend_r, "friend_id", ["user_id"])
                .join(ratings.select("user_id", "business_id"), ["user_id", "business_id"], "left_anti"))
     cand = (contrib.groupBy("user_id", "business_id")
             .agg(F.count(F.lit(1)).alias("n_raters"),

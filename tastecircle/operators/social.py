@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tastecircle.operators.skew import spread_join
+
 
 def friend_edges(records: DataFrame) -> DataFrame:
     """Directed edges (user_id, friend_id) as listed, one per distinct pair, with flags.
@@ -61,7 +63,9 @@ def ego_ratings(targets: DataFrame, records: DataFrame, ratings: DataFrame) -> D
     """The ratings of every member of each requested user's ego set."""
     members = ego_members(targets, records)
     r = ratings.select(F.col("user_id").alias("member_id"), "business_id", "stars")
-    return members.join(r, "member_id", "inner").select("target_id", "member_id", "business_id", "stars")
+    # A member in many ego sets with many ratings is split across tasks.
+    return spread_join(members, r, "member_id", ["target_id"]).select(
+        "target_id", "member_id", "business_id", "stars")
 
 
 def reciprocal_pairs(records: DataFrame) -> DataFrame:
