@@ -31,25 +31,27 @@ SUM_COLUMNS = ["n_common", "s_u", "s_v", "s_uv", "s_uu", "s_vv"]
 EXACT = "decimal(38,0)"
 
 
-def co_rated(pairs: DataFrame, ratings: DataFrame) -> DataFrame:
+def co_rated(pairs: DataFrame, ratings: DataFrame, stats: DataFrame | None = None) -> DataFrame:
     """(user_id, neighbor_id, business_id, u, v) for every business both rated.
 
     The first join pairs each neighbour with every rating of the user; a user
     with many friends and many ratings is split across tasks (skew.spread_join).
+    stats, when given, supplies each user's rating count for that split.
     """
     left = ratings.select("user_id", "business_id", F.col("stars").alias("u"))
     right = ratings.select(F.col("user_id").alias("neighbor_id"), "business_id",
                            F.col("stars").alias("v"))
-    per_user = spread_join(pairs.select("user_id", "neighbor_id"), left, "user_id", ["neighbor_id"])
+    counts = None if stats is None else stats.select("user_id", F.col("n").alias("_nr"))
+    per_user = spread_join(pairs.select("user_id", "neighbor_id"), left, "user_id", ["neighbor_id"], counts)
     return (per_user.join(right, ["neighbor_id", "business_id"], "inner")
             .select("user_id", "neighbor_id", "business_id", "u", "v"))
 
 
-def pair_sums(pairs: DataFrame, ratings: DataFrame) -> DataFrame:
+def pair_sums(pairs: DataFrame, ratings: DataFrame, stats: DataFrame | None = None) -> DataFrame:
     """Full-profile co-rating sums per pair; pairs with nothing shared get zeros."""
     u = F.col("u").cast("long")
     v = F.col("v").cast("long")
-    sums = (co_rated(pairs, ratings)
+    sums = (co_rated(pairs, ratings, stats)
             .groupBy("user_id", "neighbor_id")
             .agg(F.count(F.lit(1)).alias("n_common"), F.sum(u).alias("s_u"), F.sum(v).alias("s_v"),
                  F.sum(u * v).alias("s_uv"), F.sum(u * u).alias("s_uu"), F.sum(v * v).alias("s_vv")))

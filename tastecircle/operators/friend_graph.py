@@ -21,7 +21,7 @@ def rated_friend_pairs(records: DataFrame, ratings: DataFrame) -> DataFrame:
 def full_profile_moments(records: DataFrame, ratings: DataFrame, stats: DataFrame) -> DataFrame:
     """Exact moments of every rated friend pair on full profiles (nothing hidden)."""
     pairs = rated_friend_pairs(records, ratings)
-    sums = comoments.with_profiles(comoments.pair_sums(pairs, ratings), stats)
+    sums = comoments.with_profiles(comoments.pair_sums(pairs, ratings, stats), stats)
     return comoments.exact_moments(sums)
 
 

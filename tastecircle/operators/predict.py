@@ -40,7 +40,7 @@ def hidden_pair_moments(rows: DataFrame, ratings: DataFrame, stats: DataFrame) -
     mean_v (the neighbour's full mean) are added.
     """
     pairs = rows.select("user_id", "neighbor_id").distinct()
-    sums = comoments.with_profiles(comoments.pair_sums(pairs, ratings), stats)
+    sums = comoments.with_profiles(comoments.pair_sums(pairs, ratings, stats), stats)
     vh = ratings.select(F.col("user_id").alias("neighbor_id"), "business_id", F.col("stars").alias("v_h"))
     joined = (rows.join(vh, ["neighbor_id", "business_id"], "left")
               .join(sums, ["user_id", "neighbor_id"], "inner"))

@@ -24,7 +24,8 @@ def friend_recommendations(pearson: DataFrame, ratings: DataFrame, stats: DataFr
     weighted = (pearson.select("user_id", "friend_id", F.col("similarity").alias("w"))
                 .join(mean_v, "friend_id", "inner"))
     # A friend listed by many users who also rated many businesses is split across tasks.
-    contrib = (spread_join(weighted, friend_r, "friend_id", ["user_id"])
+    counts = stats.select(F.col("user_id").alias("friend_id"), F.col("n").alias("_nr"))
+    contrib = (spread_join(weighted, friend_r, "friend_id", ["user_id"], counts)
                .join(ratings.select("user_id", "business_id"), ["user_id", "business_id"], "left_anti"))
     cand = (contrib.groupBy("user_id", "business_id")
             .agg(F.count(F.lit(1)).alias("n_raters"),
