@@ -26,13 +26,18 @@ def review_quality_report(reviews: DataFrame, records: DataFrame) -> DataFrame:
               .when(F.col("_known").isNull(), UNKNOWN_USER)
               .when(F.col("business_id").isNull(), NULL_BUSINESS)
               .when(F.col("stars").isNull(), NULL_STARS))
-    tagged = r.withColumn("reason", reason)
-    dropped = tagged.where(F.col("reason").isNotNull()).groupBy("reason").agg(F.count(F.lit(1)).alias("n_rows"))
-    groups = (tagged.where(F.col("reason").isNull()).groupBy("user_id", "business_id")
-              .agg(F.count(F.lit(1)).alias("n")))
-    kept = groups.agg(F.count(F.lit(1)).alias("kept"), F.sum(F.col("n") - 1).alias("superseded"))
-    stacked = kept.select(F.explode(F.array(
-        F.struct(F.lit(KEPT).alias("reason"), F.col("kept").cast("long").alias("n_rows")),
-        F.struct(F.lit(SUPERSEDED).alias("reason"), F.coalesce(F.col("superseded"), F.lit(0)).cast("long")
+    valid = reason.isNull()
+    # One pass: dropped rows group by their reason alone, usable rows by their (user, business) pair.
+    groups = (r.select(reason.alias("reason"),
+                       F.when(valid, F.col("user_id")).alias("g_user"),
+                       F.when(valid, F.col("business_id")).alias("g_business"))
+              .groupBy("reason", "g_user", "g_business").agg(F.count(F.lit(1)).alias("n")))
+    per_reason = groups.groupBy("reason").agg(F.sum("n").alias("rows"), F.count(F.lit(1)).alias("groups"))
+    dropped = per_reason.where(F.col("reason").isNotNull()).select(
+        "reason", F.col("rows").cast("long").alias("n_rows"))
+    usable = per_reason.where(F.col("reason").isNull())
+    stacked = usable.select(F.explode(F.array(
+        F.struct(F.lit(KEPT).alias("reason"), F.col("groups").cast("long").alias("n_rows")),
+        F.struct(F.lit(SUPERSEDED).alias("reason"), (F.col("rows") - F.col("groups")).cast("long")
                  .alias("n_rows")))).alias("s")).select("s.reason", "s.n_rows")
     return dropped.unionByName(stacked).where(F.col("n_rows") > 0)

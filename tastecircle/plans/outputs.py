@@ -43,3 +43,15 @@ def write_table(df: DataFrame, path: str, buckets: int | None = None, key: str =
 
 def write_job_result(name: str, df: DataFrame, path: str) -> None:
     write_table(df, path, BUCKETED.get(name))
+
+
+def write_ratings_run(spark, data_dir: str, out_dir: str) -> None:
+    """Write one run's ratings and, beside them, the counts of what became of every review row."""
+    import os
+
+    from tastecircle.inputs import Inputs
+    from tastecircle.operators.quality import review_quality_report
+
+    inputs = Inputs(spark, data_dir)
+    write_table(inputs.ratings, os.path.join(out_dir, "ratings"))
+    write_table(review_quality_report(inputs.reviews, inputs.records), os.path.join(out_dir, "review_quality"))

@@ -30,3 +30,12 @@ def test_command_line(spark, sf0001):
     main(["run", "deduped_ratings", "--data", sf0001, "--out", out])
     assert spark.read.parquet(os.path.join(out, "deduped_ratings")).count() == \
         jobs.deduped_ratings(spark, sf0001).count()
+
+
+def test_ratings_run_writes_counts_beside_ratings(spark, sf0001):
+    from tastecircle.plans.outputs import write_ratings_run
+    out = tempfile.mkdtemp(prefix="tastecircle-ratings-")
+    write_ratings_run(spark, sf0001, out)
+    ratings = spark.read.parquet(os.path.join(out, "ratings")).count()
+    counts = {r["reason"]: r["n_rows"] for r in spark.read.parquet(os.path.join(out, "review_quality")).collect()}
+    assert counts["kept"] == ratings
