@@ -77,11 +77,18 @@ def dedupe_ratings(reviews: DataFrame, records: DataFrame) -> DataFrame:
             .select("user_id", "business_id", F.col("w.stars").alias("stars"), "n_reviews"))
 
 
+def sum_by_key(df: DataFrame, key: str, value: str, total: str = "total", count: str = "n") -> DataFrame:
+    """(key, total, count): integer sum and row count per key.
+
+    Partial sums are combined map-side, so a key holding a large share of the
+    rows sends one partial row per task through the shuffle.
+    """
+    return df.groupBy(key).agg(F.sum(value).cast("long").alias(total), F.count(F.lit(1)).alias(count))
+
+
 def user_rating_stats(ratings: DataFrame) -> DataFrame:
     """Sum, count and mean of each rater's stars."""
-    return (ratings.groupBy("user_id")
-            .agg(F.sum("stars").cast("long").alias("total"), F.count(F.lit(1)).alias("n"))
-            .withColumn("mean", F.col("total") / F.col("n")))
+    return sum_by_key(ratings, "user_id", "stars").withColumn("mean", F.col("total") / F.col("n"))
 
 
 def rating_vectors(ratings: DataFrame) -> DataFrame:
@@ -108,7 +115,6 @@ def business_rating_totals(ratings: DataFrame) -> DataFrame:
     are combined map-side, so only one partial row per business and task is
     shuffled.
     """
-    return (ratings.groupBy("business_id")
-            .agg(F.count(F.lit(1)).alias("n_ratings"),
-                 F.sum("stars").cast("long").alias("total_stars"))
-            .withColumn("mean_stars", F.col("total_stars") / F.col("n_ratings")))
+    return (sum_by_key(ratings, "business_id", "stars", total="total_stars", count="n_ratings")
+            .select("business_id", "n_ratings", "total_stars",
+                    (F.col("total_stars") / F.col("n_ratings")).alias("mean_stars")))
