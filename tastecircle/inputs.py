@@ -5,6 +5,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tastecircle.operators import holdout as H
 from tastecircle.operators import ratings as R
@@ -18,8 +19,8 @@ class Inputs:
     """The landed tables of one data folder and the frames most jobs start from.
 
     The derived frames every job joins against several times (current
-    records, ratings, per-user stats and holdouts) are written once to the
-    shared checkpoint folder when first used. Without that, each reference
+    records, ratings, and per-user stats with holdouts) are written once to the
+    shared checkpoint folder when first used. Without that, each use
     in a plan would scan and reduce the whole review table again; with it,
     a lost executor also recomputes from the written tables, not from the
     raw input.
@@ -70,10 +71,17 @@ class Inputs:
     def ratings(self) -> DataFrame:
         return self._keep(R.dedupe_ratings(self.reviews, self.records))
 
+    @cached_property
+    def profiles(self) -> DataFrame:
+        """Per rater: stats and seeded holdout candidate, from one grouped pass."""
+        return self._keep(H.user_profiles(self.ratings))
+
     @cached_property
     def stats(self) -> DataFrame:
-        return self._keep(R.user_rating_stats(self.ratings))
+        return self.profiles.select("user_id", "total", "n", "mean")
 
     @cached_property
     def holdout(self) -> DataFrame:
-        return self._keep(H.holdout_picks(self.ratings))
+        return self.profiles.where(F.col("n") >= 2).select(
+            "user_id", F.col("hidden_business_id").alias("business_id"),
+            F.col("hidden_stars").alias("actual"), F.col("n").alias("n_ratings"))

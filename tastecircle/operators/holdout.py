@@ -24,6 +24,21 @@ def holdout_picks(ratings: DataFrame, seed: str = DEFAULT_SEED) -> DataFrame:
                     F.col("b.stars").alias("actual"), "n_ratings"))
 
 
+def user_profiles(ratings: DataFrame, seed: str = DEFAULT_SEED) -> DataFrame:
+    """Per rater in one grouped pass: total, n, mean and the seeded holdout candidate.
+
+    Columns: user_id, total, n, mean, hidden_business_id, hidden_stars. The
+    stats and the holdout picks both group ratings by user; computing them
+    together costs one shuffle instead of two.
+    """
+    key = holdout_key(seed, F.col("user_id"), F.col("business_id"))
+    best = F.min(F.struct(key.alias("k"), F.col("business_id"), F.col("stars")))
+    return (ratings.groupBy("user_id")
+            .agg(F.sum("stars").cast("long").alias("total"), F.count(F.lit(1)).alias("n"), best.alias("b"))
+            .select("user_id", "total", "n", (F.col("total") / F.col("n")).alias("mean"),
+                    F.col("b.business_id").alias("hidden_business_id"), F.col("b.stars").alias("hidden_stars")))
+
+
 def training_stats(stats: DataFrame, holdout: DataFrame) -> DataFrame:
     """Each evaluated user's sum, count and mean without the hidden rating.
 
