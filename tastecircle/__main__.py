@@ -18,7 +18,7 @@ from tastecircle import jobs
 
 def job_names() -> list[str]:
     return sorted(name for name, fn in inspect.getmembers(jobs, inspect.isfunction)
-                  if fn.__module__ == jobs.__name__ and not name.startswith("_"))
+                  if fn.__module__ == jobs.__name__ and not name.startswith("_") and name != "sharing_inputs")
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -50,8 +50,9 @@ def main(argv: list[str] | None = None) -> None:
     unknown = [j for j in args.jobs if j not in job_names()]
     if unknown:
         parser.error(f"unknown jobs: {', '.join(unknown)}")
-    for name in args.jobs:
-        write_job_result(name, getattr(jobs, name)(spark, args.data), os.path.join(args.out, name))
+    with jobs.sharing_inputs():
+        for name in args.jobs:
+            write_job_result(name, getattr(jobs, name)(spark, args.data), os.path.join(args.out, name))
 
 
 if __name__ == "__main__":

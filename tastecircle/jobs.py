@@ -6,6 +6,8 @@ parquet. Every job reads the whole tables; nothing is sampled or capped.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,84 +21,112 @@ from tastecircle.inputs import Inputs
 from tastecircle.sources import user_dump
 
 
+_SHARED: dict | None = None
+
+
+@contextmanager
+def sharing_inputs():
+    """Within this block, jobs over the same data folder share one set of materialised inputs.
+
+    For running many jobs in one session over data that does not change
+    meanwhile (as the command line does); outside it every job builds its own.
+    """
+    global _SHARED
+    outer = _SHARED
+    _SHARED = {} if outer is None else outer
+    try:
+        yield
+    finally:
+        _SHARED = outer
+
+
+def _inputs(spark: SparkSession, data_dir: str) -> Inputs:
+    if _SHARED is None:
+        return Inputs(spark, data_dir)
+    key = (id(spark), data_dir)
+    if key not in _SHARED:
+        _SHARED[key] = Inputs(spark, data_dir)
+    return _SHARED[key]
+
+
 # ---------------------------------------------------------------- user records
 
 def current_user_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current record per user: the latest readable line with a string user_id."""
-    return Inputs(spark, data_dir).records
+    return _inputs(spark, data_dir).records
 
 
 def rejected_user_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dump lines that give no friend list, each with the first failing reason."""
-    return user_dump.rejected_lines(Inputs(spark, data_dir).parsed)
+    return user_dump.rejected_lines(_inputs(spark, data_dir).parsed)
 
 
 def friend_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Directed friend edges of the current records, with self and known-friend flags."""
-    return S.friend_edges(Inputs(spark, data_dir).records)
+    return S.friend_edges(_inputs(spark, data_dir).records)
 
 
 # ---------------------------------------------------------------- ratings
 
 def typed_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every review row with integer stars and a usable flag."""
-    return R.typed_reviews(Inputs(spark, data_dir).reviews)
+    return R.typed_reviews(_inputs(spark, data_dir).reviews)
 
 
 def joined_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reviews by authors with a current record, with the author's name."""
-    i = Inputs(spark, data_dir)
+    i = _inputs(spark, data_dir)
     return R.joined_reviews(i.reviews, i.records)
 
 
 def deduped_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """One rating per known user and business; the latest review wins."""
-    return Inputs(spark, data_dir).ratings
+    return _inputs(spark, data_dir).ratings
 
 
 def user_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each rater's star total, count and mean."""
-    return Inputs(spark, data_dir).stats
+    return _inputs(spark, data_dir).stats
 
 
 def rating_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each rater's sparse rating vector and its text line."""
-    return R.rating_vectors(Inputs(spark, data_dir).ratings)
+    return R.rating_vectors(_inputs(spark, data_dir).ratings)
 
 
 def business_rating_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per business: raters, star total and mean."""
-    return R.business_rating_totals(Inputs(spark, data_dir).ratings)
+    return R.business_rating_totals(_inputs(spark, data_dir).ratings)
 
 
 # ---------------------------------------------------------------- holdout and neighbours
 
 def holdout_picks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seeded hidden rating of every user with two or more ratings."""
-    return Inputs(spark, data_dir).holdout
+    return _inputs(spark, data_dir).holdout
 
 
 def training_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Evaluated users' total, count and mean without the hidden rating."""
-    i = Inputs(spark, data_dir)
+    i = _inputs(spark, data_dir)
     return H.training_stats(i.stats, i.holdout)
 
 
 def ego_networks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every known user's ego set with a has-ratings flag per member."""
-    i = Inputs(spark, data_dir)
+    i = _inputs(spark, data_dir)
     return S.ego_networks(i.records, i.ratings)
 
 
 def ego_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ratings of every ego member of each requested user."""
-    i = Inputs(spark, data_dir)
+    i = _inputs(spark, data_dir)
     return S.ego_ratings(i.requests, i.records, i.ratings)
 
 
 def candidate_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both modes' neighbours of every evaluated user."""
-    i = Inputs(spark, data_dir)
+    i = _inputs(spark, data_dir)
     return N.candidate_neighbors(i.holdout, i.records, i.ratings)
 
 
@@ -109,7 +139,7 @@ def _evaluated_pairs(i: Inputs) -> DataFrame:
 
 def item_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shared and combined business-set sizes of evaluated users and their neighbours."""
-    m = _evaluated_pairs(Inputs(spark, data_dir))
+    m = _evaluated_pairs(_inputs(spark, data_dir))
     union = F.col("cnt_u") + F.col("cnt_v") - F.col("n_common")
     return m.select("user_id", "neighbor_id", F.col("cnt_u").alias("n_u"), F.col("cnt_v").alias("n_v"),
                     "n_common", union.alias("n_union"),
@@ -118,13 +148,13 @@ def item_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pair_moments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact integer sums behind both weights, per evaluated user and neighbour."""
-    m = _evaluated_pairs(Inputs(spark, data_dir))
+    m = _evaluated_pairs(_inputs(spark, data_dir))
     return m.select("user_id", "neighbor_id", "n_common",
                     *[F.col(c).cast("long").alias(c) for c in ["num", "d1", "d2", "pu", "pv"]])
 
 
 def _neighbor_weights(spark: SparkSession, data_dir: str, mode: str) -> DataFrame:
-    i = Inputs(spark, data_dir)
+    i = _inputs(spark, data_dir)
     rows = P.neighbor_rows(P.holdout_targets(i.holdout), i.records, i.ratings, i.stats, mode)
     return rows.select("user_id", "neighbor_id", "n_common", P.mode_weight(mode).alias("weight"))
 
@@ -146,7 +176,7 @@ def _rater_rows(i: Inputs, mode: str) -> DataFrame:
 
 def holdout_raters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Neighbours who rated the hidden business, with deviation, weight and contribution."""
-    i = Inputs(spark, data_dir)
+    i = _inputs(spark, data_dir)
     out = []
     for mode in (N.STANDARD, N.COMPAT):
         r = _rater_rows(i, mode).where(F.col("v_h").isNotNull())
@@ -158,7 +188,7 @@ def holdout_raters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def baseline_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """The starting mean of each mode's prediction, per evaluated user."""
-    i = Inputs(spark, data_dir)
+    i = _inputs(spark, data_dir)
     t = P.holdout_targets(i.holdout)
     out = [P.baselines(t, i.records, i.ratings, i.stats, m).select(
         F.col("tkey").alias("user_id"), F.lit(m).alias("mode"), "anchor_id", "baseline")
@@ -168,7 +198,7 @@ def baseline_means(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prediction_sums(spark: SparkSession, data_dir: str) -> DataFrame:
     """Numerator and normaliser of each mode's prediction, per evaluated user."""
-    i = Inputs(spark, data_dir)
+    i = _inputs(spark, data_dir)
     t = P.holdout_targets(i.holdout)
     out = []
     for mode in (N.STANDARD, N.COMPAT):
@@ -183,13 +213,13 @@ def prediction_sums(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def all_user_predictions_standard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every evaluated user's hidden rating predicted from friends by Pearson weights."""
-    i = Inputs(spark, data_dir)
+    i = _inputs(spark, data_dir)
     return P.all_user_predictions(i.holdout, i.records, i.ratings, i.stats, N.STANDARD)
 
 
 def all_user_predictions_compat(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same prediction with the literal neighbour set, weight, baseline and normaliser."""
-    i = Inputs(spark, data_dir)
+    i = _inputs(spark, data_dir)
     return P.all_user_predictions(i.holdout, i.records, i.ratings, i.stats, N.COMPAT)
 
 
@@ -197,7 +227,7 @@ def all_user_predictions_compat(spark: SparkSession, data_dir: str) -> DataFrame
 
 def _friend_similarity(spark: SparkSession, data_dir: str, metric: str) -> DataFrame:
     from tastecircle.operators import friend_graph
-    i = Inputs(spark, data_dir)
+    i = _inputs(spark, data_dir)
     return friend_graph.friend_similarity(i.records, i.ratings, i.stats, metric)
 
 
@@ -229,7 +259,7 @@ def friend_similarity_blend(spark: SparkSession, data_dir: str) -> DataFrame:
 def similarity_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     """Friend edges sharing a business, with similarity and both users' names."""
     from tastecircle.operators import friend_graph
-    i = Inputs(spark, data_dir)
+    i = _inputs(spark, data_dir)
     return friend_graph.similarity_graph(friend_similarity_pearson(spark, data_dir), i.records)
 
 
@@ -242,7 +272,7 @@ def most_similar_friend(spark: SparkSession, data_dir: str) -> DataFrame:
 def friend_graph_cypher(spark: SparkSession, data_dir: str) -> DataFrame:
     """CREATE statements for the weighted friend graph, nodes first."""
     from tastecircle.plans import graph_export
-    i = Inputs(spark, data_dir)
+    i = _inputs(spark, data_dir)
     st = graph_export.cypher_statements(friend_similarity_pearson(spark, data_dir), i.records)
     return st.select("kind", "src_id", "dst_id", "statement")
 
@@ -250,36 +280,36 @@ def friend_graph_cypher(spark: SparkSession, data_dir: str) -> DataFrame:
 def friend_recommendations_top10(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten unrated businesses friends' ratings predict highest, per user."""
     from tastecircle.operators import recommend
-    i = Inputs(spark, data_dir)
+    i = _inputs(spark, data_dir)
     return recommend.friend_recommendations(friend_similarity_pearson(spark, data_dir), i.ratings, i.stats)
 
 
 def friend_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Connected groups of known users, ignoring edge direction."""
     from tastecircle.operators import components
-    return components.friend_components(Inputs(spark, data_dir).records)
+    return components.friend_components(_inputs(spark, data_dir).records)
 
 
 def reciprocal_friend_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of known users who list each other."""
-    return S.reciprocal_pairs(Inputs(spark, data_dir).records)
+    return S.reciprocal_pairs(_inputs(spark, data_dir).records)
 
 
 def friend_list_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user: repeats, self listing, unknown ids and one-way friendships."""
-    return S.friend_list_quality(Inputs(spark, data_dir).records)
+    return S.friend_list_quality(_inputs(spark, data_dir).records)
 
 
 def friend_changes_between_dumps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Friends added and removed between consecutive dumps of a user."""
-    return S.friend_changes(Inputs(spark, data_dir).parsed)
+    return S.friend_changes(_inputs(spark, data_dir).parsed)
 
 
 # ---------------------------------------------------------------- requests and evaluation
 
 def _requests(spark: SparkSession, data_dir: str, mode: str) -> DataFrame:
     from tastecircle.plans import requests
-    i = Inputs(spark, data_dir)
+    i = _inputs(spark, data_dir)
     return requests.answer_requests(i.requests, i.records, i.ratings, i.stats, i.holdout, mode)
 
 
@@ -300,7 +330,7 @@ def _all_predictions(i: Inputs, mode: str) -> DataFrame:
 def prediction_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Error and coverage of the all-user predictions, per mode."""
     from tastecircle.operators import evaluate
-    i = Inputs(spark, data_dir)
+    i = _inputs(spark, data_dir)
     return evaluate.accuracy(_all_predictions(i, N.STANDARD), N.STANDARD).unionByName(
         evaluate.accuracy(_all_predictions(i, N.COMPAT), N.COMPAT))
 
@@ -308,48 +338,48 @@ def prediction_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 def prediction_coverage_by_degree(spark: SparkSession, data_dir: str) -> DataFrame:
     """Standard coverage and error by number of usable friends."""
     from tastecircle.operators import evaluate
-    return evaluate.coverage_by_degree(_all_predictions(Inputs(spark, data_dir), N.STANDARD))
+    return evaluate.coverage_by_degree(_all_predictions(_inputs(spark, data_dir), N.STANDARD))
 
 
 def leave_one_out_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rating of every evaluable user hidden in turn and predicted (standard)."""
     from tastecircle.operators import evaluate
-    i = Inputs(spark, data_dir)
+    i = _inputs(spark, data_dir)
     return evaluate.leave_one_out(i.records, i.ratings, i.stats)
 
 
 def metric_accuracy_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Standard predictor error under each similarity measure."""
     from tastecircle.operators import evaluate
-    i = Inputs(spark, data_dir)
+    i = _inputs(spark, data_dir)
     return evaluate.metric_comparison(i.holdout, i.records, i.ratings, i.stats)
 
 
 def blend_alpha_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The overlap share of a blended similarity that minimises holdout RMSE."""
     from tastecircle.operators import evaluate
-    i = Inputs(spark, data_dir)
+    i = _inputs(spark, data_dir)
     return evaluate.blend_alpha_search(i.holdout, i.records, i.ratings, i.stats)
 
 
 def cold_start_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Known users the friend method cannot predict for, with the first reason."""
     from tastecircle.operators import evaluate
-    i = Inputs(spark, data_dir)
+    i = _inputs(spark, data_dir)
     return evaluate.cold_start(i.holdout, i.records, i.ratings, i.stats)
 
 
 def mode_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users whose literal and standard predictions differ."""
     from tastecircle.operators import evaluate
-    i = Inputs(spark, data_dir)
+    i = _inputs(spark, data_dir)
     return evaluate.mode_disagreement(_all_predictions(i, N.STANDARD), _all_predictions(i, N.COMPAT))
 
 
 def review_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Review rows counted by what becomes of them on the way to ratings."""
     from tastecircle.operators import quality
-    i = Inputs(spark, data_dir)
+    i = _inputs(spark, data_dir)
     return quality.review_quality_report(i.reviews, i.records)
 
 
@@ -358,19 +388,19 @@ def review_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_raters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct authors per business."""
     from tastecircle.operators import sketches
-    return sketches.approx_distinct_raters(Inputs(spark, data_dir).reviews)
+    return sketches.approx_distinct_raters(_inputs(spark, data_dir).reviews)
 
 
 def approx_stars_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median and 90th-percentile stars per business."""
     from tastecircle.operators import sketches
-    return sketches.approx_stars_quantiles(Inputs(spark, data_dir).ratings)
+    return sketches.approx_stars_quantiles(_inputs(spark, data_dir).ratings)
 
 
 def approx_friend_jaccard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bottom-k sketch estimate of each rated friend pair's Jaccard index."""
     from tastecircle.operators import friend_graph, sketches
-    i = Inputs(spark, data_dir)
+    i = _inputs(spark, data_dir)
     return sketches.approx_friend_jaccard(friend_graph.rated_friend_pairs(i.records, i.ratings), i.ratings)
 
 
@@ -386,7 +416,7 @@ def stage_join_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     from tastecircle.plans import stages
     run = _run_dir(spark, "stages")
     stages.start_run(spark, run)
-    return stages.stage_join_reviews(Inputs(spark, data_dir), run)
+    return stages.stage_join_reviews(_inputs(spark, data_dir), run)
 
 
 def stage_friend_lists(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -394,7 +424,7 @@ def stage_friend_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     from tastecircle.plans import stages
     run = _run_dir(spark, "stages")
     stages.start_run(spark, run)
-    return stages.stage_friend_lists(Inputs(spark, data_dir), run)
+    return stages.stage_friend_lists(_inputs(spark, data_dir), run)
 
 
 def stage_rating_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -402,7 +432,7 @@ def stage_rating_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     from tastecircle.plans import stages
     run = _run_dir(spark, "stages")
     stages.start_run(spark, run)
-    i = Inputs(spark, data_dir)
+    i = _inputs(spark, data_dir)
     stages.stage_join_reviews(i, run)
     stages.stage_friend_lists(i, run)
     return stages.stage_rating_vectors(i, run)
@@ -421,7 +451,7 @@ def parse_friend_list_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     from tastecircle.sources import text_files
     run = _run_dir(spark, "friend-lists")
     stages.start_run(spark, run)
-    stages.stage_friend_lists(Inputs(spark, data_dir), run)
+    stages.stage_friend_lists(_inputs(spark, data_dir), run)
     return text_files.parse_friend_lists(text_files.read_lines(spark, os.path.join(run, stages.FRIENDS)))
 
 
@@ -440,14 +470,14 @@ def parse_joined_review_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     from tastecircle.sources import text_files
     run = _run_dir(spark, "joined")
     stages.start_run(spark, run)
-    stages.stage_join_reviews(Inputs(spark, data_dir), run)
+    stages.stage_join_reviews(_inputs(spark, data_dir), run)
     return text_files.parse_joined_reviews(text_files.read_lines(spark, os.path.join(run, stages.JOINED)))
 
 
 def latent_factor_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same holdouts predicted by alternating least squares, beside the friend method's predictions."""
     from tastecircle.operators import latent
-    i = Inputs(spark, data_dir)
+    i = _inputs(spark, data_dir)
     friend = P.all_user_predictions(i.holdout, i.records, i.ratings, i.stats, N.STANDARD)
     return latent.latent_factor_predictions(i.ratings, i.holdout, friend)
 
@@ -455,6 +485,6 @@ def latent_factor_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def baseline_vs_friend_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holdout error of user-mean and business-mean baselines next to both friend methods."""
     from tastecircle.operators import evaluate
-    i = Inputs(spark, data_dir)
+    i = _inputs(spark, data_dir)
     return evaluate.baseline_comparison(i.holdout, i.ratings, i.stats, _all_predictions(i, N.STANDARD),
                                         _all_predictions(i, N.COMPAT))

@@ -39,3 +39,11 @@ def test_ratings_run_writes_counts_beside_ratings(spark, sf0001):
     ratings = spark.read.parquet(os.path.join(out, "ratings")).count()
     counts = {r["reason"]: r["n_rows"] for r in spark.read.parquet(os.path.join(out, "review_quality")).collect()}
     assert counts["kept"] == ratings
+
+
+def test_sharing_inputs_reuses_materialised_frames(spark, sf0001):
+    with jobs.sharing_inputs():
+        a = jobs.deduped_ratings(spark, sf0001)
+        b = jobs.deduped_ratings(spark, sf0001)
+    c = jobs.deduped_ratings(spark, sf0001)
+    assert a is b and c is not a
