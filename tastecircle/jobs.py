@@ -269,6 +269,12 @@ def most_similar_friend(spark: SparkSession, data_dir: str) -> DataFrame:
     return friend_graph.most_similar_friend(friend_similarity_pearson(spark, data_dir))
 
 
+def similar_friends_top5(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's five most similar friends by full-profile Pearson similarity."""
+    from tastecircle.operators import friend_graph
+    return friend_graph.top_similar_friends(friend_similarity_pearson(spark, data_dir), 5)
+
+
 def friend_graph_cypher(spark: SparkSession, data_dir: str) -> DataFrame:
     """CREATE statements for the weighted friend graph, nodes first."""
     from tastecircle.plans import graph_export

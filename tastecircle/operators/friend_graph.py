@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastecircle.operators import comoments, similarity
@@ -58,3 +58,16 @@ def most_similar_friend(pearson: DataFrame) -> DataFrame:
             .select("user_id", F.col("b.friend_id").alias("friend_id"),
                     (-F.col("b.neg_sim") + F.lit(0.0)).alias("similarity"),
                     (-F.col("b.neg_common")).alias("n_common")))
+
+
+def top_similar_friends(pearson: DataFrame, k: int) -> DataFrame:
+    """Per user the k friends with the highest similarity (ties: more shared businesses, then smaller id).
+
+    Only pairs sharing a business count. The filter on row_number is applied
+    per task before the shuffle as well, so hubs send at most k rows per task.
+    """
+    order = Window.partitionBy("user_id").orderBy(F.col("similarity").desc(), F.col("n_common").desc(),
+                                                  F.col("friend_id"))
+    return (pearson.where(F.col("n_common") >= 1)
+            .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+            .select("user_id", "rank", "friend_id", "similarity", "n_common"))

@@ -203,3 +203,13 @@ def test_baseline_comparison(spark, sf001, world):
     assert _close(rows["business_mean"]["rmse"], math.sqrt(sum(e * e for e in b_errs) / len(b_errs)))
     acc = {r["mode"]: r for r in jobs.prediction_accuracy(spark, sf001).collect()}
     assert _close(rows["standard"]["rmse"], acc["standard"]["rmse"])
+
+
+def test_similar_friends_top5(spark, sf001):
+    rows = [r for r in jobs.friend_similarity_pearson(spark, sf001).collect() if r["n_common"] >= 1]
+    by_user = defaultdict(list)
+    for r in rows:
+        by_user[r["user_id"]].append((-r["similarity"], -r["n_common"], r["friend_id"]))
+    want = {(u, k + 1): t[2] for u, items in by_user.items() for k, t in enumerate(sorted(items)[:5])}
+    got = {(r["user_id"], r["rank"]): r["friend_id"] for r in jobs.similar_friends_top5(spark, sf001).collect()}
+    assert got == want
