@@ -169,17 +169,25 @@ def neighbor_weights_compat(spark: SparkSession, data_dir: str) -> DataFrame:
     return _neighbor_weights(spark, data_dir, N.COMPAT)
 
 
-def _rater_rows(i: Inputs, mode: str) -> DataFrame:
-    rows = P.neighbor_rows(P.holdout_targets(i.holdout), i.records, i.ratings, i.stats, mode)
+def _rater_rows(i: Inputs, mode: str, profiles: DataFrame | None = None) -> DataFrame:
+    rows = P.neighbor_rows(P.holdout_targets(i.holdout), i.records, i.ratings, i.stats, mode, profiles)
     return P.with_contribution(rows, P.mode_weight(mode))
 
 
+def _shared_profiles(i: Inputs) -> DataFrame:
+    """Pair sums over the union of both modes' neighbour pairs, written once."""
+    from tastecircle.session import keep
+    pairs = N.candidate_neighbors(i.holdout, i.records, i.ratings).select("user_id", "neighbor_id").distinct()
+    return keep(P.pair_profiles(pairs, i.ratings, i.stats))
+
+
 def holdout_raters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Neighbours who rated the hidden business, with deviation, weight and contribution."""
     i = _inputs(spark, data_dir)
+    profiles = _shared_profiles(i)
     out = []
     for mode in (N.STANDARD, N.COMPAT):
-        r = _rater_rows(i, mode).where(F.col("v_h").isNotNull())
+        r = _rater_rows(i, mode, profiles).where(F.col("v_h").isNotNull())
         out.append(r.select("user_id", F.lit(mode).alias("mode"), "neighbor_id",
                             F.col("v_h").alias("stars"), F.col("mean_v").alias("neighbor_mean"),
                             "deviation", "weight", "contribution"))
@@ -200,9 +208,10 @@ def prediction_sums(spark: SparkSession, data_dir: str) -> DataFrame:
     """Numerator and normaliser of each mode's prediction, per evaluated user."""
     i = _inputs(spark, data_dir)
     t = P.holdout_targets(i.holdout)
+    profiles = _shared_profiles(i)
     out = []
     for mode in (N.STANDARD, N.COMPAT):
-        sums = P.prediction_sums(_rater_rows(i, mode), mode == N.COMPAT)
+        sums = P.prediction_sums(_rater_rows(i, mode, profiles), mode == N.COMPAT)
         out.append(t.join(sums, "tkey", "left").select(
             "user_id", F.lit(mode).alias("mode"),
             F.coalesce("n_raters", F.lit(0)).cast("long").alias("n_raters"),
@@ -329,16 +338,25 @@ def request_predictions_compat(spark: SparkSession, data_dir: str) -> DataFrame:
     return _requests(spark, data_dir, N.COMPAT)
 
 
-def _all_predictions(i: Inputs, mode: str) -> DataFrame:
-    return P.predict(P.holdout_targets(i.holdout), i.records, i.ratings, i.stats, mode)
+def _all_predictions(i: Inputs, mode: str, profiles: DataFrame | None = None) -> DataFrame:
+    return P.predict(P.holdout_targets(i.holdout), i.records, i.ratings, i.stats, mode, profiles=profiles)
+
+
+def _both_modes(i: Inputs) -> tuple[DataFrame, DataFrame]:
+    """Standard and compat all-user predictions sharing one written set of pair sums.
+
+    The two modes' neighbour sets overlap almost entirely, so the co-rating
+    join runs once over their union instead of once per mode.
+    """
+    profiles = _shared_profiles(i)
+    return _all_predictions(i, N.STANDARD, profiles), _all_predictions(i, N.COMPAT, profiles)
 
 
 def prediction_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Error and coverage of the all-user predictions, per mode."""
     from tastecircle.operators import evaluate
-    i = _inputs(spark, data_dir)
-    return evaluate.accuracy(_all_predictions(i, N.STANDARD), N.STANDARD).unionByName(
-        evaluate.accuracy(_all_predictions(i, N.COMPAT), N.COMPAT))
+    std, cmp_ = _both_modes(_inputs(spark, data_dir))
+    return evaluate.accuracy(std, N.STANDARD).unionByName(evaluate.accuracy(cmp_, N.COMPAT))
 
 
 def prediction_coverage_by_degree(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -378,8 +396,7 @@ def cold_start_users(spark: SparkSession, data_dir: str) -> DataFrame:
 def mode_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users whose literal and standard predictions differ."""
     from tastecircle.operators import evaluate
-    i = _inputs(spark, data_dir)
-    return evaluate.mode_disagreement(_all_predictions(i, N.STANDARD), _all_predictions(i, N.COMPAT))
+    return evaluate.mode_disagreement(*_both_modes(_inputs(spark, data_dir)))
 
 
 def review_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -492,5 +509,5 @@ def baseline_vs_friend_accuracy(spark: SparkSession, data_dir: str) -> DataFrame
     """Holdout error of user-mean and business-mean baselines next to both friend methods."""
     from tastecircle.operators import evaluate
     i = _inputs(spark, data_dir)
-    return evaluate.baseline_comparison(i.holdout, i.ratings, i.stats, _all_predictions(i, N.STANDARD),
-                                        _all_predictions(i, N.COMPAT))
+    std, cmp_ = _both_modes(i)
+    return evaluate.baseline_comparison(i.holdout, i.ratings, i.stats, std, cmp_)

@@ -32,15 +32,22 @@ def neighbors_for(mode: str, users: DataFrame, records: DataFrame, ratings: Data
     return compat_neighbors(users, records, ratings)
 
 
-def hidden_pair_moments(rows: DataFrame, ratings: DataFrame, stats: DataFrame) -> DataFrame:
+def pair_profiles(pairs: DataFrame, ratings: DataFrame, stats: DataFrame) -> DataFrame:
+    """Full-profile co-rating sums of the given (user_id, neighbor_id) pairs with both sides' totals."""
+    return comoments.with_profiles(comoments.pair_sums(pairs.distinct(), ratings, stats), stats)
+
+
+def hidden_pair_moments(rows: DataFrame, ratings: DataFrame, stats: DataFrame,
+                        profiles: DataFrame | None = None) -> DataFrame:
     """Exact pair moments with the target's hidden rating removed from the user's side.
 
     rows carries (user_id, neighbor_id, business_id, actual) plus any other
     columns; v_h (the neighbour's stars for the hidden business, or NULL) and
-    mean_v (the neighbour's full mean) are added.
+    mean_v (the neighbour's full mean) are added. profiles, when given, are
+    precomputed pair_profiles covering every pair of rows.
     """
-    pairs = rows.select("user_id", "neighbor_id").distinct()
-    sums = comoments.with_profiles(comoments.pair_sums(pairs, ratings, stats), stats)
+    sums = profiles if profiles is not None else pair_profiles(
+        rows.select("user_id", "neighbor_id"), ratings, stats)
     vh = ratings.select(F.col("user_id").alias("neighbor_id"), "business_id", F.col("stars").alias("v_h"))
     joined = (rows.join(vh, ["neighbor_id", "business_id"], "left")
               .join(sums, ["user_id", "neighbor_id"], "inner"))
@@ -49,11 +56,11 @@ def hidden_pair_moments(rows: DataFrame, ratings: DataFrame, stats: DataFrame) -
 
 
 def neighbor_rows(targets: DataFrame, records: DataFrame, ratings: DataFrame, stats: DataFrame,
-                  mode: str) -> DataFrame:
+                  mode: str, profiles: DataFrame | None = None) -> DataFrame:
     """One row per (target, neighbour of the mode) with hidden-aware moments."""
     nbrs = neighbors_for(mode, targets.select("user_id"), records, ratings)
     rows = targets.select("tkey", "user_id", "business_id", "actual").join(nbrs, "user_id", "inner")
-    return hidden_pair_moments(rows, ratings, stats)
+    return hidden_pair_moments(rows, ratings, stats, profiles)
 
 
 def mode_weight(mode: str) -> Column:
@@ -111,14 +118,15 @@ def finish(targets: DataFrame, sums: DataFrame, base: DataFrame, signed_normalis
 
 
 def predict(targets: DataFrame, records: DataFrame, ratings: DataFrame, stats: DataFrame,
-            mode: str, weight: Column | None = None) -> DataFrame:
+            mode: str, weight: Column | None = None, profiles: DataFrame | None = None) -> DataFrame:
     """Predict every target's hidden rating in the given mode.
 
     weight replaces the mode's similarity (the neighbour set, baseline and
-    normaliser stay those of the mode).
+    normaliser stay those of the mode). profiles may carry precomputed pair
+    sums shared with another mode's run over the same targets.
     """
     signed = mode == COMPAT
-    rows = with_contribution(neighbor_rows(targets, records, ratings, stats, mode),
+    rows = with_contribution(neighbor_rows(targets, records, ratings, stats, mode, profiles),
                              mode_weight(mode) if weight is None else weight)
     return finish(targets, prediction_sums(rows, signed), baselines(targets, records, ratings, stats, mode),
                   signed)
