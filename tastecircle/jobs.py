@@ -6,19 +6,22 @@ parquet. Every job reads the whole tables; nothing is sampled or capped.
 
 from __future__ import annotations
 
+import os
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tastecircle.inputs import Inputs
+from tastecircle.operators import components, evaluate, friend_graph, latent, quality, recommend, similarity, sketches
 from tastecircle.operators import holdout as H
 from tastecircle.operators import neighbors as N
 from tastecircle.operators import predict as P
 from tastecircle.operators import ratings as R
 from tastecircle.operators import social as S
-from tastecircle.operators import comoments, similarity
-from tastecircle.inputs import Inputs
-from tastecircle.sources import user_dump
+from tastecircle.plans import graph_export, requests, stages
+from tastecircle.session import fresh_run_dir, keep
+from tastecircle.sources import text_files, user_dump
 
 
 _SHARED: dict | None = None
@@ -176,7 +179,6 @@ def _rater_rows(i: Inputs, mode: str, profiles: DataFrame | None = None) -> Data
 
 def _shared_profiles(i: Inputs) -> DataFrame:
     """Pair sums over the union of both modes' neighbour pairs, written once."""
-    from tastecircle.session import keep
     pairs = N.candidate_neighbors(i.holdout, i.records, i.ratings).select("user_id", "neighbor_id").distinct()
     return keep(P.pair_profiles(pairs, i.ratings, i.stats))
 
@@ -235,7 +237,6 @@ def all_user_predictions_compat(spark: SparkSession, data_dir: str) -> DataFrame
 # ---------------------------------------------------------------- friend graph
 
 def _friend_similarity(spark: SparkSession, data_dir: str, metric: str) -> DataFrame:
-    from tastecircle.operators import friend_graph
     i = _inputs(spark, data_dir)
     return friend_graph.friend_similarity(i.records, i.ratings, i.stats, metric)
 
@@ -267,26 +268,22 @@ def friend_similarity_blend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similarity_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     """Friend edges sharing a business, with similarity and both users' names."""
-    from tastecircle.operators import friend_graph
     i = _inputs(spark, data_dir)
     return friend_graph.similarity_graph(friend_similarity_pearson(spark, data_dir), i.records)
 
 
 def most_similar_friend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's friend with the most similar taste."""
-    from tastecircle.operators import friend_graph
     return friend_graph.most_similar_friend(friend_similarity_pearson(spark, data_dir))
 
 
 def similar_friends_top5(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's five most similar friends by full-profile Pearson similarity."""
-    from tastecircle.operators import friend_graph
     return friend_graph.top_similar_friends(friend_similarity_pearson(spark, data_dir), 5)
 
 
 def friend_graph_cypher(spark: SparkSession, data_dir: str) -> DataFrame:
     """CREATE statements for the weighted friend graph, nodes first."""
-    from tastecircle.plans import graph_export
     i = _inputs(spark, data_dir)
     st = graph_export.cypher_statements(friend_similarity_pearson(spark, data_dir), i.records)
     return st.select("kind", "src_id", "dst_id", "statement")
@@ -294,14 +291,12 @@ def friend_graph_cypher(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def friend_recommendations_top10(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten unrated businesses friends' ratings predict highest, per user."""
-    from tastecircle.operators import recommend
     i = _inputs(spark, data_dir)
     return recommend.friend_recommendations(friend_similarity_pearson(spark, data_dir), i.ratings, i.stats)
 
 
 def friend_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Connected groups of known users, ignoring edge direction."""
-    from tastecircle.operators import components
     return components.friend_components(_inputs(spark, data_dir).records)
 
 
@@ -323,7 +318,6 @@ def friend_changes_between_dumps(spark: SparkSession, data_dir: str) -> DataFram
 # ---------------------------------------------------------------- requests and evaluation
 
 def _requests(spark: SparkSession, data_dir: str, mode: str) -> DataFrame:
-    from tastecircle.plans import requests
     i = _inputs(spark, data_dir)
     return requests.answer_requests(i.requests, i.records, i.ratings, i.stats, i.holdout, mode)
 
@@ -354,54 +348,46 @@ def _both_modes(i: Inputs) -> tuple[DataFrame, DataFrame]:
 
 def prediction_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Error and coverage of the all-user predictions, per mode."""
-    from tastecircle.operators import evaluate
     std, cmp_ = _both_modes(_inputs(spark, data_dir))
     return evaluate.accuracy(std, N.STANDARD).unionByName(evaluate.accuracy(cmp_, N.COMPAT))
 
 
 def prediction_coverage_by_degree(spark: SparkSession, data_dir: str) -> DataFrame:
     """Standard coverage and error by number of usable friends."""
-    from tastecircle.operators import evaluate
     return evaluate.coverage_by_degree(_all_predictions(_inputs(spark, data_dir), N.STANDARD))
 
 
 def leave_one_out_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rating of every evaluable user hidden in turn and predicted (standard)."""
-    from tastecircle.operators import evaluate
     i = _inputs(spark, data_dir)
     return evaluate.leave_one_out(i.records, i.ratings, i.stats)
 
 
 def metric_accuracy_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Standard predictor error under each similarity measure."""
-    from tastecircle.operators import evaluate
     i = _inputs(spark, data_dir)
     return evaluate.metric_comparison(i.holdout, i.records, i.ratings, i.stats)
 
 
 def blend_alpha_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The overlap share of a blended similarity that minimises holdout RMSE."""
-    from tastecircle.operators import evaluate
     i = _inputs(spark, data_dir)
     return evaluate.blend_alpha_search(i.holdout, i.records, i.ratings, i.stats)
 
 
 def cold_start_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Known users the friend method cannot predict for, with the first reason."""
-    from tastecircle.operators import evaluate
     i = _inputs(spark, data_dir)
     return evaluate.cold_start(i.holdout, i.records, i.ratings, i.stats)
 
 
 def mode_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users whose literal and standard predictions differ."""
-    from tastecircle.operators import evaluate
     return evaluate.mode_disagreement(*_both_modes(_inputs(spark, data_dir)))
 
 
 def review_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Review rows counted by what becomes of them on the way to ratings."""
-    from tastecircle.operators import quality
     i = _inputs(spark, data_dir)
     return quality.review_quality_report(i.reviews, i.records)
 
@@ -410,19 +396,16 @@ def review_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_raters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct authors per business."""
-    from tastecircle.operators import sketches
     return sketches.approx_distinct_raters(_inputs(spark, data_dir).reviews)
 
 
 def approx_stars_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median and 90th-percentile stars per business."""
-    from tastecircle.operators import sketches
     return sketches.approx_stars_quantiles(_inputs(spark, data_dir).ratings)
 
 
 def approx_friend_jaccard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bottom-k sketch estimate of each rated friend pair's Jaccard index."""
-    from tastecircle.operators import friend_graph, sketches
     i = _inputs(spark, data_dir)
     return sketches.approx_friend_jaccard(friend_graph.rated_friend_pairs(i.records, i.ratings), i.ratings)
 
@@ -430,13 +413,11 @@ def approx_friend_jaccard(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- file stages and round trips
 
 def _run_dir(spark: SparkSession, label: str) -> str:
-    from tastecircle.session import fresh_run_dir
     return fresh_run_dir(spark, label)
 
 
 def stage_join_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage one: joined reviews written as tab-separated text."""
-    from tastecircle.plans import stages
     run = _run_dir(spark, "stages")
     stages.start_run(spark, run)
     return stages.stage_join_reviews(_inputs(spark, data_dir), run)
@@ -444,7 +425,6 @@ def stage_join_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stage_friend_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage two: friend lists as id, tab, JSON array; rejected lines written beside."""
-    from tastecircle.plans import stages
     run = _run_dir(spark, "stages")
     stages.start_run(spark, run)
     return stages.stage_friend_lists(_inputs(spark, data_dir), run)
@@ -452,7 +432,6 @@ def stage_friend_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stage_rating_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage three for every requested user, after stages one and two."""
-    from tastecircle.plans import stages
     run = _run_dir(spark, "stages")
     stages.start_run(spark, run)
     i = _inputs(spark, data_dir)
@@ -463,15 +442,11 @@ def stage_rating_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stage_similarity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """All four stages for every requested user; the literal report rows."""
-    from tastecircle.plans import stages
     return stages.run_all_stages(spark, data_dir, _run_dir(spark, "stages"), N.COMPAT)
 
 
 def parse_friend_list_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Friend-list text written by stage two, read back into edges."""
-    import os
-    from tastecircle.plans import stages
-    from tastecircle.sources import text_files
     run = _run_dir(spark, "friend-lists")
     stages.start_run(spark, run)
     stages.stage_friend_lists(_inputs(spark, data_dir), run)
@@ -480,7 +455,6 @@ def parse_friend_list_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_rating_vector_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rating-vector text, written ordered by user, read back into ratings."""
-    from tastecircle.sources import text_files
     path = _run_dir(spark, "rating-vectors")
     text_files.write_lines(rating_vectors(spark, data_dir), "line", path, order_by=["user_id"])
     return text_files.parse_rating_vectors(text_files.read_lines(spark, path))
@@ -488,9 +462,6 @@ def parse_rating_vector_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_joined_review_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage one's tab-separated text read back into (user_id, stars, business_id) rows."""
-    import os
-    from tastecircle.plans import stages
-    from tastecircle.sources import text_files
     run = _run_dir(spark, "joined")
     stages.start_run(spark, run)
     stages.stage_join_reviews(_inputs(spark, data_dir), run)
@@ -499,7 +470,6 @@ def parse_joined_review_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latent_factor_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same holdouts predicted by alternating least squares, beside the friend method's predictions."""
-    from tastecircle.operators import latent
     i = _inputs(spark, data_dir)
     friend = P.all_user_predictions(i.holdout, i.records, i.ratings, i.stats, N.STANDARD)
     return latent.latent_factor_predictions(i.ratings, i.holdout, friend)
@@ -507,7 +477,6 @@ def latent_factor_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def baseline_vs_friend_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holdout error of user-mean and business-mean baselines next to both friend methods."""
-    from tastecircle.operators import evaluate
     i = _inputs(spark, data_dir)
     std, cmp_ = _both_modes(i)
     return evaluate.baseline_comparison(i.holdout, i.ratings, i.stats, std, cmp_)
