@@ -20,10 +20,26 @@ def dense_ids(ratings: DataFrame, column: str, index: str) -> DataFrame:
     return sorted_index(ratings.select(column).distinct(), column, index).withColumn(index, F.col(index).cast("int"))
 
 
+def with_offsets(train: DataFrame) -> tuple[float, DataFrame, DataFrame]:
+    """Global mean, per-user offsets (u, bu) and per-business offsets (i, bi) of training ratings.
+
+    The user offset is the mean of (stars - global mean) over the user's
+    ratings; the business offset is the mean of what remains after it. All
+    three are grouped averages combined map-side.
+    """
+    mu = train.agg(F.avg("r")).first()[0]
+    bu = train.groupBy("u").agg(F.avg(F.col("r") - F.lit(mu)).alias("bu"))
+    bi = (train.join(bu, "u").groupBy("i")
+          .agg(F.avg(F.col("r") - F.lit(mu) - F.col("bu")).alias("bi")))
+    return mu, bu, bi
+
+
 def latent_factor_predictions(ratings: DataFrame, holdout: DataFrame, friend_predictions: DataFrame,
                               rank: int = RANK, max_iter: int = MAX_ITER, reg_param: float = REG_PARAM) -> DataFrame:
-    """Alternating least squares trained on all ratings except the hidden ones, scored on the hidden ones.
+    """A biased latent-factor model trained on all ratings except the hidden ones, scored on the hidden ones.
 
+    predicted = global mean + user offset + business offset + factor term,
+    where the factor term is alternating least squares on the residuals.
     Columns: user_id, business_id, actual, predicted, abs_error (the model),
     friend_predicted, friend_abs_error (the standard friend method on the
     same holdout). A user or business the model never saw gets no prediction.
@@ -34,14 +50,18 @@ def latent_factor_predictions(ratings: DataFrame, holdout: DataFrame, friend_pre
     hidden = holdout.select("user_id", "business_id")
     train = (ratings.join(hidden, ["user_id", "business_id"], "left_anti")
              .join(users, "user_id").join(items, "business_id")
-             .select("u", "i", F.col("stars").cast("float").alias("r")))
-    model = ALS(rank=rank, maxIter=max_iter, regParam=reg_param, userCol="u", itemCol="i", ratingCol="r",
-                coldStartStrategy="nan", seed=SEED, checkpointInterval=5).fit(train)
-    test = (holdout.select("user_id", "business_id", "actual")
-            .join(users, "user_id", "left").join(items, "business_id", "left"))
-    scored = model.transform(test.where(F.col("u").isNotNull() & F.col("i").isNotNull()))
-    pred = F.when(~F.isnan("prediction"), F.col("prediction").cast("double"))
-    scored = scored.select("user_id", pred.alias("predicted"))
+             .select("u", "i", F.col("stars").cast("double").alias("r")))
+    mu, bu, bi = with_offsets(train)
+    residuals = (train.join(bu, "u").join(bi, "i")
+                 .select("u", "i", (F.col("r") - F.lit(mu) - F.col("bu") - F.col("bi")).cast("float").alias("res")))
+    model = ALS(rank=rank, maxIter=max_iter, regParam=reg_param, userCol="u", itemCol="i", ratingCol="res",
+                coldStartStrategy="nan", seed=SEED, checkpointInterval=5).fit(residuals)
+    test = (holdout.select("user_id", "business_id")
+            .join(users, "user_id").join(items, "business_id")
+            .join(bu, "u").join(bi, "i"))
+    scored = model.transform(test)
+    factor = F.when(~F.isnan("prediction"), F.col("prediction").cast("double"))
+    scored = scored.select("user_id", (F.lit(mu) + F.col("bu") + F.col("bi") + factor).alias("predicted"))
     friend = friend_predictions.select("user_id", F.col("predicted").alias("friend_predicted"))
     return (holdout.select("user_id", "business_id", "actual")
             .join(scored, "user_id", "left").join(friend, "user_id", "left")
