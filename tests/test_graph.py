@@ -187,3 +187,36 @@ def test_prediction_plan_has_no_python_or_cartesian(spark, sf001):
     plan = jobs.all_user_predictions_compat(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert bad not in plan
+
+
+def _text_in_file_order(path):
+    import glob
+    import os
+    lines = []
+    for part in sorted(glob.glob(os.path.join(path, "part-*"))):
+        with open(part, encoding="utf-8") as fh:
+            lines.extend(fh.read().splitlines())
+    return lines
+
+
+def test_written_text_order(spark, sf001):
+    import os
+    import tempfile
+
+    from tastecircle.inputs import Inputs
+    from tastecircle.operators import friend_graph
+    from tastecircle.plans import graph_export, stages
+    run = os.path.join(tempfile.mkdtemp(prefix="tastecircle-order-"), "run")
+    stages.start_run(spark, run)
+    inputs = Inputs(spark, sf001)
+    stages.stage_friend_lists(inputs, run)
+    ids = [line.split("\t", 1)[0] for line in _text_in_file_order(os.path.join(run, stages.FRIENDS))]
+    assert ids == sorted(ids, key=lambda x: x.encode()) and len(ids) == len(set(ids))
+    pearson = friend_graph.friend_similarity(inputs.records, inputs.ratings, inputs.stats, "pearson")
+    out = os.path.join(run, "cypher")
+    graph_export.write_cypher(graph_export.cypher_statements(pearson, inputs.records), out)
+    lines = _text_in_file_order(out)
+    kinds = ["edge" if ")-[:FRIEND" in line else "node" for line in lines]
+    assert kinds == sorted(kinds, key=lambda k: k != "node") and "edge" in kinds
+    nodes = [int(line.split("(U", 1)[1].split(":", 1)[0]) for line, k in zip(lines, kinds) if k == "node"]
+    assert nodes == list(range(len(nodes)))
