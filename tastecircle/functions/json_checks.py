@@ -22,6 +22,9 @@ JSON_OPTIONS = {
 
 RECORD_DDL = f"{USER_RECORD_DDL}, {CORRUPT} string"
 
+# Leading or trailing JSON white space (space, tab, carriage return, line feed).
+JSON_SPACE_EDGES = r"^[ \t\r\n]+|[ \t\r\n]+$"
+
 
 def parse_record(line: Column) -> Column:
     """The record's fields as variants; NULL when the line is not exactly one JSON object.
@@ -30,7 +33,7 @@ def parse_record(line: Column) -> Column:
     start with '{' and end with '}'. A line that fails to parse carries its
     text in the corrupt-record field.
     """
-    text = F.trim(line)
+    text = F.regexp_replace(line, JSON_SPACE_EDGES, "")
     looks_like_object = text.startswith("{") & text.endswith("}")
     parsed = F.from_json(text, RECORD_DDL, JSON_OPTIONS)
     return F.when(looks_like_object & parsed[CORRUPT].isNull(), parsed)

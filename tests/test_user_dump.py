@@ -28,6 +28,8 @@ CASES = [
     ('  {"user_id":"a","friends":["b"],"name":"\\u00e9t\\u00e9"}  ', None),
     ('{"user_id":"a","friends":"None"}', "bad_friends"),
     ('{"fans": 1}', "bad_user_id"),
+    ('\t{"user_id":"a","friends":["b"]}\r', None),
+    ('\r\n', "malformed"),
 ]
 
 
