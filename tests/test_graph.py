@@ -184,9 +184,13 @@ def test_review_quality_law(spark, sf001):
 
 
 def test_prediction_plan_has_no_python_or_cartesian(spark, sf001):
-    plan = jobs.all_user_predictions_compat(spark, sf001)._jdf.queryExecution().executedPlan().toString()
-    for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
-        assert bad not in plan
+    for job in (jobs.all_user_predictions_compat, jobs.all_user_predictions_standard, jobs.leave_one_out_evaluation):
+        df = job(spark, sf001)
+        df.write.format("noop").mode("overwrite").save()
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin",
+                    "SinglePartition"):
+            assert bad not in plan, (job.__name__, bad)
 
 
 def _text_in_file_order(path):
