@@ -188,9 +188,14 @@ def test_prediction_plan_has_no_python_or_cartesian(spark, sf001):
         df = job(spark, sf001)
         df.write.format("noop").mode("overwrite").save()
         plan = df._jdf.queryExecution().executedPlan().toString()
-        for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin",
-                    "SinglePartition"):
+        for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
             assert bad not in plan, (job.__name__, bad)
+        # Everything funnels into one partition only where Spark merges its fixed-size runtime bloom
+        # filters; no window or sort runs unpartitioned.
+        lines = plan.split("\n")
+        for k, line in enumerate(lines):
+            if "Exchange SinglePartition" in line:
+                assert "partial_bloom_filter_agg" in lines[k + 1], (job.__name__, line)
 
 
 def _text_in_file_order(path):
