@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tastecircle.functions.formatting import cypher_quoted, fixed
 from tastecircle.functions.indexing import sorted_index
+from tastecircle.session import keep
 
 NODE = "node"
 EDGE = "edge"
@@ -23,7 +24,8 @@ def cypher_statements(pearson: DataFrame, records: DataFrame) -> DataFrame:
     edges = pearson.where(F.col("n_common") >= 1).select("user_id", "friend_id", "similarity")
     ends = (edges.select("user_id").unionByName(edges.select(F.col("friend_id").alias("user_id")))
             .distinct())
-    nodes = sorted_index(ends, "user_id", "k").join(records.select("user_id", "name"), "user_id", "left")
+    # Written once: the numbered nodes feed the node statements and both ends of every edge.
+    nodes = keep(sorted_index(ends, "user_id", "k").join(records.select("user_id", "name"), "user_id", "left"))
     node_rows = nodes.select(
         F.lit(NODE).alias("kind"), F.col("user_id").alias("src_id"),
         F.lit(None).cast("string").alias("dst_id"),
