@@ -104,7 +104,9 @@ def rate_limits(counted: DataFrame) -> DataFrame:
         "sketches", F.when(F.col("n") >= MIN_GROUP, own).otherwise(F.col("merged")))
 
     def limits(name: str, least: float) -> Column:
-        low, middle, high = (F.kll_sketch_get_quantile_double(F.col("sketches")[name], F.lit(q)) for q in (LOW, MIDDLE, HIGH))
+        sketch = F.col("sketches")[name]
+        filled = F.when(F.kll_sketch_get_n_double(sketch) > 0, sketch)
+        low, middle, high = (F.kll_sketch_get_quantile_double(filled, F.lit(q)) for q in (LOW, MIDDLE, HIGH))
         return F.struct((low - F.greatest(REACH * (middle - low), F.lit(least))).alias("low"),
                         (high + F.greatest(REACH * (high - middle), F.lit(least))).alias("high")).alias(name)
 
