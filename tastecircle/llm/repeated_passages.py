@@ -6,7 +6,7 @@ needed:
 
 1. Every window of 50 bytes has an anchor, its 16-byte string with the smallest fingerprint. Equal windows have
    equal anchors, so a window whose anchor no other document has is unique. This leaves few suffixes to sort.
-2. Suffixes are partitioned by ranges of the fingerprint of their anchor, which are even without sampling.
+2. Suffixes are partitioned by ranges of a fingerprint of their anchor, which are even without sampling.
 3. Each part sorts its suffixes word by word and marks those that an earlier document has too. As equal suffixes
    share a part, no comparison across parts is needed.
 
@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastecircle.llm import tables
-from tastecircle.llm.packed_text import Fingerprints, chunks
+from tastecircle.llm.packed_text import Fingerprints, chunks, mixed
 from tastecircle.session import keep
 
 WINDOW, GRAM = 50, 16
@@ -56,12 +56,17 @@ def window_anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, n
     return start, row, prints[(least[start] & low).astype(np.int64)]
 
 
+def part_of(keys: np.ndarray, parts: int) -> np.ndarray:
+    """The part of each key. Anchors are the least fingerprints of their windows, so they are scrambled to spread evenly."""
+    return ((mixed(keys) >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int32)
+
+
 def _by_part(keys: np.ndarray, docs: np.ndarray, parts: int, told: bool) -> Iterator[dict]:
     """Rows of packed anchors, one for each part. Told ones need no comparison and are dealt by document."""
-    where = ((docs.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) if told else keys) >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
+    where = part_of(docs.view(np.uint64) if told else keys, parts)
     order = np.argsort(where, kind="stable")
     keys, docs, where = keys[order], docs[order], where[order]
-    cuts = np.flatnonzero(np.diff(where, prepend=np.uint64(parts + 1)))
+    cuts = np.flatnonzero(np.diff(where, prepend=-1))
     for a, b in zip(cuts.tolist(), [*cuts[1:].tolist(), len(where)]):
         first = int(docs[a:b].min())
         near = docs[a:b] - first
@@ -134,7 +139,7 @@ def _suffixes(parts: int):
                 a, b = start[hit[new]], start[hit[np.append(new[1:], len(hit)) - 1]] + WINDOW if len(hit) else start[:0]
                 text = data.tobytes()
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(((key[hit[new]] >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int32)), pa.array(ids[row:end][owner[hit[new]]]),
+                    [pa.array(part_of(key[hit[new]], parts)), pa.array(ids[row:end][owner[hit[new]]]),
                      pa.array(a - offsets[:-1][owner[hit[new]]]), pa.array([text[i:j] for i, j in zip(a.tolist(), b.tolist())], pa.binary())],
                     ["part", "doc_id", "start", "text"])
     return run
