@@ -128,6 +128,7 @@ def _suffixes(parts: int):
     """Runs of windows with the same shared anchor, as the text that they span."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            batch = batch.filter(batch.column("anchors").is_valid())
             ids, lists = batch.column("doc_id").to_numpy(), batch.column("anchors")
             for row, end, data, offsets in chunks(batch.column("text")):
                 start, owner, key = window_anchors(data, offsets)
@@ -193,7 +194,8 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     packed = rest.mapInArrow(_pack_anchors(parts), "part int, told boolean, keys binary, first long, docs binary")
     shared = packed.groupBy("part").applyInArrow(_shared_anchors, "doc_id long, anchor long")
     anchors = shared.groupBy("doc_id").agg(F.collect_list("anchor").alias("anchors"))
-    suffixes = text.join(anchors, "doc_id").mapInArrow(_suffixes(parts), "part int, doc_id long, start long, text binary")
+    # The same join as that of the texts with the result, so that Spark moves the texts once for both.
+    suffixes = docs.select("doc_id", "text").join(anchors, "doc_id", "left").mapInArrow(_suffixes(parts), "part int, doc_id long, start long, text binary")
     found = suffixes.groupBy("part").applyInArrow(_repeats, "doc_id long, start long, end long")
     whole = copies.select("doc_id", F.lit(0).cast("long").alias("start"), F.col("size").cast("long").alias("end"))
     return found.unionAll(whole).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
