@@ -29,14 +29,18 @@ JSON_SPACE_EDGES = r"^[ \t\r\n]+|[ \t\r\n]+$"
 def parse_record(line: Column) -> Column:
     """The record's fields as variants; NULL when the line is not exactly one JSON object.
 
-    The parser stops after the first object, so the trimmed text must also
-    start with '{' and end with '}'. A line that fails to parse carries its
-    text in the corrupt-record field.
+    The parser stops after the first object. Whatever follows it makes the
+    text invalid as the only element of an array or as the value of a field,
+    so the text must parse in both places too. A line that fails to parse
+    carries its text in the corrupt-record field.
     """
     text = F.regexp_replace(line, JSON_SPACE_EDGES, "")
     looks_like_object = text.startswith("{") & text.endswith("}")
     parsed = F.from_json(text, RECORD_DDL, JSON_OPTIONS)
-    return F.when(looks_like_object & parsed[CORRUPT].isNull(), parsed)
+    listed = F.from_json(F.concat(F.lit('{"r":['), text, F.lit("]}")), f"r array<string>, {CORRUPT} string", JSON_OPTIONS)
+    field = F.from_json(F.concat(F.lit('{"r":'), text, F.lit("}")), f"r string, {CORRUPT} string", JSON_OPTIONS)
+    alone = listed[CORRUPT].isNull() & (F.size(listed["r"]) == 1) & field[CORRUPT].isNull()
+    return F.when(looks_like_object & parsed[CORRUPT].isNull() & alone, parsed)
 
 
 def json_type(value: Column) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastecircle.operators.social import plain_edges
-from tastecircle.session import ensure_checkpoint_dir
+from tastecircle.session import ensure_checkpoint_dir, keep
 
 
 def undirected_known_edges(records: DataFrame) -> DataFrame:
@@ -19,7 +19,7 @@ def undirected_known_edges(records: DataFrame) -> DataFrame:
     return both.distinct()
 
 
-def min_labels(vertices: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def min_labels(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """(id, label): the smallest vertex id of each vertex's component.
 
     Each round every vertex takes the smallest label among itself and its
@@ -32,7 +32,7 @@ def min_labels(vertices: DataFrame, edges: DataFrame, max_rounds: int = 200) ->
     """
     ensure_checkpoint_dir(vertices.sparkSession)
     labels = vertices.select(F.col("user_id").alias("id"), F.col("user_id").alias("label")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         nbr = (edges.join(labels.withColumnRenamed("id", "b"), "b", "inner")
                .groupBy("a").agg(F.min("label").alias("nbr_label")))
         step = (labels.join(nbr.withColumnRenamed("a", "id"), "id", "left")
@@ -44,14 +44,13 @@ def min_labels(vertices: DataFrame, edges: DataFrame, max_rounds: int = 200) ->
         nxt = compared.select("id", F.col("new_label").alias("label"),
                               (F.col("new_label") != F.col("label")).alias("changed")).checkpoint()
         labels = nxt.select("id", "label")
-        if nxt.where("changed").limit(1).count() == 0:
-            break
-    return labels
+        if nxt.where("changed").isEmpty():
+            return labels
 
 
 def friend_components(records: DataFrame) -> DataFrame:
     """(user_id, component_id, component_size) for every known user."""
-    labels = min_labels(records.select("user_id"), undirected_known_edges(records))
+    labels = min_labels(records.select("user_id"), keep(undirected_known_edges(records)))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return (labels.join(sizes, "label", "inner")
             .select(F.col("id").alias("user_id"), F.col("label").alias("component_id"), "component_size"))

@@ -23,7 +23,7 @@ def error_summary(predictions: DataFrame, *group: str) -> DataFrame:
 
 def accuracy(predictions: DataFrame, mode: str) -> DataFrame:
     """One row for a mode: n_users, n_predicted, coverage, rmse, mae."""
-    s = error_summary(predictions.withColumn("mode", F.lit(mode)), "mode")
+    s = error_summary(predictions).withColumn("mode", F.lit(mode))
     cov = F.when(F.col("n_users") > 0, F.col("n_predicted") / F.col("n_users"))
     return s.select("mode", "n_users", "n_predicted", cov.alias("coverage"),
                     F.when(F.col("n_predicted") > 0, F.col("rmse")).alias("rmse"),

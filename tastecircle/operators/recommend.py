@@ -18,6 +18,7 @@ def friend_recommendations(pearson: DataFrame, ratings: DataFrame, stats: DataFr
     rated b, with w the full-profile Pearson similarity. The filter on
     row_number lets Spark apply a per-task group limit before the shuffle,
     so a user with very many candidates never sends them all to one task.
+    Scores that agree to nine places are ties, which the smaller business id wins.
     """
     friend_r = ratings.select(F.col("user_id").alias("friend_id"), "business_id", F.col("stars").alias("v"))
     mean_v = stats.select(F.col("user_id").alias("friend_id"), F.col("mean").alias("mean_v"))
@@ -34,6 +35,6 @@ def friend_recommendations(pearson: DataFrame, ratings: DataFrame, stats: DataFr
             .where(F.col("wn") > NORMALISER_FLOOR)
             .join(stats.select("user_id", F.col("mean").alias("mean_u")), "user_id", "inner")
             .withColumn("score", F.col("mean_u") + F.col("ws") / F.col("wn")))
-    order = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("business_id"))
+    order = Window.partitionBy("user_id").orderBy(F.round("score", 9).desc(), F.col("business_id"))
     return (cand.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("user_id", "rank", "business_id", "score", "n_raters"))

@@ -21,23 +21,21 @@ TABLE_KEYS = {
     "review_quality_report": ["reason"],
 }
 
-# Results written in hash buckets of the user, so that a rerun replaces whole
-# buckets (dynamic partition overwrite) and never leaves a user twice.
+# Results written in hash buckets of the user, so that readers of one user read one bucket.
 BUCKETED = {"leave_one_out_evaluation": 64}
 
 
 def write_table(df: DataFrame, path: str, buckets: int | None = None, key: str = "user_id") -> None:
     """Write a result, replacing what a previous (possibly interrupted) run left at path.
 
-    Unbucketed tables are overwritten as a whole. Bucketed tables carry a
-    bucket column derived from the key and only the buckets present in df
-    are replaced, so a rerun rewrites each user's rows in place.
+    The table is overwritten as a whole, so users that the new result lacks
+    do not stay. Bucketed tables carry a bucket column derived from the key.
     """
     if buckets is None:
         df.write.mode("overwrite").parquet(path)
         return
     out = df.withColumn(BUCKET, F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)))
-    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (out.write.mode("overwrite").option("partitionOverwriteMode", "static")
      .partitionBy(BUCKET).parquet(path))
 
 

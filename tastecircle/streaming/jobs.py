@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -145,33 +145,32 @@ def start_rating_upserts(spark: SparkSession, source_dir: str, records: DataFram
 
 # ------------------------------------------------------------------ daily counts
 
+def utc_day(timestamp: str) -> Column:
+    """The UTC date of a timestamp column, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(timestamp) / 86_400).cast("int"))
+
+
 def daily_review_ids(reviews: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(counted, late): counted rows de-duplicated per (business, day, review_id) under a watermark.
+    """(counted, late): the (business, day, review_id) of rows that count, and the rows set aside.
 
     A row counts when business_id and date are set and it landed at most
-    seven days after its date; later rows go to the late output. The
-    watermark on date lets the de-duplication state forget days that can no
-    longer receive counted rows.
+    seven days after its date; later rows go to the late output. Neither
+    needs state or a watermark, so a review dated in the future has no
+    effect on those after it.
     """
     has_keys = F.col("business_id").isNotNull() & F.col("date").isNotNull()
     in_time = F.col("ingested_at") <= F.col("date") + F.expr(f"INTERVAL {LATENESS}")
-    counted = (reviews.where(has_keys & in_time)
-               .withWatermark("date", LATENESS)
-               .withColumn("day_window", F.window("date", "1 day"))
-               .dropDuplicates(["business_id", "day_window", "review_id"])
-               .select("business_id", F.to_date(F.col("day_window.start")).alias("day"), "review_id"))
-    late = reviews.where(has_keys & ~in_time)
-    return counted, late
+    counted = reviews.where(has_keys & in_time).select("business_id", utc_day("date").alias("day"), "review_id")
+    return counted, reviews.where(has_keys & ~in_time)
 
 
 def start_daily_review_counts(spark: SparkSession, source_dir: str, out_dir: str,
                               checkpoint_dir: str) -> list[StreamingQuery]:
-    """Two queries over the same stream: daily partial counts, and the late rows set aside."""
+    """Two queries over the same stream: the review ids of each business and day, and the late rows set aside."""
     counted, late = daily_review_ids(stream_source(spark, source_dir, REVIEWS))
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        part = batch.groupBy("business_id", "day").agg(F.count(F.lit(1)).alias("n_reviews"))
-        T.write_batch(part, os.path.join(out_dir, "counts"), batch_id)
+        T.write_batch(batch.distinct(), os.path.join(out_dir, "counts"), batch_id)
 
     q_counts = (counted.writeStream.outputMode("append").foreachBatch(on_batch)
                 .option("checkpointLocation", os.path.join(checkpoint_dir, "counts")).start())
@@ -182,9 +181,9 @@ def start_daily_review_counts(spark: SparkSession, source_dir: str, out_dir: str
 
 
 def read_daily_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Per (business, day): the sum of the partial counts of all batches."""
+    """Per (business, day): the number of different reviews over all batches."""
     rows = T.read_batches(spark, os.path.join(out_dir, "counts"))
-    return rows.groupBy("business_id", "day").agg(F.sum("n_reviews").cast("long").alias("n_reviews"))
+    return rows.groupBy("business_id", "day").agg(F.countDistinct("review_id").alias("n_reviews"))
 
 
 def read_late_rows(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -193,8 +192,5 @@ def read_late_rows(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def daily_review_counts(reviews: DataFrame) -> DataFrame:
     """Batch form of the daily counts over a whole table, for comparison with the stream."""
-    has_keys = F.col("business_id").isNotNull() & F.col("date").isNotNull()
-    in_time = F.col("ingested_at") <= F.col("date") + F.expr(f"INTERVAL {LATENESS}")
-    return (reviews.where(has_keys & in_time)
-            .groupBy("business_id", F.to_date("date").alias("day"))
-            .agg(F.countDistinct("review_id").alias("n_reviews")))
+    counted, _ = daily_review_ids(reviews)
+    return counted.groupBy("business_id", "day").agg(F.countDistinct("review_id").alias("n_reviews"))

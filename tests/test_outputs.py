@@ -47,3 +47,11 @@ def test_sharing_inputs_reuses_materialised_frames(spark, sf0001):
         b = jobs.deduped_ratings(spark, sf0001)
     c = jobs.deduped_ratings(spark, sf0001)
     assert a is b and c is not a
+
+
+def test_users_missing_from_a_rerun_go(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="tastecircle-rerun-"), "table")
+    both = spark.createDataFrame([("a", 1), ("b", 2)], "user_id string, x int")
+    write_job_result("leave_one_out_evaluation", both, path)
+    write_job_result("leave_one_out_evaluation", both.where("user_id = 'a'"), path)
+    assert _keys(spark.read.parquet(path), ["user_id", "x"]) == [("a", 1)]

@@ -24,6 +24,12 @@ CASES = [
     ('', "malformed"),
     ('[1, 2]', "malformed"),
     ('{"user_id":"a","friends":["b"]} trailing', "malformed"),
+    ('{"user_id":"a","friends":["b"]}{"user_id":"c","friends":[]}', "malformed"),
+    ('{"user_id":"a","friends":["b"]} {"user_id":"c","friends":[]}', "malformed"),
+    ('{"user_id":"a","friends":["b"]}}', "malformed"),
+    ('{"user_id":"a","friends":["b"]} junk }', "malformed"),
+    ('{"user_id":"a","friends":["b"]}],[{"user_id":"c","friends":[]}', "malformed"),
+    ('{"user_id":"a","friends":["b"]},"x":{"user_id":"c","friends":[]}', "malformed"),
     ('{"user_id":"a","friends":["b"],"x":NaN}', "malformed"),
     ('  {"user_id":"a","friends":["b"],"name":"\\u00e9t\\u00e9"}  ', None),
     ('{"user_id":"a","friends":"None"}', "bad_friends"),
