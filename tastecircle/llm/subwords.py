@@ -136,15 +136,16 @@ class Pieces:
         n = len(starts)
         last, size = np.zeros((length + 1, n), np.int64), np.zeros((length + 1, n), np.int64)
         for end in range(1, length + 1):
-            for step in range(1, min(end, self.longest) + 1):
-                begin = end - step
-                open_ = np.flatnonzero((size[begin] > 0) | (begin == 0))
-                hit, at = self.keys.find(prints.of(starts[open_] + begin, starts[open_] + end))
-                words, piece = open_[hit], self.key_ids[at]
-                if begin:
-                    fits = self.stable(last[begin][words], piece)
-                    words, piece = words[fits], piece[fits]
-                last[end][words], size[end][words] = piece, step
+            # All pieces that could end here, of every size and for every word, are looked up at once.
+            begin = np.arange(end - 1, max(end - self.longest, 0) - 1, -1)
+            row, words = np.nonzero((size[begin] > 0) | (begin == 0)[:, None])
+            begin = begin[row]
+            hit, at = self.keys.find(prints.of(starts[words] + begin, starts[words] + end))
+            words, begin, piece = words[hit], begin[hit], self.key_ids[at]
+            fits = begin == 0
+            inner = np.flatnonzero(begin)
+            fits[inner] = self.stable(last[begin[inner], words[inner]], piece[inner])
+            last[end][words[fits]], size[end][words[fits]] = piece[fits], end - begin[fits]
         back, place = np.zeros((length, n), np.int64), np.full(n, length)
         for step in range(length - 1, -1, -1):
             on = place > 0
@@ -165,13 +166,18 @@ class Encoder:
         self.ids = np.zeros(0, np.int32)
 
     def _learn(self, keys: np.ndarray, prints: Fingerprints, starts: np.ndarray, lengths: np.ndarray) -> None:
+        ids, counts, learned = [self.ids], [], []
         for length in np.unique(lengths):
             mine = lengths == length
-            ids, counts = self.pieces.segment(prints, starts[mine], int(length))
-            self.known = np.concatenate((self.known, keys[mine]))
-            self.begins = np.concatenate((self.begins, len(self.ids) + np.cumsum(counts) - counts))
-            self.counts = np.concatenate((self.counts, counts))
-            self.ids = np.concatenate((self.ids, (ids - 1).astype(np.int32)))
+            found, sizes = self.pieces.segment(prints, starts[mine], int(length))
+            learned.append(keys[mine])
+            counts.append(sizes)
+            ids.append((found - 1).astype(np.int32))
+        sizes = np.concatenate([*counts, np.zeros(0, np.int64)])
+        self.begins = np.concatenate((self.begins, len(self.ids) + np.cumsum(sizes) - sizes))
+        self.counts = np.concatenate((self.counts, sizes))
+        self.known = np.concatenate([self.known, *learned])
+        self.ids = np.concatenate(ids)
         order = np.argsort(self.known)
         self.known, self.begins, self.counts = self.known[order], self.begins[order], self.counts[order]
 
