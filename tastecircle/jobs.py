@@ -137,7 +137,7 @@ def _evaluated_pairs(i: Inputs) -> DataFrame:
     """Hidden-aware moments of every distinct (evaluated user, neighbour) pair of either mode."""
     pairs = N.candidate_neighbors(i.holdout, i.records, i.ratings).select("user_id", "neighbor_id").distinct()
     rows = pairs.join(i.holdout.select("user_id", "business_id", "actual"), "user_id", "inner")
-    return P.hidden_pair_moments(rows, i.ratings, i.stats)
+    return P.hidden_pair_moments(P.with_hidden_stars(rows, i.ratings), i.ratings, i.stats)
 
 
 def item_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,14 +173,15 @@ def neighbor_weights_compat(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _rater_rows(i: Inputs, mode: str, profiles: DataFrame | None = None) -> DataFrame:
-    rows = P.neighbor_rows(P.holdout_targets(i.holdout), i.records, i.ratings, i.stats, mode, profiles)
-    return P.with_contribution(rows, P.mode_weight(mode))
+    neighbors = P.target_neighbors(P.holdout_targets(i.holdout), i.records, i.ratings, mode)
+    return P.with_contribution(P.rater_rows(neighbors, i.ratings, i.stats, profiles), P.mode_weight(mode))
 
 
 def _shared_profiles(i: Inputs) -> DataFrame:
-    """Pair sums over the union of both modes' neighbour pairs, written once."""
+    """Pair sums of users and those neighbours of either mode that rated the hidden business, written once."""
     pairs = N.candidate_neighbors(i.holdout, i.records, i.ratings).select("user_id", "neighbor_id").distinct()
-    return keep(P.pair_profiles(pairs, i.ratings, i.stats))
+    rated = P.with_hidden_stars(pairs.join(i.holdout.select("user_id", "business_id"), "user_id"), i.ratings)
+    return keep(P.pair_profiles(keep(rated.where(F.col("v_h").isNotNull()).select("user_id", "neighbor_id")), i.ratings, i.stats))
 
 
 def holdout_raters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -189,7 +190,7 @@ def holdout_raters(spark: SparkSession, data_dir: str) -> DataFrame:
     profiles = _shared_profiles(i)
     out = []
     for mode in (N.STANDARD, N.COMPAT):
-        r = _rater_rows(i, mode, profiles).where(F.col("v_h").isNotNull())
+        r = _rater_rows(i, mode, profiles)
         out.append(r.select("user_id", F.lit(mode).alias("mode"), "neighbor_id",
                             F.col("v_h").alias("stars"), F.col("mean_v").alias("neighbor_mean"),
                             "deviation", "weight", "contribution"))
@@ -236,40 +237,39 @@ def all_user_predictions_compat(spark: SparkSession, data_dir: str) -> DataFrame
 
 # ---------------------------------------------------------------- friend graph
 
-def _friend_similarity(spark: SparkSession, data_dir: str, metric: str) -> DataFrame:
-    i = _inputs(spark, data_dir)
+def _friend_similarity(i: Inputs, metric: str = similarity.PEARSON) -> DataFrame:
     return friend_graph.friend_similarity(i.records, i.ratings, i.stats, metric)
 
 
 def friend_similarity_pearson(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson similarity of every rated directed friend pair on full profiles."""
-    return _friend_similarity(spark, data_dir, similarity.PEARSON)
+    return _friend_similarity(_inputs(spark, data_dir), similarity.PEARSON)
 
 
 def friend_similarity_cross_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """The literal (mixed-mean) weight of every rated directed friend pair."""
-    return _friend_similarity(spark, data_dir, similarity.CROSS_MEAN)
+    return _friend_similarity(_inputs(spark, data_dir), similarity.CROSS_MEAN)
 
 
 def friend_similarity_jaccard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overlap of the rated-business sets of every rated directed friend pair."""
-    return _friend_similarity(spark, data_dir, similarity.JACCARD)
+    return _friend_similarity(_inputs(spark, data_dir), similarity.JACCARD)
 
 
 def friend_similarity_euclidean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inverse-distance similarity over shared businesses of every rated directed friend pair."""
-    return _friend_similarity(spark, data_dir, similarity.EUCLIDEAN)
+    return _friend_similarity(_inputs(spark, data_dir), similarity.EUCLIDEAN)
 
 
 def friend_similarity_blend(spark: SparkSession, data_dir: str) -> DataFrame:
     """One tenth overlap plus nine tenths literal weight, per rated directed friend pair."""
-    return _friend_similarity(spark, data_dir, similarity.BLEND)
+    return _friend_similarity(_inputs(spark, data_dir), similarity.BLEND)
 
 
 def similarity_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     """Friend edges sharing a business, with similarity and both users' names."""
     i = _inputs(spark, data_dir)
-    return friend_graph.similarity_graph(friend_similarity_pearson(spark, data_dir), i.records)
+    return friend_graph.similarity_graph(_friend_similarity(i), i.records)
 
 
 def most_similar_friend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -285,14 +285,14 @@ def similar_friends_top5(spark: SparkSession, data_dir: str) -> DataFrame:
 def friend_graph_cypher(spark: SparkSession, data_dir: str) -> DataFrame:
     """CREATE statements for the weighted friend graph, nodes first."""
     i = _inputs(spark, data_dir)
-    st = graph_export.cypher_statements(friend_similarity_pearson(spark, data_dir), i.records)
+    st = graph_export.cypher_statements(_friend_similarity(i), i.records)
     return st.select("kind", "src_id", "dst_id", "statement")
 
 
 def friend_recommendations_top10(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten unrated businesses friends' ratings predict highest, per user."""
     i = _inputs(spark, data_dir)
-    return recommend.friend_recommendations(friend_similarity_pearson(spark, data_dir), i.ratings, i.stats)
+    return recommend.friend_recommendations(_friend_similarity(i), i.ratings, i.stats)
 
 
 def friend_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,11 +47,15 @@ def co_rated(pairs: DataFrame, ratings: DataFrame, stats: DataFrame | None = Non
             .select("user_id", "neighbor_id", "business_id", "u", "v"))
 
 
-def pair_sums(pairs: DataFrame, ratings: DataFrame, stats: DataFrame | None = None) -> DataFrame:
-    """Full-profile co-rating sums per pair; pairs with nothing shared get zeros."""
+def pair_sums(pairs: DataFrame, ratings: DataFrame, stats: DataFrame | None = None,
+              shared: DataFrame | None = None) -> DataFrame:
+    """Full-profile co-rating sums per pair; pairs with nothing shared get zeros.
+
+    shared may carry the pairs' co_rated rows when the caller already has them.
+    """
     u = F.col("u").cast("long")
     v = F.col("v").cast("long")
-    sums = (co_rated(pairs, ratings, stats)
+    sums = ((co_rated(pairs, ratings, stats) if shared is None else shared)
             .groupBy("user_id", "neighbor_id")
             .agg(F.count(F.lit(1)).alias("n_common"), F.sum(u).alias("s_u"), F.sum(v).alias("s_v"),
                  F.sum(u * v).alias("s_uv"), F.sum(u * u).alias("s_uu"), F.sum(v * v).alias("s_vv")))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tastecircle.operators import comoments, similarity
 from tastecircle.operators import predict as P
 from tastecircle.operators.neighbors import STANDARD, standard_neighbors
+from tastecircle.session import keep
 
 
 def error_summary(predictions: DataFrame, *group: str) -> DataFrame:
@@ -41,8 +42,17 @@ def coverage_by_degree(predictions: DataFrame) -> DataFrame:
     return s.select("bucket", "n_users", "n_predicted", "rmse", "mae")
 
 
-def _standard_rows(targets: DataFrame, records: DataFrame, ratings: DataFrame, stats: DataFrame) -> DataFrame:
-    return P.neighbor_rows(targets, records, ratings, stats, STANDARD)
+def _standard_raters(targets: DataFrame, records: DataFrame, ratings: DataFrame, stats: DataFrame) -> DataFrame:
+    return P.rater_rows(keep(P.target_neighbors(targets, records, ratings, STANDARD)), ratings, stats)
+
+
+def _summary_per_label(predictions: DataFrame, label: str, values: list) -> DataFrame:
+    """error_summary with one row for each given label value, also for those without predictions."""
+    labels = predictions.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, values))).alias(label))
+    predicted = F.col("n_predicted") > 0
+    return (labels.join(error_summary(predictions, label), label, "left")
+            .select(label, *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("n_users", "n_predicted")],
+                    *[F.when(predicted, F.col(c)).alias(c) for c in ("rmse", "mae")]))
 
 
 def _predictions_per_weight(rows: DataFrame, targets: DataFrame, stats: DataFrame, label: str,
@@ -72,13 +82,10 @@ def _predictions_per_weight(rows: DataFrame, targets: DataFrame, stats: DataFram
 def metric_comparison(holdout: DataFrame, records: DataFrame, ratings: DataFrame, stats: DataFrame) -> DataFrame:
     """Standard predictor error under each of the five similarity measures."""
     targets = P.holdout_targets(holdout)
-    rows = _standard_rows(targets, records, ratings, stats)
+    rows = _standard_raters(targets, records, ratings, stats)
     preds = _predictions_per_weight(rows, targets, stats, "metric",
                                     [(m, similarity.measure(m)) for m in similarity.METRICS])
-    s = error_summary(preds, "metric")
-    return s.select("metric", "n_users", "n_predicted",
-                    F.when(F.col("n_predicted") > 0, F.col("rmse")).alias("rmse"),
-                    F.when(F.col("n_predicted") > 0, F.col("mae")).alias("mae"))
+    return _summary_per_label(preds, "metric", list(similarity.METRICS))
 
 
 ALPHAS = [round(0.1 * k, 1) for k in range(11)]
@@ -87,12 +94,10 @@ ALPHAS = [round(0.1 * k, 1) for k in range(11)]
 def blend_alpha_search(holdout: DataFrame, records: DataFrame, ratings: DataFrame, stats: DataFrame) -> DataFrame:
     """Holdout RMSE of alpha * jaccard + (1 - alpha) * pearson for alpha 0.0 .. 1.0; the best is chosen."""
     targets = P.holdout_targets(holdout)
-    rows = _standard_rows(targets, records, ratings, stats)
+    rows = _standard_raters(targets, records, ratings, stats)
     weights = [(a, similarity.blend(a, similarity.pearson())) for a in ALPHAS]
     preds = _predictions_per_weight(rows, targets, stats, "alpha", weights)
-    s = (error_summary(preds, "alpha")
-         .select(F.col("alpha").cast("double").alias("alpha"), "n_predicted",
-                 F.when(F.col("n_predicted") > 0, F.col("rmse")).alias("rmse")))
+    s = _summary_per_label(preds, "alpha", ALPHAS).select("alpha", "n_predicted", "rmse")
     # Eleven rows: a global window over them is bounded by the parameter grid.
     best = Window.orderBy(F.col("rmse").asc_nulls_last(), F.col("alpha"))
     return (s.withColumn("_r", F.row_number().over(best))
@@ -111,8 +116,8 @@ def leave_one_out(records: DataFrame, ratings: DataFrame, stats: DataFrame) -> D
     """
     users = stats.where(F.col("n") >= 2).select("user_id")
     pairs = standard_neighbors(users, records, ratings)
-    cr = comoments.co_rated(pairs, ratings, stats)
-    sums = comoments.with_profiles(comoments.pair_sums(pairs, ratings, stats), stats)
+    cr = keep(comoments.co_rated(pairs, ratings, stats))
+    sums = comoments.with_profiles(comoments.pair_sums(pairs, ratings, stats, cr), stats)
     rows = (cr.select("user_id", "neighbor_id", "business_id", F.col("u").alias("actual"), F.col("v").alias("v_h"))
             .join(sums, ["user_id", "neighbor_id"], "inner"))
     m = comoments.exact_moments(comoments.hide_rating(rows)).withColumn("mean_v", F.col("tot_v") / F.col("cnt_v"))
@@ -144,7 +149,7 @@ ZERO_WEIGHTS = "zero_weights"
 def cold_start(holdout: DataFrame, records: DataFrame, ratings: DataFrame, stats: DataFrame) -> DataFrame:
     """Known users without a standard prediction, each with the first reason that applies."""
     targets = P.holdout_targets(holdout)
-    rows = _standard_rows(targets, records, ratings, stats)
+    rows = P.neighbor_rows(targets, records, ratings, stats, STANDARD)
     rater = F.col("v_h").isNotNull()
     per = rows.groupBy("tkey").agg(
         F.count(F.lit(1)).alias("n_nb"),

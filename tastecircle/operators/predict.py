@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from tastecircle.operators import comoments, similarity
 from tastecircle.operators.neighbors import (COMPAT, STANDARD, anchors, compat_neighbors,
                                              rated_ego_members, standard_neighbors)
+from tastecircle.session import keep
 
 NORMALISER_FLOOR = 1e-9
 
@@ -37,30 +38,43 @@ def pair_profiles(pairs: DataFrame, ratings: DataFrame, stats: DataFrame) -> Dat
     return comoments.with_profiles(comoments.pair_sums(pairs.distinct(), ratings, stats), stats)
 
 
+def with_hidden_stars(rows: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Add v_h, the neighbour's stars for the row's hidden business, or NULL if it did not rate it."""
+    vh = ratings.select(F.col("user_id").alias("neighbor_id"), "business_id", F.col("stars").alias("v_h"))
+    return rows.join(vh, ["neighbor_id", "business_id"], "left")
+
+
 def hidden_pair_moments(rows: DataFrame, ratings: DataFrame, stats: DataFrame,
                         profiles: DataFrame | None = None) -> DataFrame:
     """Exact pair moments with the target's hidden rating removed from the user's side.
 
-    rows carries (user_id, neighbor_id, business_id, actual) plus any other
-    columns; v_h (the neighbour's stars for the hidden business, or NULL) and
-    mean_v (the neighbour's full mean) are added. profiles, when given, are
-    precomputed pair_profiles covering every pair of rows.
+    rows carries (user_id, neighbor_id, business_id, actual, v_h) plus any
+    other columns; mean_v (the neighbour's full mean) is added. profiles, when
+    given, are precomputed pair_profiles covering every pair of rows.
     """
     sums = profiles if profiles is not None else pair_profiles(
         rows.select("user_id", "neighbor_id"), ratings, stats)
-    vh = ratings.select(F.col("user_id").alias("neighbor_id"), "business_id", F.col("stars").alias("v_h"))
-    joined = (rows.join(vh, ["neighbor_id", "business_id"], "left")
-              .join(sums, ["user_id", "neighbor_id"], "inner"))
-    hidden = comoments.hide_rating(joined)
+    hidden = comoments.hide_rating(rows.join(sums, ["user_id", "neighbor_id"], "inner"))
     return comoments.exact_moments(hidden).withColumn("mean_v", F.col("tot_v") / F.col("cnt_v"))
 
 
-def neighbor_rows(targets: DataFrame, records: DataFrame, ratings: DataFrame, stats: DataFrame,
-                  mode: str, profiles: DataFrame | None = None) -> DataFrame:
-    """One row per (target, neighbour of the mode) with hidden-aware moments."""
+def target_neighbors(targets: DataFrame, records: DataFrame, ratings: DataFrame, mode: str) -> DataFrame:
+    """One row per (target, neighbour of the mode) with the neighbour's stars for the hidden business."""
     nbrs = neighbors_for(mode, targets.select("user_id"), records, ratings)
     rows = targets.select("tkey", "user_id", "business_id", "actual").join(nbrs, "user_id", "inner")
-    return hidden_pair_moments(rows, ratings, stats, profiles)
+    return with_hidden_stars(rows, ratings)
+
+
+def neighbor_rows(targets: DataFrame, records: DataFrame, ratings: DataFrame, stats: DataFrame,
+                  mode: str) -> DataFrame:
+    """One row per (target, neighbour of the mode) with hidden-aware moments."""
+    return hidden_pair_moments(target_neighbors(targets, records, ratings, mode), ratings, stats)
+
+
+def rater_rows(neighbors: DataFrame, ratings: DataFrame, stats: DataFrame,
+               profiles: DataFrame | None = None) -> DataFrame:
+    """Moments of those target_neighbors that rated the hidden business; no others affect a prediction."""
+    return hidden_pair_moments(neighbors.where(F.col("v_h").isNotNull()), ratings, stats, profiles)
 
 
 def mode_weight(mode: str) -> Column:
@@ -126,8 +140,12 @@ def predict(targets: DataFrame, records: DataFrame, ratings: DataFrame, stats: D
     sums shared with another mode's run over the same targets.
     """
     signed = mode == COMPAT
-    rows = with_contribution(neighbor_rows(targets, records, ratings, stats, mode, profiles),
-                             mode_weight(mode) if weight is None else weight)
+    neighbors = keep(target_neighbors(targets, records, ratings, mode))
+    scored = with_contribution(rater_rows(neighbors, ratings, stats, profiles),
+                               mode_weight(mode) if weight is None else weight)
+    # The other neighbours only count; they need no weight, and so no co-rating sums.
+    others = neighbors.where(F.col("v_h").isNull()).select("tkey", "v_h")
+    rows = scored.select("tkey", "v_h", "weight", "contribution").unionByName(others, allowMissingColumns=True)
     return finish(targets, prediction_sums(rows, signed), baselines(targets, records, ratings, stats, mode),
                   signed)
 

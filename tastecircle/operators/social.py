@@ -6,6 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastecircle.operators.skew import spread_join
+from tastecircle.session import keep
+
+# Ids of 22 characters each: about 50 MB at most.
+MAX_BROADCAST_IDS = 1_000_000
 
 
 def friend_edges(records: DataFrame) -> DataFrame:
@@ -59,10 +63,20 @@ def ego_members(targets: DataFrame, records: DataFrame) -> DataFrame:
     return selves.unionByName(friends)
 
 
+def of_members(rows: DataFrame, members: DataFrame) -> DataFrame:
+    """Rows whose user_id is a member_id of members.
+
+    For a few targets the ids are few and sent to every task, so that rows, usually the largest table, is cut
+    down where it is read; longer lists of ids are joined by shuffle.
+    """
+    ids = keep(members.select(F.col("member_id").alias("user_id")).distinct())
+    return rows.join(F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids, "user_id", "left_semi")
+
+
 def ego_ratings(targets: DataFrame, records: DataFrame, ratings: DataFrame) -> DataFrame:
     """The ratings of every member of each requested user's ego set."""
-    members = ego_members(targets, records)
-    r = ratings.select(F.col("user_id").alias("member_id"), "business_id", "stars")
+    members = keep(ego_members(targets, records))
+    r = of_members(ratings, members).select(F.col("user_id").alias("member_id"), "business_id", "stars")
     # A member in many ego sets with many ratings is split across tasks.
     return spread_join(members, r, "member_id", ["target_id"]).select(
         "target_id", "member_id", "business_id", "stars")

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastecircle.operators import predict as P
+from tastecircle.operators import social as S
+from tastecircle.session import keep
 
 OK = "ok"
 NO_USER = "no_user"
@@ -41,8 +43,13 @@ def request_status(requests: DataFrame, records: DataFrame, ratings: DataFrame,
 
 def answer_requests(requests: DataFrame, records: DataFrame, ratings: DataFrame, stats: DataFrame,
                     holdout: DataFrame, mode: str) -> DataFrame:
-    """One answer per request; repeated users are answered independently."""
-    st = request_status(requests, records, ratings, stats, holdout)
+    """One answer per request; repeated users are answered independently.
+
+    An answer depends only on the user and its friends, so all tables are cut down to them first.
+    """
+    members = keep(S.ego_members(requests, records))
+    records, ratings, stats, holdout = (keep(S.of_members(t, members)) for t in (records, ratings, stats, holdout))
+    st = keep(request_status(requests, records, ratings, stats, holdout))
     targets = (st.where(F.col("status") == OK)
                .select(F.col("request_id").alias("tkey"), "user_id", "business_id", "actual"))
     pred = P.predict(targets, records, ratings, stats, mode).select(

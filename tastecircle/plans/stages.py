@@ -82,8 +82,8 @@ def read_friend_records(spark: SparkSession, run_dir: str) -> DataFrame:
 
 def target_vectors(targets: DataFrame, records: DataFrame, ratings: DataFrame) -> DataFrame:
     """(target_id, user_id, line): vectors of each target's rated ego members."""
-    vectors = R.rating_vectors(ratings).select("user_id", "line")
-    members = S.ego_members(targets, records)
+    members = keep(S.ego_members(targets, records))
+    vectors = R.rating_vectors(S.of_members(ratings, members)).select("user_id", "line")
     return (members.join(vectors.withColumnRenamed("user_id", "member_id"), "member_id", "inner")
             .select("target_id", F.col("member_id").alias("user_id"), "line"))
 

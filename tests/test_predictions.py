@@ -6,6 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tastecircle import jobs
+from tastecircle.inputs import Inputs
+from tastecircle.operators import comoments, evaluate
+from tastecircle.operators.ratings import user_rating_stats
 
 from tests import brute
 
@@ -105,3 +108,24 @@ def test_accuracy_rows(spark, sf001):
         assert rows[mode]["n_users"] == len(preds)
         assert rows[mode]["n_predicted"] == len(errs)
         assert _close(rows[mode]["rmse"], math.sqrt(sum(e * e for e in errs) / len(errs)))
+
+
+def test_only_raters_of_the_hidden_business_are_scored(spark, sf001, monkeypatch):
+    world, scored = brute.World(sf001), []
+    plain = comoments.pair_sums
+
+    def counted(pairs, *args):
+        scored.append(pairs.count())
+        return plain(pairs, *args)
+
+    monkeypatch.setattr(comoments, "pair_sums", counted)
+    jobs.all_user_predictions_standard(spark, sf001)
+    assert scored == [sum(p[3] for p in world.predictions("standard").values())]
+
+
+def test_fixed_rows_without_any_rating(spark, sf0001):
+    inputs = Inputs(spark, sf0001)
+    none = inputs.ratings.limit(0)
+    tables = inputs.holdout.limit(0), inputs.records, none, user_rating_stats(none)
+    assert evaluate.metric_comparison(*tables).where("n_users = 0 AND n_predicted = 0 AND rmse IS NULL").count() == 5
+    assert evaluate.blend_alpha_search(*tables).where("n_predicted = 0 AND NOT chosen").count() == 11
