@@ -7,9 +7,13 @@ first one on each place wins. A document stops as soon as no later arrival can w
 shingle. Two signatures agree in a place with the probability Jaccard similarity of the documents.
 
 Copies with the same words are reduced to one representative first. Representatives that agree in a whole band meet
-in a bucket, where each is compared with the bucket's leader only, never with all others; leaders differ from band to
-band, and pairs of bands form finer buckets in which large ones fall apart. Pairs count as linked if the exact
-Jaccard similarity of their shingles is 0.8 or more. A class is what links and copies connect.
+in a bucket. Pairs count as linked if the exact Jaccard similarity of their shingles is 0.8 or more; a class is what
+links and copies connect. Links are found in two passes:
+
+1. Each member of a bucket is compared with its leader, the one that shares its bands with the most documents, which
+   is the original among edited copies. Pairs of bands form finer buckets in which large ones fall apart.
+2. Members of a bucket that are still in different classes are compared with each other, by longer signatures and in
+   blocks of bounded size. Only pairs whose signatures leave 0.8 possible are verified.
 """
 
 from __future__ import annotations
@@ -22,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastecircle.llm import tables
-from tastecircle.llm.packed_text import Fingerprints, chunks, mixed, words
+from tastecircle.llm.packed_text import CHUNK_BYTES, Fingerprints, chunks, mixed, words
 from tastecircle.operators.components import min_labels
 from tastecircle.session import keep
 
@@ -30,6 +34,11 @@ SHINGLE = 5
 SIMILARITY = 0.8
 # Two documents at the limit share none of 20 bands of 4 places once in 40,000 times.
 BANDS, ROWS = 20, 4
+# Places of the longer signatures, one byte each. Of pairs at the limit, one in 20,000 agrees in fewer places than four
+# standard deviations below what is expected.
+FINE, DEVIATIONS = 512, 4
+# Members of a bucket in one block, and rows that a task compares at a time.
+BLOCK, TASK_ROWS = 1000, 20_000
 # Ids of up to this many documents to drop (8 bytes each) are broadcast; more are joined by shuffle.
 MAX_BROADCAST_IDS = 1_000_000
 
@@ -107,6 +116,42 @@ def similarities(one: pa.Array, other: pa.Array) -> np.ndarray:
     return out
 
 
+def _sign_finely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Signatures of the distinct shingles, whose share of equal places estimates the plain Jaccard similarity."""
+    for batch in batches:
+        for first, end, data, offsets in chunks(batch.column("text"), CHUNK_BYTES // 4):
+            row, shingle, _ = shingles(data, offsets)
+            _, distinct = np.unique(mixed(shingle + row.astype(np.uint64) * np.uint64(_GOLDEN)), return_index=True)
+            signature, _ = signatures(row[distinct], shingle[distinct], end - first, FINE)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id").slice(first, end - first), pa.array([s.tobytes() for s in mixed(signature).astype(np.uint8)], pa.binary())],
+                ["doc_id", "signature"])
+
+
+def _close_pairs(limit: float):
+    """Pairs of different classes within each unit of a task whose signatures leave the limit possible."""
+    least = FINE * limit - DEVIATIONS * (FINE * limit * (1 - limit)) ** 0.5
+
+    def run(table: pa.Table) -> pa.Table:
+        unit, label, doc, n = (table.column(c).to_numpy() for c in ("unit", "label", "doc_id", "n"))
+        signature = np.frombuffer(b"".join(table.column("signature").to_pylist()), np.uint8).reshape(-1, FINE)
+        order = np.lexsort((label, unit))
+        unit, label, doc, n, signature = unit[order], label[order], doc[order], n[order], signature[order]
+        new_unit = np.diff(unit, prepend=unit[0] - 1) != 0
+        new_class = new_unit | (np.diff(label, prepend=label[0] - 1) != 0)
+        # Each row meets the rows of its unit that follow its own class.
+        after = lambda new: np.append(np.flatnonzero(new)[1:], len(new))[np.cumsum(new) - 1]
+        pairs = [np.zeros((0, 2), np.int64)]
+        for i, (a, b) in enumerate(zip(after(new_class).tolist(), after(new_unit).tolist())):
+            if a < b:
+                other = a + np.flatnonzero(np.minimum(n[a:b], n[i]) >= limit * np.maximum(n[a:b], n[i]))
+                other = other[np.count_nonzero(signature[other] == signature[i], axis=1) >= least]
+                pairs.append(np.stack((np.minimum(doc[i], doc[other]), np.maximum(doc[i], doc[other])), 1))
+        a, b = np.unique(np.concatenate(pairs), axis=0).T
+        return pa.table({"a": a, "b": b})
+    return run
+
+
 def _verify(limit: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -114,6 +159,60 @@ def _verify(limit: float):
     return run
 
 
+def _pairs_with_leaders(in_bucket: DataFrame, limit: float) -> DataFrame:
+    """(a, b) of each member of a bucket and the bucket's leader."""
+    company = in_bucket.groupBy("doc_id").agg(F.sum("size").alias("company"))
+    leaders = in_bucket.join(company, "doc_id").groupBy("key").agg(F.max(F.struct("company", "doc_id", "n")).alias("leader"))
+    # Sets that differ more in size than the limit allows need no comparison.
+    return (in_bucket.join(leaders, "key")
+            .where((F.col("doc_id") != F.col("leader.doc_id")) & (F.least("n", "leader.n") >= limit * F.greatest("n", "leader.n")))
+            .select(F.least("doc_id", "leader.doc_id").alias("a"), F.greatest("doc_id", "leader.doc_id").alias("b")).distinct())
+
+
+def _pairs_across_classes(in_bucket: DataFrame, labels: DataFrame, text: DataFrame, limit: float) -> DataFrame:
+    """(a, b) of the members of a bucket that are in different classes and may reach the limit."""
+    # Two members are compared already. Pairs of bands only repeat what meets in a band.
+    labelled = (in_bucket.where((F.col("size") > 2) & (F.col("place") < BANDS)).join(labels.withColumnRenamed("id", "doc_id"), "doc_id", "left")
+                .select("key", "size", "doc_id", "n", F.coalesce("label", "doc_id").alias("label")))
+    mixed_up = labelled.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high").select("key")
+    members = keep(labelled.join(mixed_up, "key", "left_semi"))
+    fine = text.join(members.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"]).mapInArrow(_sign_finely, "doc_id long, signature binary")
+    # A unit is two blocks of a bucket, so every two members meet in one; a bucket of one block is a unit.
+    blocks = F.ceil(F.col("size") / BLOCK)
+    units = (members.withColumn("block", F.pmod(F.xxhash64("doc_id", "key"), blocks))
+             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
+             .where((F.col("block") != F.col("other")) | (blocks == 1))
+             .select("doc_id", "n", "label", F.xxhash64("key", F.least("block", "other"), F.greatest("block", "other")).alias("unit")))
+    parts = 32 + units.count() // TASK_ROWS
+    return (units.join(fine, "doc_id").withColumn("part", F.pmod("unit", F.lit(parts)))
+            .groupBy("part").applyInArrow(_close_pairs(limit), "a long, b long").distinct())
+
+
+def _verified(pairs: DataFrame, text: DataFrame, limit: float) -> DataFrame:
+    """The pairs whose exact similarity reaches the limit."""
+    compared = (pairs.join(text.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
+                .join(text.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b").select("a", "b", "text_a", "text_b"))
+    return compared.mapInArrow(_verify(limit), "a long, b long")
+
+
+def _classes(links: DataFrame) -> DataFrame:
+    """(id, label) of all linked documents."""
+    edges = keep(links.unionAll(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct())
+    return min_labels(edges.select(F.col("a").alias("user_id")).distinct(), edges)
+
+
+def _joined_classes(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """(id, label) after further links, which join whole classes."""
+    for end in ("a", "b"):
+        links = (links.join(labels.select(F.col("id").alias(end), "label"), end, "left")
+                 .withColumn(end, F.coalesce("label", end)).drop("label"))
+    joined = keep(_classes(links.select("a", "b").distinct()).select(F.col("id").alias("old"), F.col("label").alias("new")))
+    moved = labels.join(joined, labels["label"] == joined["old"], "left").select("id", F.coalesce("new", "label").alias("label"))
+    # Documents without a link so far are classes of their own.
+    alone = joined.join(labels, joined["old"] == labels["id"], "left_anti").select(F.col("old").alias("id"), F.col("new").alias("label"))
+    return moved.unionAll(alone)
+
+
 def near_duplicate_classes(docs: DataFrame, limit: float = SIMILARITY) -> DataFrame:
     """(doc_id, class_id) for every document with words; the class id is the smallest document id of the class.
 
@@ -126,20 +225,14 @@ def near_duplicate_classes(docs: DataFrame, limit: float = SIMILARITY) -> DataFr
     members = keep(signed.select("doc_id", "content", "n").join(copies, ["content", "n"]).select("doc_id", "copy_of").distinct())
 
     single = signed.join(members.where("doc_id = copy_of").select("doc_id").distinct(), "doc_id", "left_semi")
-    in_bucket = keep(single.select("doc_id", "n", F.explode("keys").alias("key")))
-    # The leader is chosen by a hash, so that different buckets have different leaders.
-    leaders = (in_bucket.groupBy("key").agg(F.min(F.struct(F.xxhash64("doc_id", "key").alias("order"), "doc_id", "n")).alias("leader"), F.count("*").alias("size"))
-               .where("size > 1").select("key", F.col("leader.doc_id").alias("leader"), F.col("leader.n").alias("leader_n")))
-    # Sets that differ more in size than the limit allows need no comparison.
-    pairs = keep(in_bucket.join(leaders, "key").where(
-        (F.col("doc_id") != F.col("leader")) & (F.least("n", "leader_n") >= limit * F.greatest("n", "leader_n")))
-        .select(F.least("doc_id", "leader").alias("a"), F.greatest("doc_id", "leader").alias("b")).distinct())
-    compared = (pairs.join(text.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
-                .join(text.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b").select("a", "b", "text_a", "text_b"))
-    links = keep(compared.mapInArrow(_verify(limit), "a long, b long"))
-
-    edges = keep(links.unionAll(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct())
-    labels = min_labels(edges.select(F.col("a").alias("user_id")).distinct(), edges)
+    in_bucket = single.select("doc_id", "n", F.posexplode("keys").alias("place", "key"))
+    sizes = in_bucket.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
+    in_bucket = keep(in_bucket.join(sizes, "key"))
+    links = keep(_verified(_pairs_with_leaders(in_bucket, limit), text, limit))
+    labels = _classes(links)
+    more = keep(_verified(_pairs_across_classes(in_bucket, labels, text, limit), text, limit))
+    if not more.isEmpty():
+        labels = _joined_classes(labels, more)
     return (members.join(labels.withColumnRenamed("id", "copy_of"), "copy_of", "left")
             .select("doc_id", F.coalesce("label", "copy_of").alias("class_id")))
 

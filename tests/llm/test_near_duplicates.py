@@ -56,6 +56,34 @@ def test_classes_equal_brute_force(spark, write_tables):
     assert got == brute_classes(texts)
 
 
+def test_an_original_and_its_edited_copies_are_one_class(spark, write_tables):
+    rng = random.Random(6)
+    original = prose(rng, 200).split()
+    texts = {500: " ".join(original)}
+    for i in [*range(500), *range(501, 1001)]:
+        copy = list(original)
+        for place in rng.sample(range(10, 190), 4):
+            copy[place] = f"new{rng.randrange(10**6)}"
+        texts[i] = " ".join(copy)
+    near = {i for i in texts if jaccard(texts[i], texts[500]) >= 0.8}
+    got = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_report(spark, write_tables(list(texts.items()))).collect()}
+    assert len(near) > 900 and len({got[i] for i in near}) == 1
+
+
+def test_members_that_resemble_no_leader_are_linked(spark, write_tables):
+    rng = random.Random(7)
+    frame = prose(rng, 200).split()
+    texts = {}
+    for i in range(0, 600, 2):
+        page = list(frame)
+        for place in rng.sample(range(10, 190), 6):
+            page[place] = f"new{rng.randrange(10**6)}"
+        texts[i], page[100] = " ".join(page), f"last{i}"
+        texts[i + 1] = " ".join(page)
+    got = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_report(spark, write_tables(list(texts.items()))).collect()}
+    assert got == brute_classes(texts)
+
+
 def test_one_document_of_each_class_stays(spark, write_tables):
     texts = {1: "a b c", 2: "A b  c", 3: "x", 4: None, 5: None}
     docs = documents(spark, write_tables(list(texts.items()))).selectExpr("*", "1 AS class_id", "2 AS keys", "3 AS a")
