@@ -10,7 +10,10 @@ needed:
 3. Each part sorts its suffixes word by word and marks those that an earlier document has too. As equal suffixes
    share a part, no comparison across parts is needed.
 
-An anchor that is in many documents counts once for each block of documents, so frequent passages gather nowhere.
+An anchor that is in many documents counts once for each block of documents. Suffixes with the same text are compared
+once for each chunk of documents: the later ones are settled on the spot. Strings that a sample finds in many documents
+are anchors only where a window has no other, so the ends of a frequent passage, where each document goes on
+differently, have anchors of their own. So frequent passages gather nowhere.
 Documents without an id take no part; a null text counts as empty.
 """
 
@@ -32,9 +35,35 @@ WINDOW, GRAM = 50, 16
 # Bytes of text for each part of the suffix array, and anchors of a block of documents.
 PART_BYTES, BLOCK_ANCHORS = 4 << 20, 1_000_000
 MAX_BROADCAST_IDS = 1_000_000
-
-
-def window_anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+# Bytes of text in the sample for frequent strings, and the documents and share of it that make a string frequent.
+SAMPLE_BYTES, FREQUENT_DOCS, FREQUENT_SHARE = 4 << 20, 10, 0.01
+
+
+def frequent_strings(texts: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Sorted fingerprints of the 16-byte strings that many of the texts have."""
+    found = [np.zeros(0, np.uint64)]
+    for row, end, data, offsets in chunks(texts):
+        counts = np.maximum(np.diff(offsets) - GRAM + 1, 0)
+        owner = np.repeat(np.arange(end - row), counts)
+        at = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts) + offsets[:-1][owner]
+        prints = Fingerprints(data).of(at, at + GRAM)
+        _, first = np.unique(prints + owner.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15), return_index=True)
+        found.append(prints[first])
+    prints, counts = np.unique(np.concatenate(found), return_counts=True)
+    return prints[counts >= max(FREQUENT_DOCS, FREQUENT_SHARE * len(texts))]
+
+
+def _among(prints: np.ndarray, frequent: np.ndarray) -> np.ndarray:
+    """Places of the fingerprints that are frequent; a table of their first bits rules out most others."""
+    if not len(frequent):
+        return np.zeros(0, np.int64)
+    table = np.zeros(1 << 20, bool)
+    table[frequent >> np.uint64(44)] = True
+    maybe = np.flatnonzero(table[prints >> np.uint64(44)])
+    return maybe[frequent[np.minimum(np.searchsorted(frequent, prints[maybe]), len(frequent) - 1)] == prints[maybe]]
+
+
+def window_anchors(data: np.ndarray, offsets: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Starts of all windows inside a row, in order, the row of each, and the fingerprint of its anchor."""
     size = len(data)
     if size < WINDOW:
@@ -43,7 +72,9 @@ def window_anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, n
     prints = Fingerprints(data).of(at, at + GRAM)
     # The place in the low bits makes the first of equal strings the anchor.
     low = np.uint64((1 << max(24, size.bit_length())) - 1)
-    least = (prints & ~low) | at.astype(np.uint64)
+    rank = prints >> np.uint64(1)
+    rank[_among(prints, frequent)] |= np.uint64(1 << 63)
+    least = (rank & ~low) | at.astype(np.uint64)
     span = WINDOW - GRAM + 1
     reach = 1
     while 2 * reach <= span:
@@ -77,7 +108,7 @@ def _by_part(keys: np.ndarray, docs: np.ndarray, parts: int, told: bool) -> Iter
 PACKED = pa.schema([("part", pa.int32()), ("told", pa.bool_()), ("keys", pa.binary()), ("first", pa.int64()), ("docs", pa.binary())])
 
 
-def _pack_anchors(parts: int):
+def _pack_anchors(parts: int, frequent: np.ndarray):
     def pack(keys: list[np.ndarray], docs: list[np.ndarray]) -> pa.RecordBatch:
         keys, docs = np.concatenate(keys), np.concatenate(docs)
         order = np.lexsort((docs, keys))
@@ -96,7 +127,7 @@ def _pack_anchors(parts: int):
         for batch in batches:
             ids = batch.column("doc_id").to_numpy()
             for row, end, data, offsets in chunks(batch.column("text")):
-                _, owner, key = window_anchors(data, offsets)
+                _, owner, key = window_anchors(data, offsets, frequent)
                 new = np.concatenate(([True], (key[1:] != key[:-1]) | (owner[1:] != owner[:-1])))[:len(key)]
                 keys.append(key[new])
                 docs.append(ids[row:end][owner[new]])
@@ -124,30 +155,43 @@ def _shared_anchors(table: pa.Table) -> pa.Table:
     return pa.table({"doc_id": docs[told], "anchor": keys[told].view(np.int64)})
 
 
-def _suffixes(parts: int):
-    """Runs of windows with the same shared anchor, as the text that they span."""
+def _suffixes(parts: int, frequent: np.ndarray):
+    """Runs of windows with the same shared anchor, as the text that they span.
+
+    Where an earlier document of the chunk has the same text, the end of the run takes the place of the text.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             batch = batch.filter(batch.column("anchors").is_valid())
             ids, lists = batch.column("doc_id").to_numpy(), batch.column("anchors")
             for row, end, data, offsets in chunks(batch.column("text")):
-                start, owner, key = window_anchors(data, offsets)
+                start, owner, key = window_anchors(data, offsets, frequent)
                 mine = lists.slice(row, end - row)
                 wanted = np.stack((np.repeat(np.arange(end - row), mine.value_lengths().to_numpy()).astype(np.uint64), mine.flatten().to_numpy().view(np.uint64)))
                 pair = lambda row, key: key + row.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
                 hit = np.flatnonzero(np.isin(pair(owner, key), pair(*wanted)))
                 new = np.flatnonzero((np.diff(hit, prepend=-2) != 1) | (np.diff(key[hit], prepend=np.uint64(0)) != 0) | (np.diff(owner[hit], prepend=-1) != 0))
                 a, b = start[hit[new]], start[hit[np.append(new[1:], len(hit)) - 1]] + WINDOW if len(hit) else start[:0]
-                text = data.tobytes()
+                text, docs, begin = data.tobytes(), ids[row:end][owner[hit[new]]], offsets[:-1][owner[hit[new]]]
+                texts, earliest = [text[i:j] for i, j in zip(a.tolist(), b.tolist())], {}
+                for t, doc in zip(texts, docs.tolist()):
+                    earliest[t] = min(doc, earliest.get(t, doc))
+                told = docs > np.array([earliest[t] for t in texts], np.int64)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(part_of(key[hit[new]], parts)), pa.array(ids[row:end][owner[hit[new]]]),
-                     pa.array(a - offsets[:-1][owner[hit[new]]]), pa.array([text[i:j] for i, j in zip(a.tolist(), b.tolist())], pa.binary())],
-                    ["part", "doc_id", "start", "text"])
+                    [pa.array(np.where(told, part_of(docs.view(np.uint64), parts), part_of(key[hit[new]], parts))), pa.array(docs),
+                     pa.array(a - begin), pa.array(b - begin, mask=~told), pa.array(texts, pa.binary(), mask=told)],
+                    ["part", "doc_id", "start", "end", "text"])
     return run
 
 
 def _repeats(table: pa.Table) -> pa.Table:
     """(doc_id, start, end) of the windows in a part that an earlier document has, joined where they follow each other."""
+    told = table.filter(table.column("end").is_valid()).select(["doc_id", "start", "end"])
+    table = table.filter(table.column("end").is_null())
+    return pa.concat_tables([told, _late_windows(table)]) if len(table) else told
+
+
+def _late_windows(table: pa.Table) -> pa.Table:
     docs, start = table.column("doc_id").to_numpy(), table.column("start").to_numpy()
     texts = table.column("text").combine_chunks().cast(pa.large_binary())
     ends = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
@@ -191,11 +235,16 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     rest = text.join(F.broadcast(copy_ids) if copies.count() <= MAX_BROADCAST_IDS else copy_ids, "doc_id", "left_anti")
     parts = 32 + int((digests.agg(F.sum("size")).first()[0] or 0) // PART_BYTES)
 
-    packed = rest.mapInArrow(_pack_anchors(parts), "part int, told boolean, keys binary, first long, docs binary")
+    size = max(1, (parts - 32) * PART_BYTES)
+    sample = text.where(F.octet_length("text").between(WINDOW, SAMPLE_BYTES // 64)).sample(min(1.0, SAMPLE_BYTES / size), 1)
+    frequent = frequent_strings(sample.select("text").toArrow().column("text"))
+
+    packed = rest.mapInArrow(_pack_anchors(parts, frequent), "part int, told boolean, keys binary, first long, docs binary")
     shared = packed.groupBy("part").applyInArrow(_shared_anchors, "doc_id long, anchor long")
     anchors = shared.groupBy("doc_id").agg(F.collect_list("anchor").alias("anchors"))
     # The same join as that of the texts with the result, so that Spark moves the texts once for both.
-    suffixes = docs.select("doc_id", "text").join(anchors, "doc_id", "left").mapInArrow(_suffixes(parts), "part int, doc_id long, start long, text binary")
+    suffixes = docs.select("doc_id", "text").join(anchors, "doc_id", "left").mapInArrow(
+        _suffixes(parts, frequent), "part int, doc_id long, start long, end long, text binary")
     found = suffixes.groupBy("part").applyInArrow(_repeats, "doc_id long, start long, end long")
     whole = copies.select("doc_id", F.lit(0).cast("long").alias("start"), F.col("size").cast("long").alias("end"))
     return found.unionAll(whole).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))

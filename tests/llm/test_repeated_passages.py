@@ -1,5 +1,9 @@
 import hashlib
 import random
+from collections import Counter
+
+import numpy as np
+import pyarrow as pa
 
 from tastecircle.llm import repeated_passages
 
@@ -37,5 +41,20 @@ def test_report_equals_brute_force(spark, write_tables):
     assert got == brute(texts)
 
 
+def test_a_frequent_passage_does_not_gather_in_one_part():
+    rng = random.Random(3)
+    prose = lambda n: "".join(rng.choices("abcdefghij ", k=n))
+    passage = prose(400)
+    texts = pa.array([prose(100) + passage + prose(100) for _ in range(400)])
+    frequent = repeated_passages.frequent_strings(texts)
+    [(_, _, data, offsets)] = repeated_passages.chunks(texts)
+    _, row, key = repeated_passages.window_anchors(data, offsets, frequent)
+    anchors = [np.unique(key[row == i]).view(np.int64).tolist() for i in range(400)]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(400)), texts, pa.array(anchors)], ["doc_id", "text", "anchors"])
+    [out] = repeated_passages._suffixes(1000, frequent)(iter([batch]))
+    compared = Counter(r["part"] for r in out.to_pylist() if r["text"] is not None)
+    assert max(compared.values()) < 100
+
+
 def test_no_documents(spark, write_tables):
     assert repeated_passages.repeated_passage_report(spark, write_tables([])).count() == 0
