@@ -82,9 +82,11 @@ RATES = {
     "repeated_lines": ("n_dup_lines / nullif(n_lines, 0)", 0.5),
     "repeated_words": ("n_repeat_words / nullif(n_words, 0)", 0.45),
 }
-LOW, MIDDLE, HIGH = 0.1, 0.5, 0.9
-# A limit lies this many times the distance between the middle and the end of the usual range beyond that end.
-REACH = 3
+# The usual range ends at the quartiles, which junk moves only when it makes up a quarter of a group.
+LOW, MIDDLE, HIGH = 0.25, 0.5, 0.75
+# A limit lies this many times the distance between the middle and the end of the usual range beyond that end: for a
+# normal distribution, 5.1 standard deviations from the middle.
+REACH = 6.6
 # Groups with fewer documents than this use the sketches of their language.
 MIN_GROUP = 200
 # Tables of limits up to this many rows (about 200 bytes each) are broadcast; larger ones are joined by shuffle.
