@@ -14,7 +14,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -120,21 +119,23 @@ def _per_row(values: np.ndarray, first: np.ndarray) -> np.ndarray:
     return sums[first[1:]] - sums[first[:-1]]
 
 
-def _search_batches(index) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _search_batches(index, last: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Search one block of items and add to the matches of earlier blocks; the text goes on unless this is the last."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, windows = index.value
         for batch in batches:
             for row, end, data, offsets in chunks(batch.column("text")):
                 found, _, matches = search(data, offsets, windows)
-                lists: list[list[dict]] = [[] for _ in range(end - row)]
+                lists: list[list[dict]] = (batch.column("matches")[row:end].to_pylist() if "matches" in batch.schema.names
+                                           else [[] for _ in range(end - row)])
                 doc_of = np.searchsorted(found.first, matches[:, 1], "right") - 1
                 for (item, first, n), doc in zip(matches.tolist(), doc_of.tolist()):
                     lists[doc].append({"item_id": ids[item], "first_word": first - int(found.first[doc]), "n_words": n,
                                        "start_byte": int(found.starts[first] - offsets[doc]),
                                        "end_byte": int(found.ends[first + n - 1] - offsets[doc])})
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id")[row:end], pa.array(np.diff(found.first)),
-                     pa.array(lists, pa.list_(MATCH))], ["doc_id", "n_words", "matches"])
+                    [batch.column("doc_id")[row:end], pa.array(np.diff(found.first)), pa.array(lists, pa.list_(MATCH)),
+                     *([] if last else [batch.column("text")[row:end]])], ["doc_id", "n_words", "matches", *([] if last else ["text"])])
     return run
 
 
@@ -153,13 +154,12 @@ def item_blocks(benchmark: DataFrame, limit: int = BLOCK_BYTES) -> Iterator[list
 def find_matches(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     """Per document: its word count, and the longest matches with their places in words and bytes."""
     context = docs.sparkSession.sparkContext
-    text = docs.select("doc_id", "text")
-    parts = [text.mapInArrow(_search_batches(context.broadcast(index_items(block, window))), SEARCHED)
-             for block in item_blocks(benchmark)]
-    if len(parts) == 1:
-        return parts[0]
-    return (reduce(DataFrame.unionAll, parts).groupBy("doc_id")
-            .agg(F.max("n_words").alias("n_words"), F.flatten(F.collect_list("matches")).alias("matches")))
+    found, index = docs.select("doc_id", "text"), None
+    for block in item_blocks(benchmark):
+        if index:
+            found = found.mapInArrow(_search_batches(index, False), SEARCHED + ", text string")
+        index = context.broadcast(index_items(block, window))
+    return found.mapInArrow(_search_batches(index, True), SEARCHED)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:

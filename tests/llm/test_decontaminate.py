@@ -55,6 +55,16 @@ def test_blocks_of_items_give_the_same_matches(spark, write_tables, monkeypatch)
     assert {r[0]: tuple(r[1:]) for r in decontaminate.contamination_report(spark, folder).collect()} == whole
 
 
+def test_blocks_keep_documents_with_missing_and_repeated_ids_apart(spark, write_tables, monkeypatch):
+    docs, items = made_up_tables()
+    docs = [(None if i % 3 == 0 else 7 if i % 3 == 1 else i, t) for i, t in docs]
+    folder = write_tables(docs, benchmark=(items, "item_id long, text string"))
+    report = lambda: sorted(map(repr, decontaminate.contamination_report(spark, folder).collect()))
+    whole = report()
+    monkeypatch.setattr(decontaminate.item_blocks, "__defaults__", (100,))
+    assert len(whole) == len(docs) and report() == whole
+
+
 def test_longest_match_and_place(spark, write_tables):
     item = " ".join(f"w{i}" for i in range(15))
     text = "Ünrelated start. " + item.upper() + " end"
