@@ -1,17 +1,20 @@
 """Secret scan: fixed patterns, and strings that compression shows to be random.
 
 Besides assignments to password-like names, access key ids and long hexadecimal strings, secrets of unknown form
-are found by their novelty. A candidate is a string of 16 or more key characters, letters and at least three digits, shortly
-after a word such as "key" or "auth". Its surroundings and a dictionary of identifiers prime a zstandard compressor;
+are found by their novelty. A candidate is a string of 16 or more key characters that mixes lower case, upper case and
+digits, or two of them, shortly after a word such as "key" or "auth". Its surroundings and a dictionary of identifiers prime a zstandard compressor;
 the bytes that the candidate adds to the compressed surroundings measure what is new in it. Names, paths and
-repeated text add little, random strings add most of their length.
+repeated text add little, random strings add most of their length. Names of words that no dictionary has are as new as
+random strings; with fewer than three digits, a string must also have unusual pairs of neighbouring characters.
 
 A null text counts as empty and has no secrets.
 """
 
 from __future__ import annotations
 
+import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -33,6 +36,8 @@ CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
 REACH, AROUND = 40, 200
 # Compressed bytes that each character of a candidate must add.
 NOVELTY = 0.85
+# Bytes that short surroundings may save by being compressed together with a random string.
+SAVED = 4
 
 # Words that identifiers, settings and paths in source code are made of.
 IDENTIFIERS = (
@@ -57,6 +62,23 @@ IDENTIFIERS = (
 ).encode()
 
 
+def _pair_scores() -> tuple[dict[str, float], dict[str, float]]:
+    """How much likelier than by chance a character follows another in names; and for pairs that names lack, by the first."""
+    known = IDENTIFIERS.decode().split()[:-3]
+    text = " ".join([*known, "".join(w.title() for w in known), "_".join(known).upper(), "/".join(known), "-".join(known)])
+    pairs, first = Counter(map("".join, zip(text, text[1:]))), Counter(text)
+    score = lambda n, a: math.log2((n + 0.5) * 64 / (first[a] + 32))
+    return {p: score(n, p[0]) for p, n in pairs.items()}, {a: score(0, a) for a in first}
+
+
+PAIRS, NEW_PAIRS = _pair_scores()
+
+
+def looks_random(value: str) -> bool:
+    """Whether the pairs of characters are, on the whole, less likely in names than by chance."""
+    return sum(PAIRS.get(a + b, NEW_PAIRS.get(a, 0.0)) for a, b in zip(value, value[1:])) < 0
+
+
 class NoveltyMeter:
     """Marginal compressed size of a string after the text around it."""
 
@@ -83,8 +105,12 @@ def find_secrets(text: str | None, novelty: NoveltyMeter) -> list[tuple[int, int
             full = CANDIDATE.match(text, m.start())
             done = full.end()
             value = full[0]
-            mixed = sum(c.isdigit() for c in value) >= 3 and any(c.isalpha() for c in value)
-            if mixed and not any(s < full.end() and full.start() < e for s, _, e in known) and novelty(text, *full.span()) >= NOVELTY:
+            digits = sum(c.isdigit() for c in value)
+            mixed = any(c.islower() for c in value) + any(c.isupper() for c in value) + (digits > 0) >= 2
+            odd = mixed and looks_random(value)
+            measured = odd or mixed and digits >= 3
+            least = NOVELTY - (SAVED / len(value) if odd else 0)
+            if measured and not any(s < full.end() and full.start() < e for s, _, e in known) and novelty(text, *full.span()) >= least:
                 found.append((full.start(), 3, full.end()))
             break
     return sorted(found)
