@@ -112,7 +112,6 @@ def find_secrets(text: str | None, novelty: NoveltyMeter) -> list[tuple[int, int
             least = NOVELTY - (SAVED / len(value) if odd else 0)
             if measured and not any(s < full.end() and full.start() < e for s, _, e in known) and novelty(text, *full.span()) >= least:
                 found.append((full.start(), 3, full.end()))
-            break
     return sorted(found)
 
 
