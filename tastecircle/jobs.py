@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastecircle.inputs import Inputs
-from tastecircle.operators import components, evaluate, friend_graph, latent, quality, recommend, similarity, sketches
+from tastecircle.operators import (backtest, components, evaluate, friend_graph, item_based, latent, quality, recommend, similarity,
+                                   sketches)
 from tastecircle.operators import holdout as H
 from tastecircle.operators import neighbors as N
 from tastecircle.operators import predict as P
@@ -480,3 +481,15 @@ def baseline_vs_friend_accuracy(spark: SparkSession, data_dir: str) -> DataFrame
     i = _inputs(spark, data_dir)
     std, cmp_ = _both_modes(i)
     return evaluate.baseline_comparison(i.holdout, i.ratings, i.stats, std, cmp_)
+
+
+def item_based_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same holdouts predicted from the user's own ratings of similar businesses, without friends."""
+    i = _inputs(spark, data_dir)
+    return item_based.item_based_predictions(i.holdout, i.ratings, i.stats)
+
+
+def time_ordered_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's newest rating predicted from friends using only reviews written before it."""
+    i = _inputs(spark, data_dir)
+    return backtest.time_ordered_backtest(R.joined_reviews(i.reviews, i.records), i.records)
