@@ -18,19 +18,18 @@ def rated_friend_pairs(records: DataFrame, ratings: DataFrame) -> DataFrame:
             .select("user_id", F.col("friend_id").alias("neighbor_id")))
 
 
-def full_profile_moments(records: DataFrame, ratings: DataFrame, stats: DataFrame) -> DataFrame:
-    """Exact moments of every rated friend pair on full profiles (nothing hidden)."""
-    pairs = rated_friend_pairs(records, ratings)
+def pair_similarity(pairs: DataFrame, ratings: DataFrame, stats: DataFrame, weight: Column | str) -> DataFrame:
+    """(user_id, friend_id, n_common, similarity) of distinct pairs of raters on full profiles, nothing hidden."""
+    w = similarity.measure(weight) if isinstance(weight, str) else weight
     sums = comoments.with_profiles(comoments.pair_sums(pairs, ratings, stats), stats)
-    return comoments.exact_moments(sums)
+    return comoments.exact_moments(sums).select(
+        "user_id", F.col("neighbor_id").alias("friend_id"), "n_common", w.alias("similarity"))
 
 
 def friend_similarity(records: DataFrame, ratings: DataFrame, stats: DataFrame,
                       weight: Column | str) -> DataFrame:
-    """(user_id, friend_id, n_common, similarity) for one measure."""
-    w = similarity.measure(weight) if isinstance(weight, str) else weight
-    return full_profile_moments(records, ratings, stats).select(
-        "user_id", F.col("neighbor_id").alias("friend_id"), "n_common", w.alias("similarity"))
+    """(user_id, friend_id, n_common, similarity) of every rated friend pair for one measure."""
+    return pair_similarity(rated_friend_pairs(records, ratings), ratings, stats, weight)
 
 
 def similarity_graph(pearson: DataFrame, records: DataFrame) -> DataFrame:

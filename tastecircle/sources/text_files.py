@@ -29,6 +29,15 @@ def make_dirs(spark: SparkSession, path: str) -> None:
     p.getFileSystem(conf).mkdirs(p)
 
 
+def complete_folders(spark: SparkSession, parent: str, pattern: str) -> list[str]:
+    """Folders under parent that match the pattern and were written to the end, as their success marker tells."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    markers = jvm.org.apache.hadoop.fs.Path(f"{parent}/{pattern}/_SUCCESS")
+    found = markers.getFileSystem(conf).globStatus(markers)
+    return [str(f.getPath().getParent().toString()) for f in found or []]
+
+
 def write_lines(df: DataFrame, line: str, path: str, order_by: list[str] | None = None) -> None:
     """Write one text column, optionally globally ordered, refusing an existing path."""
     out = df.orderBy(*order_by) if order_by else df

@@ -1,10 +1,9 @@
-"""Keyed tables maintained by streaming jobs: one folder of rows per micro-batch.
+"""Append-only tables written by streaming jobs: one folder of rows per micro-batch.
 
-Each micro-batch writes its upserts to ``<table>/batch=<id>``, overwriting
-that folder, so a batch replayed after a failure replaces its own earlier
-attempt and no input is applied twice. Readers merge the batches: per key,
-the row with the greatest ordering value wins. ``compact`` rewrites a table
-as a single batch when the number of folders grows.
+Each micro-batch writes its rows to ``<table>/batch=<id>``, overwriting that
+folder, so a batch replayed after a failure replaces its own earlier attempt
+and no input is applied twice. Tables with one current row per key are kept by
+streaming.keyed_table.
 """
 
 from __future__ import annotations
@@ -43,9 +42,3 @@ def latest_by(rows: DataFrame, keys: list[str], order: list[Column | str]) -> Da
     best = F.max(F.struct(*[o.alias(f"_o{k}") for k, o in enumerate(order_cols)],
                           *[F.col(c) for c in values])).alias("_b")
     return rows.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_b.{c}").alias(c) for c in values])
-
-
-def compact(spark: SparkSession, table_dir: str, keys: list[str], order: list[str], out_dir: str) -> None:
-    """Rewrite a table's merged current rows as one batch in a new location."""
-    current = latest_by(read_batches(spark, table_dir), keys, order)
-    write_batch(current.drop(BATCH), out_dir, 0)
