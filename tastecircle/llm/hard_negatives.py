@@ -141,7 +141,8 @@ class Rows:
         """The best k rows from each window's upper bound down to its cut."""
         scale, blocks = self.scale, self.blocks
         groups = max(1, -(-anchors.count() // BLOCK_ANCHORS))
-        block = lambda n, salt: F.pmod(F.xxhash64("vec_id", F.lit(salt)), F.lit(n))
+        # Both sides' keys must have one type: groups of different types are hashed apart and never meet.
+        block = lambda n, salt: F.pmod(F.xxhash64("vec_id", F.lit(salt)), F.lit(n)).cast("int")
         every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
         left = anchors.withColumn("part", block(groups, "anchor")).withColumn("block", every(blocks))
         right = self.frame.withColumn("part", every(groups)).withColumn("block", block(blocks, "row"))

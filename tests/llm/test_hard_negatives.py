@@ -47,6 +47,21 @@ def test_equals_comparing_all(spark, write_tables, monkeypatch, settings):
     assert got == want and len(want) > 200
 
 
+def test_blocks_meet_when_partitions_stay_apart(spark, write_tables, monkeypatch):
+    monkeypatch.setattr(hard_negatives, "LEAST_ROWS", 100)
+    rows = rows_with_copies(900, 2)
+    folder = write_tables(embeddings=(rows, SCHEMA))
+    before = {name: spark.conf.get(name) for name in ("spark.sql.adaptive.enabled", "spark.sql.shuffle.partitions")}
+    try:
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        spark.conf.set("spark.sql.shuffle.partitions", "7")
+        got = Counter(tuple(r) for r in hard_negatives.embedding_hard_negatives(spark, folder).collect())
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert got == by_comparing_all(rows)
+
+
 def test_few_or_no_rows(spark, write_tables):
     for rows in ([], [(100, [1.0, 2.0], 1)], [(100, [1.0, 2.0], 1), (1, [1.0, 2.0], 2)], [(100, [1.0], 1), (1, [-1.0], 1), (2, [-0.5], 2)]):
         folder = write_tables(embeddings=(rows, SCHEMA))
