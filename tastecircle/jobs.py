@@ -8,19 +8,20 @@ from __future__ import annotations
 
 import os
 from contextlib import contextmanager
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastecircle.inputs import Inputs
-from tastecircle.operators import (backtest, components, evaluate, friend_graph, item_based, latent, quality, recommend, similarity,
-                                   sketches)
+from tastecircle.operators import (backtest, components, evaluate, friend_graph, intervals, item_based, latent, quality, recommend,
+                                   similarity, sketches, suggest, triangles)
 from tastecircle.operators import holdout as H
 from tastecircle.operators import neighbors as N
 from tastecircle.operators import predict as P
 from tastecircle.operators import ratings as R
 from tastecircle.operators import social as S
-from tastecircle.plans import graph_export, requests, stages
+from tastecircle.plans import graph_export, publish, requests, stages
 from tastecircle.session import fresh_run_dir, keep
 from tastecircle.sources import text_files, user_dump
 
@@ -283,11 +284,15 @@ def similar_friends_top5(spark: SparkSession, data_dir: str) -> DataFrame:
     return friend_graph.top_similar_friends(friend_similarity_pearson(spark, data_dir), 5)
 
 
-def friend_graph_cypher(spark: SparkSession, data_dir: str) -> DataFrame:
-    """CREATE statements for the weighted friend graph, nodes first."""
+def friend_graph_cypher(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """CREATE statements for the weighted friend graph, written as text with all nodes before any edge.
+
+    path is the text's folder, which must not exist yet; without it a new one under the shared folder is used.
+    """
     i = _inputs(spark, data_dir)
-    st = graph_export.cypher_statements(_friend_similarity(i), i.records)
-    return st.select("kind", "src_id", "dst_id", "statement")
+    statements = keep(graph_export.cypher_statements(_friend_similarity(i), i.records))
+    graph_export.write_cypher(statements, path or os.path.join(_run_dir(spark, "graph"), "cypher"))
+    return statements.select("kind", "src_id", "dst_id", "statement")
 
 
 def friend_recommendations_top10(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -493,3 +498,60 @@ def time_ordered_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's newest rating predicted from friends using only reviews written before it."""
     i = _inputs(spark, data_dir)
     return backtest.time_ordered_backtest(R.joined_reviews(i.reviews, i.records), i.records)
+
+
+def friend_suggestions_top10(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten friends of friends for every user, by number of common friends, with how alike their tastes are."""
+    i = _inputs(spark, data_dir)
+    return suggest.friend_suggestions(i.records, i.ratings, i.stats)
+
+
+def friend_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per known user: links, triangles and the share of the user's friends that are friends with each other."""
+    return triangles.friend_triangles(_inputs(spark, data_dir).records)
+
+
+def accuracy_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By how much the standard prediction beats its rivals, with 95% intervals from resampled users."""
+    i = _inputs(spark, data_dir)
+    standard, literal = (p.select("user_id", "actual", "predicted", "baseline") for p in _both_modes(i))
+    standard = keep(standard)
+    rivals = {
+        "compat": literal.select("user_id", "predicted"),
+        "item_based": item_based.item_based_predictions(i.holdout, i.ratings, i.stats).select("user_id", "predicted"),
+        "user_mean": standard.select("user_id", F.col("baseline").alias("predicted")),
+    }
+    return intervals.error_gaps(standard.select("user_id", "actual", "predicted"), rivals)
+
+
+# ---------------------------------------------------------------- everything at once
+
+def refreshed_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The six tables that make up a full set of results, built from one set of inputs."""
+    i = Inputs(spark, data_dir)
+    alike = keep(_friend_similarity(i))
+    return {
+        "current_user_records": i.records,
+        "rejected_user_lines": user_dump.rejected_lines(i.parsed),
+        "deduped_ratings": i.ratings,
+        "similarity_graph": friend_graph.similarity_graph(alike, i.records),
+        "all_user_predictions_standard": P.all_user_predictions(i.holdout, i.records, i.ratings, i.stats, N.STANDARD),
+        "friend_recommendations_top10": recommend.friend_recommendations(alike, i.ratings, i.stats),
+    }
+
+
+def full_refresh(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Rebuild all results from the raw tables and publish them together; returns the size of each.
+
+    root is the folder where results are published (see plans.publish); readers keep the previous set until the whole new
+    one is there. Without it a new folder under the shared one is used.
+    """
+    root = root or _run_dir(spark, "refresh")
+    tables = refreshed_tables(spark, data_dir)
+    folder = publish.publish(spark, root, tables)
+    user_column = {"rejected_user_lines": F.lit(None), "similarity_graph": F.col("src_id")}
+    users = lambda name: F.countDistinct(user_column.get(name, F.col("user_id")))
+    sizes = [spark.read.parquet(os.path.join(folder, name)).agg(F.count(F.lit(1)).alias("n_rows"), users(name).alias("n_users"))
+             .select(F.lit(name).alias("output"), "n_rows",
+                     F.when(F.lit(name != "rejected_user_lines"), F.col("n_users")).alias("n_users")) for name in tables]
+    return reduce(DataFrame.unionByName, sizes)

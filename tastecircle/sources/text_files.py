@@ -29,6 +29,22 @@ def make_dirs(spark: SparkSession, path: str) -> None:
     p.getFileSystem(conf).mkdirs(p)
 
 
+def create_file(spark: SparkSession, path: str) -> None:
+    """Create an empty file; fails if it exists."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(conf).create(p, False).close()
+
+
+def file_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the files in a folder; none if it does not exist."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    every = jvm.org.apache.hadoop.fs.Path(f"{folder}/*")
+    return [f.getPath().getName() for f in every.getFileSystem(conf).globStatus(every) or []]
+
+
 def complete_folders(spark: SparkSession, parent: str, pattern: str) -> list[str]:
     """Folders under parent that match the pattern and were written to the end, as their success marker tells."""
     jvm = spark.sparkContext._jvm
