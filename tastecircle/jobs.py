@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tastecircle.inputs import Inputs
 from tastecircle.operators import (backtest, components, evaluate, friend_graph, intervals, item_based, latent, quality, recommend,
-                                   similarity, sketches, suggest, triangles)
+                                   similarity, sketches, suggest, triangles, twins)
 from tastecircle.operators import holdout as H
 from tastecircle.operators import neighbors as N
 from tastecircle.operators import predict as P
@@ -506,6 +506,12 @@ def friend_suggestions_top10(spark: SparkSession, data_dir: str) -> DataFrame:
     return suggest.friend_suggestions(i.records, i.ratings, i.stats)
 
 
+def taste_twins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten raters most like each user among those the user hasn't befriended."""
+    i = _inputs(spark, data_dir)
+    return twins.taste_twins(i.records, i.ratings)
+
+
 def friend_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per known user: links, triangles and the share of the user's friends that are friends with each other."""
     return triangles.friend_triangles(_inputs(spark, data_dir).records)
