@@ -16,13 +16,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tastecircle.llm import tables
 from tastecircle.llm.packed_text import Fingerprints, Words, chunks, mapped, words
 
-# Labelled documents per language that the model is fitted on, about.
+# Different labelled texts that the model is fitted on, for each language.
 TRAINING_DOCUMENTS = 100
 # Words are labelled in chains of this length; a chain never crosses documents.
 CHAIN = 64
@@ -157,14 +157,16 @@ def train(samples: list[tuple[str, str]], seed: int = 0) -> ChainModel:
 
 
 def training_sample(labelled: DataFrame, per_language: int = TRAINING_DOCUMENTS) -> list[tuple[str, str]]:
-    """About ``per_language`` documents of each language, chosen by a hash of their text."""
-    usable = labelled.where("lang IS NOT NULL AND text IS NOT NULL")
-    counts = {r["lang"]: r["count"] for r in usable.groupBy("lang").count().collect()}
-    if not counts:
-        return []
-    share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, per_language / n))])
-    chosen = usable.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < 1_000_000 * F.element_at(share, F.col("lang")))
-    return sorted((r[0], r[1]) for r in chosen.select("lang", "text").collect())
+    """Up to ``per_language`` different texts of each language, as (language, text).
+
+    They are chosen among fingerprints, so copies of a text count as one and can't displace the others of their language.
+    """
+    usable = labelled.where("lang IS NOT NULL AND text IS NOT NULL").select("lang", "text", F.xxhash64("text").alias("mark"))
+    order = Window.partitionBy("lang").orderBy(F.xxhash64("mark"), "mark")
+    chosen = (usable.select("lang", "mark").distinct().withColumn("place", F.row_number().over(order))
+              .where(F.col("place") <= per_language).select("lang", "mark"))
+    # At most per_language rows for each language; copies are merged before they reach the driver.
+    return sorted((r[0], r[1]) for r in usable.join(F.broadcast(chosen), ["lang", "mark"]).select("lang", "text").distinct().collect())
 
 
 SEGMENT = pa.struct([("lang", pa.string()), ("first_word", pa.int64()), ("n_words", pa.int64())])

@@ -12,8 +12,9 @@ links and copies connect. Links are found in two passes:
 
 1. Each member of a bucket is compared with its leader, the one that shares its bands with the most documents, which
    is the original among edited copies. Pairs of bands form finer buckets in which large ones fall apart.
-2. Members of a bucket that are still in different classes are compared with each other, by longer signatures and in
-   blocks of bounded size. Only pairs whose signatures leave 0.8 possible are verified.
+2. Members of a bucket that are still in different classes are compared with each other in blocks of bounded size: by
+   longer signatures first, and by their shingles where the signatures leave 0.8 possible. A task keeps track of which
+   classes it has joined and returns one link for each joining, so its output never exceeds its members.
 """
 
 from __future__ import annotations
@@ -37,8 +38,8 @@ BANDS, ROWS = 20, 4
 # Places of the longer signatures, one byte each. Of pairs at the limit, one in 20,000 agrees in fewer places than four
 # standard deviations below what is expected.
 FINE, DEVIATIONS = 512, 4
-# Members of a bucket in one block, and rows that a task compares at a time.
-BLOCK, TASK_ROWS = 1000, 20_000
+# Members of a bucket in one block, and bytes of signatures and shingles that a task compares at a time.
+BLOCK, TASK_BYTES = 1000, 1 << 26
 # Ids of up to this many documents to drop (8 bytes each) are broadcast; more are joined by shuffle.
 MAX_BROADCAST_IDS = 1_000_000
 
@@ -117,38 +118,57 @@ def similarities(one: pa.Array, other: pa.Array) -> np.ndarray:
 
 
 def _sign_finely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Signatures of the distinct shingles, whose share of equal places estimates the plain Jaccard similarity."""
+    """The distinct shingles of each text, and signatures of them whose share of equal places estimates the plain Jaccard similarity."""
     for batch in batches:
         for first, end, data, offsets in chunks(batch.column("text"), CHUNK_BYTES // 4):
             row, shingle, _ = shingles(data, offsets)
             _, distinct = np.unique(mixed(shingle + row.astype(np.uint64) * np.uint64(_GOLDEN)), return_index=True)
-            signature, _ = signatures(row[distinct], shingle[distinct], end - first, FINE)
+            distinct.sort()
+            row, shingle = row[distinct], shingle[distinct]
+            signature, _ = signatures(row, shingle, end - first, FINE)
+            starts = np.searchsorted(row, np.arange(end - first + 1)).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").slice(first, end - first), pa.array([s.tobytes() for s in mixed(signature).astype(np.uint8)], pa.binary())],
-                ["doc_id", "signature"])
+                [batch.column("doc_id").slice(first, end - first), pa.array([s.tobytes() for s in mixed(signature).astype(np.uint8)], pa.binary()),
+                 pa.ListArray.from_arrays(pa.array(starts), pa.array(shingle.view(np.int64)))],
+                ["doc_id", "signature", "shingles"])
 
 
-def _close_pairs(limit: float):
-    """Pairs of different classes within each unit of a task whose signatures leave the limit possible."""
+def _joining_links(limit: float):
+    """Links between members of each unit of a task that reach the limit and join two classes."""
     least = FINE * limit - DEVIATIONS * (FINE * limit * (1 - limit)) ** 0.5
 
     def run(table: pa.Table) -> pa.Table:
-        unit, label, doc, n = (table.column(c).to_numpy() for c in ("unit", "label", "doc_id", "n"))
+        unit, label, doc = (table.column(c).to_numpy() for c in ("unit", "label", "doc_id"))
         signature = np.frombuffer(b"".join(table.column("signature").to_pylist()), np.uint8).reshape(-1, FINE)
+        lists = table.column("shingles").combine_chunks()
+        n = lists.value_lengths().to_numpy().astype(np.int64)
+        starts = np.cumsum(n) - n
+        values, shingle = np.unique(lists.flatten().to_numpy(), return_inverse=True)
         order = np.lexsort((label, unit))
-        unit, label, doc, n, signature = unit[order], label[order], doc[order], n[order], signature[order]
+        unit, label, doc, n, signature, begin = unit[order], label[order], doc[order], n[order], signature[order], starts[order]
         new_unit = np.diff(unit, prepend=unit[0] - 1) != 0
         new_class = new_unit | (np.diff(label, prepend=label[0] - 1) != 0)
-        # Each row meets the rows of its unit that follow its own class.
+        # Each row meets the rows of its unit that follow its own class, unless both classes have been joined meanwhile.
         after = lambda new: np.append(np.flatnonzero(new)[1:], len(new))[np.cumsum(new) - 1]
-        pairs = [np.zeros((0, 2), np.int64)]
+        links, held, joined = [], np.zeros(len(values), bool), label.copy()
         for i, (a, b) in enumerate(zip(after(new_class).tolist(), after(new_unit).tolist())):
-            if a < b:
-                other = a + np.flatnonzero(np.minimum(n[a:b], n[i]) >= limit * np.maximum(n[a:b], n[i]))
-                other = other[np.count_nonzero(signature[other] == signature[i], axis=1) >= least]
-                pairs.append(np.stack((np.minimum(doc[i], doc[other]), np.maximum(doc[i], doc[other])), 1))
-        a, b = np.unique(np.concatenate(pairs), axis=0).T
-        return pa.table({"a": a, "b": b})
+            if a == b:
+                continue
+            other = a + np.flatnonzero((joined[a:b] != joined[i]) & (np.minimum(n[a:b], n[i]) >= limit * np.maximum(n[a:b], n[i])))
+            other = other[np.count_nonzero(signature[other] == signature[i], axis=1) >= least]
+            if not len(other):
+                continue
+            mine = shingle[begin[i]:begin[i] + n[i]]
+            held[mine] = True
+            ends = np.cumsum(n[other])
+            at = np.arange(ends[-1]) + np.repeat(begin[other] - ends + n[other], n[other])
+            shared = np.add.reduceat(held[shingle[at]].astype(np.int64), ends - n[other])
+            held[mine] = False
+            for j in other[shared / (n[i] + n[other] - shared) >= limit]:
+                if joined[i] != joined[j]:
+                    links.append((doc[i], doc[j]))
+                    joined[joined == joined[j]] = joined[i]
+        return pa.table({"a": pa.array([x for x, _ in links], pa.int64()), "b": pa.array([x for _, x in links], pa.int64())})
     return run
 
 
@@ -169,23 +189,24 @@ def _pairs_with_leaders(in_bucket: DataFrame, limit: float) -> DataFrame:
             .select(F.least("doc_id", "leader.doc_id").alias("a"), F.greatest("doc_id", "leader.doc_id").alias("b")).distinct())
 
 
-def _pairs_across_classes(in_bucket: DataFrame, labels: DataFrame, text: DataFrame, limit: float) -> DataFrame:
-    """(a, b) of the members of a bucket that are in different classes and may reach the limit."""
+def _links_across_classes(in_bucket: DataFrame, labels: DataFrame, text: DataFrame, limit: float) -> DataFrame:
+    """(a, b) of members of a bucket that reach the limit and join different classes."""
     # Two members are compared already. Pairs of bands only repeat what meets in a band.
     labelled = (in_bucket.where((F.col("size") > 2) & (F.col("place") < BANDS)).join(labels.withColumnRenamed("id", "doc_id"), "doc_id", "left")
                 .select("key", "size", "doc_id", "n", F.coalesce("label", "doc_id").alias("label")))
     mixed_up = labelled.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high").select("key")
     members = keep(labelled.join(mixed_up, "key", "left_semi"))
-    fine = text.join(members.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"]).mapInArrow(_sign_finely, "doc_id long, signature binary")
+    fine = (text.join(members.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+            .mapInArrow(_sign_finely, "doc_id long, signature binary, shingles array<long>"))
     # A unit is two blocks of a bucket, so every two members meet in one; a bucket of one block is a unit.
     blocks = F.ceil(F.col("size") / BLOCK)
     units = (members.withColumn("block", F.pmod(F.xxhash64("doc_id", "key"), blocks))
              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
              .where((F.col("block") != F.col("other")) | (blocks == 1))
              .select("doc_id", "n", "label", F.xxhash64("key", F.least("block", "other"), F.greatest("block", "other")).alias("unit")))
-    parts = 32 + units.count() // TASK_ROWS
+    parts = 32 + (units.agg(F.sum(FINE + 8 * F.col("n"))).first()[0] or 0) // TASK_BYTES
     return (units.join(fine, "doc_id").withColumn("part", F.pmod("unit", F.lit(parts)))
-            .groupBy("part").applyInArrow(_close_pairs(limit), "a long, b long").distinct())
+            .groupBy("part").applyInArrow(_joining_links(limit), "a long, b long").distinct())
 
 
 def _verified(pairs: DataFrame, text: DataFrame, limit: float) -> DataFrame:
@@ -230,7 +251,7 @@ def near_duplicate_classes(docs: DataFrame, limit: float = SIMILARITY) -> DataFr
     in_bucket = keep(in_bucket.join(sizes, "key"))
     links = keep(_verified(_pairs_with_leaders(in_bucket, limit), text, limit))
     labels = _classes(links)
-    more = keep(_verified(_pairs_across_classes(in_bucket, labels, text, limit), text, limit))
+    more = keep(_links_across_classes(in_bucket, labels, text, limit))
     if not more.isEmpty():
         labels = _joined_classes(labels, more)
     return (members.join(labels.withColumnRenamed("id", "copy_of"), "copy_of", "left")

@@ -54,3 +54,10 @@ def test_forward_backward_equals_enumeration():
 def test_no_labels_and_no_documents(spark, write_tables):
     assert [r.lang_pred for r in language.language_report(spark, write_tables([(1, "a b", None, "web", 3)])).collect()] == ["und"]
     assert language.language_report(spark, write_tables([])).count() == 0
+
+
+def test_a_language_of_few_but_frequent_texts_is_learned(spark):
+    # Made up for the test: 3000 rows with six texts in one language, 300 different ones in the other.
+    docs = spark.createDataFrame([("de", f"text {i % 6}") for i in range(3000)] + [("en", f"other {i}") for i in range(300)], "lang string, text string")
+    sample = language.training_sample(docs)
+    assert sum(lang == "de" for lang, _ in sample) == 6 and sum(lang == "en" for lang, _ in sample) == language.TRAINING_DOCUMENTS
