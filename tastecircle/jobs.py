@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tastecircle.inputs import Inputs
 from tastecircle.operators import (backtest, components, evaluate, friend_graph, intervals, item_based, latent, quality, recommend,
                                    similarity, sketches, suggest, triangles, twins)
+from tastecircle.operators import word_of_mouth as spreading
 from tastecircle.operators import holdout as H
 from tastecircle.operators import neighbors as N
 from tastecircle.operators import predict as P
@@ -512,6 +513,12 @@ def taste_twins(spark: SparkSession, data_dir: str) -> DataFrame:
     return twins.taste_twins(i.records, i.ratings)
 
 
+def word_of_mouth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per business: how many visitors came after, and how many before, someone they list as a friend."""
+    i = _inputs(spark, data_dir)
+    return spreading.word_of_mouth(R.joined_reviews(i.reviews, i.records), i.records)
+
+
 def friend_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per known user: links, triangles and the share of the user's friends that are friends with each other."""
     return triangles.friend_triangles(_inputs(spark, data_dir).records)

@@ -6,10 +6,11 @@ import os
 from collections import Counter, defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from tastecircle import jobs
-from tastecircle.operators import intervals, skew, suggest, triangles
+from tastecircle.operators import intervals, skew, triangles
 from tastecircle.plans import publish
 from tastecircle.session import fresh_run_dir
 
@@ -58,6 +59,22 @@ def test_friend_triangles(spark, case):
         assert r["clustering"] == (None if d < 2 else pytest.approx(n / (d * (d - 1) / 2)))
 
 
+def test_word_of_mouth(spark, case):
+    data_dir, world = case
+    first = {}
+    for r in world.reviews.itertuples(index=False):
+        if r.user_id in world.records and r.business_id is not None and not pd.isna(r.date):
+            first[r.user_id, r.business_id] = min(r.date, first.get((r.user_id, r.business_id), r.date))
+    want = defaultdict(lambda: [0, 0, 0])
+    for (u, b), t in first.items():
+        others = [first[f, b] for f in brute.friends_of(world.records, u) if (f, b) in first]
+        for k, counts in enumerate((True, any(o < t for o in others), any(o > t for o in others))):
+            want[b][k] += counts
+    got = {r["business_id"]: r for r in jobs.word_of_mouth(spark, data_dir).collect()}
+    assert {b: [r["n_visitors"], r["n_after_friend"], r["n_before_friend"]] for b, r in got.items()} == dict(want)
+    assert all(r["share_after"] == r["n_after_friend"] / r["n_visitors"] for r in got.values()) and any(c[1] for c in want.values())
+
+
 def test_triangles_of_a_star_with_one_closed_side(spark):
     # Made up for the test: a hub with 500 friends, two of whom know each other.
     rows = [("hub", [f"f{i}" for i in range(500)])] + [(f"f{i}", ["f1"] if i == 0 else []) for i in range(500)]
