@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastecircle.inputs import Inputs
-from tastecircle.operators import (backtest, components, evaluate, friend_graph, intervals, item_based, latent, quality, recommend,
-                                   similarity, sketches, suggest, triangles, twins)
+from tastecircle.operators import (backtest, components, evaluate, friend_graph, intervals, item_based, latent, list_backtest,
+                                   quality, recommend, similarity, sketches, suggest, triangles, trust, twins)
 from tastecircle.operators import word_of_mouth as spreading
 from tastecircle.operators import holdout as H
 from tastecircle.operators import neighbors as N
@@ -524,6 +524,18 @@ def friend_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
     return triangles.friend_triangles(_inputs(spark, data_dir).records)
 
 
+def trusted_raters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whose ratings each user can trust, friends or not, by walks over the weighted friend graph."""
+    i = _inputs(spark, data_dir)
+    return trust.trusted_raters(_friend_similarity(i), S.plain_edges(i.records))
+
+
+def recommendation_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recommendation lists from past ratings against what users reviewed next, beside the most rated businesses."""
+    i = _inputs(spark, data_dir)
+    return list_backtest.recommendation_backtest(R.joined_reviews(i.reviews, i.records), i.records)
+
+
 def accuracy_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """By how much the standard prediction beats its rivals, with 95% intervals from resampled users."""
     i = _inputs(spark, data_dir)
