@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import time
 
 from tastecircle.llm import personal_data
 
@@ -52,5 +53,34 @@ def test_identifiers_are_learned_from_context(spark, write_tables):
     assert sum(r.n_learned for r in got.values()) == 1
 
 
+def test_addresses_without_digits_teach_and_lists_share_their_context(spark, write_tables):
+    names = ["ann", "bob", "cleo", "dan", "eve"]
+    rows = [(i, f"you can reach {n}@mail.example.com today") for i, n in enumerate(names)]
+    rows += [(10, "you can reach red_fox today"), (11, "Can reach 5 of them"), (12, "about 5 days"), (13, "in all 5 cases"), (14, "nearly 5")]
+    rows += [(20 + i, f"for account numbers +1 212 555 01{i}0 only") for i in range(5)]
+    rows += [(30, "account numbers 77123, 88231 and 99412."), (30, "a repeated id 77"), (31, None)]
+    rows += [(40 + i, f"write {n}@mail.example.com") for i, n in enumerate(names)] + [(50, "write x_1")]
+    got = personal_data.personal_data_report(spark, write_tables(rows)).collect()
+    assert len(got) == len(rows)
+    learned = sorted((r.doc_id, s) for r in got for s in r.spans.split(",") if s.startswith("learned"))
+    assert learned == [(10, "learned:14:21"), (30, "learned:16:21"), (30, "learned:23:28"), (30, "learned:33:38"), (50, "learned:6:9")]
+
+
+def test_what_is_learned_supports_further_patterns(spark, write_tables):
+    ids = [f"k{i}-7{i}1" for i in range(4)]
+    rows = [(i, f"please write to u{i}@mail.example.com") for i in range(9)] + [(10 + i, f"please write to {k}") for i, k in enumerate(ids)]
+    rows += [(20 + i, f"the member named {k}") for i, k in enumerate(ids)] + [(30, "the member named zz-900")]
+    got = {r.doc_id: r.n_learned for r in personal_data.personal_data_report(spark, write_tables(rows)).collect()}
+    assert {d for d, n in got.items() if n} == {*range(10, 14), *range(20, 24), 30}
+
+
+def test_many_identifiers_in_one_text(spark, write_tables):
+    text = " ".join(f"mail a{i}@b.co now please" for i in range(60_000))
+    start = time.monotonic()
+    [row] = personal_data.personal_data_report(spark, write_tables([(1, text)])).collect()
+    assert row.n_email == 60_000 and row.base_sha256 == hashlib.sha256(",".join(brute(text)).encode()).hexdigest()
+    assert time.monotonic() - start < 60
+
+
 def test_no_documents(spark, write_tables):
     assert personal_data.personal_data_report(spark, write_tables([])).count() == 0
