@@ -33,10 +33,11 @@ PATTERNS = {
 IP_PART = "0*(?:[0-9]{1,2}|1[0-9][0-9]|2[0-4][0-9]|25[0-5])"
 
 # Words end at white space, commas and semicolons. Short words may stand between the members of a list.
-SPACE = r"\x20\x09-\x0D,;"
+SPACE = r"\s,;"
 IDENTIFIER = rf"(?<![^{SPACE}])[^0-9@_{SPACE}]*+[0-9@_][^{SPACE}]*+"
 LIST = rf"{IDENTIFIER}(?:[{SPACE}]++(?:[^0-9@_{SPACE}]{{1,3}}[{SPACE}]++)?+{IDENTIFIER})*+"
-CONTEXT = rf"(?:(?<![^{SPACE}])[^{SPACE}]++[{SPACE}]++){{0,2}}$"
+# The leading .* lets the search begin at the end of the text.
+CONTEXT = rf"(?s).*[{SPACE}]([^{SPACE}]++[{SPACE}]++[^{SPACE}]++[{SPACE}]++)$"
 CLOSING = ".:!?)]}\"'"
 # A pattern is reliable from this many different known identifiers on, if this share of all it introduces is known.
 MIN_KNOWN, MIN_SHARE = 3, 0.6
@@ -109,12 +110,13 @@ def pattern_spans(text: Column) -> Column:
 def identifiers(text: Column) -> Column:
     """(start, end, value, context) of all words that look like identifiers; value and context are hashes."""
     def members(run: Column) -> Column:
-        # The mark stands for the start of the text or another identifier, where fewer than two words come before.
-        context = F.xxhash64(F.lower(F.regexp_extract(F.concat(F.lit("^ "), run["before"]), CONTEXT, 0)))
+        # The marks stand for the start of the text or another identifier, where fewer than two words come before.
+        context = F.xxhash64(F.lower(F.regexp_extract(F.concat(F.lit(" ^ ^ "), run["before"]), CONTEXT, 1)))
         return _with(context, lambda c: F.transform(matches(run["value"], IDENTIFIER), lambda m: _with(F.rtrim(m["value"], F.lit(CLOSING)), lambda v: F.struct(
             (run["start"] + m["start"]).alias("start"), (run["start"] + m["start"] + F.char_length(v)).alias("end"),
             F.xxhash64(v).alias("value"), c.alias("context")))))
-    return F.flatten(F.transform(matches(text, LIST), members))
+    # Most texts have no such word, which one quick look tells.
+    return F.flatten(F.transform(matches(F.when(text.rlike("[0-9@_]"), text).otherwise(""), LIST), members))
 
 
 def revealed(seen: DataFrame) -> DataFrame:
