@@ -14,7 +14,9 @@ An anchor that is in many documents counts once for each block of documents. Suf
 once for each chunk of documents: the later ones are settled on the spot. Strings that a sample finds in many documents
 are anchors only where a window has no other, so the ends of a frequent passage, where each document goes on
 differently, have anchors of their own. So frequent passages gather nowhere.
-Documents without an id take no part; a null text counts as empty.
+Documents without an id take no part; a null text counts as empty. Rows that repeat an id are judged each by its own
+text: none of them is earlier than the others. They are told apart by a hash of the text, as rows with the same id and
+text lose the same bytes.
 """
 
 from __future__ import annotations
@@ -163,7 +165,7 @@ def _suffixes(parts: int, frequent: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             batch = batch.filter(batch.column("anchors").is_valid())
-            ids, lists = batch.column("doc_id").to_numpy(), batch.column("anchors")
+            ids, hashes, lists = batch.column("doc_id").to_numpy(), batch.column("text_hash").to_numpy(), batch.column("anchors")
             for row, end, data, offsets in chunks(batch.column("text")):
                 start, owner, key = window_anchors(data, offsets, frequent)
                 mine = lists.slice(row, end - row)
@@ -172,27 +174,28 @@ def _suffixes(parts: int, frequent: np.ndarray):
                 hit = np.flatnonzero(np.isin(pair(owner, key), pair(*wanted)))
                 new = np.flatnonzero((np.diff(hit, prepend=-2) != 1) | (np.diff(key[hit], prepend=np.uint64(0)) != 0) | (np.diff(owner[hit], prepend=-1) != 0))
                 a, b = start[hit[new]], start[hit[np.append(new[1:], len(hit)) - 1]] + WINDOW if len(hit) else start[:0]
-                text, docs, begin = data.tobytes(), ids[row:end][owner[hit[new]]], offsets[:-1][owner[hit[new]]]
+                source = owner[hit[new]]
+                text, docs, begin = data.tobytes(), ids[row:end][source], offsets[:-1][source]
                 texts, earliest = [text[i:j] for i, j in zip(a.tolist(), b.tolist())], {}
                 for t, doc in zip(texts, docs.tolist()):
                     earliest[t] = min(doc, earliest.get(t, doc))
                 told = docs > np.array([earliest[t] for t in texts], np.int64)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.where(told, part_of(docs.view(np.uint64), parts), part_of(key[hit[new]], parts))), pa.array(docs),
-                     pa.array(a - begin), pa.array(b - begin, mask=~told), pa.array(texts, pa.binary(), mask=told)],
-                    ["part", "doc_id", "start", "end", "text"])
+                     pa.array(hashes[row:end][source]), pa.array(a - begin), pa.array(b - begin, mask=~told), pa.array(texts, pa.binary(), mask=told)],
+                    ["part", "doc_id", "text_hash", "start", "end", "text"])
     return run
 
 
 def _repeats(table: pa.Table) -> pa.Table:
-    """(doc_id, start, end) of the windows in a part that an earlier document has, joined where they follow each other."""
-    told = table.filter(table.column("end").is_valid()).select(["doc_id", "start", "end"])
+    """(doc_id, text_hash, start, end) of the windows in a part that an earlier document has, joined where they follow each other."""
+    told = table.filter(table.column("end").is_valid()).select(["doc_id", "text_hash", "start", "end"])
     table = table.filter(table.column("end").is_null())
     return pa.concat_tables([told, _late_windows(table)]) if len(table) else told
 
 
 def _late_windows(table: pa.Table) -> pa.Table:
-    docs, start = table.column("doc_id").to_numpy(), table.column("start").to_numpy()
+    docs, hashes, start = (table.column(c).to_numpy() for c in ("doc_id", "text_hash", "start"))
     texts = table.column("text").combine_chunks().cast(pa.large_binary())
     ends = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
     data = np.frombuffer(texts.buffers()[2], np.uint8)
@@ -214,7 +217,7 @@ def _late_windows(table: pa.Table) -> pa.Table:
         if not len(order):
             break
     if not len(order):
-        return pa.table({"doc_id": docs[:0], "start": start[:0], "end": start[:0]})
+        return pa.table({"doc_id": docs[:0], "text_hash": hashes[:0], "start": start[:0], "end": start[:0]})
     first = np.flatnonzero(np.concatenate(([True], np.diff(group) != 0)))
     earliest = np.repeat(np.minimum.reduceat(docs[owner[order]], first), np.diff(np.append(first, len(order))))
     late = np.sort(order[docs[owner[order]] > earliest])
@@ -222,17 +225,22 @@ def _late_windows(table: pa.Table) -> pa.Table:
     last = late[np.append(new[1:], len(late)) - 1] if len(late) else late
     head = late[new]
     place = lambda i: start[owner[i]] + shift[i]
-    return pa.table({"doc_id": docs[owner[head]], "start": place(head), "end": place(last) + WINDOW})
+    return pa.table({"doc_id": docs[owner[head]], "text_hash": hashes[owner[head]], "start": place(head), "end": place(last) + WINDOW})
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
-    """(doc_id, spans): byte ranges that an earlier document has, for the documents that have any; ranges may overlap."""
+    """(doc_id, spans): byte ranges that an earlier document has, for the documents that have any; ranges may overlap.
+
+    Each span carries the hash of the text that it belongs to; ``with_spans`` joins them to their rows.
+    """
     text = docs.where("doc_id IS NOT NULL").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    digests = keep(text.select("doc_id", F.octet_length("text").alias("size"), F.md5("text").alias("digest")).where(F.col("size") >= WINDOW))
+    digests = keep(text.select("doc_id", F.xxhash64("text").alias("text_hash"), F.octet_length("text").alias("size"), F.md5("text").alias("digest"))
+                   .where(F.col("size") >= WINDOW))
     originals = digests.groupBy("digest", "size").agg(F.min("doc_id").alias("original"))
-    copies = keep(digests.join(originals, ["digest", "size"]).where("doc_id > original").select("doc_id", "size"))
-    copy_ids = copies.select("doc_id")
-    rest = text.join(F.broadcast(copy_ids) if copies.count() <= MAX_BROADCAST_IDS else copy_ids, "doc_id", "left_anti")
+    copies = keep(digests.join(originals, ["digest", "size"]).where("doc_id > original").select("doc_id", "text_hash", "size").distinct())
+    copy_ids = copies.select("doc_id", "text_hash")
+    rest = text.withColumn("text_hash", F.xxhash64("text")).join(
+        F.broadcast(copy_ids) if copies.count() <= MAX_BROADCAST_IDS else copy_ids, ["doc_id", "text_hash"], "left_anti").select("doc_id", "text")
     parts = 32 + int((digests.agg(F.sum("size")).first()[0] or 0) // PART_BYTES)
 
     size = max(1, (parts - 32) * PART_BYTES)
@@ -243,11 +251,17 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     shared = packed.groupBy("part").applyInArrow(_shared_anchors, "doc_id long, anchor long")
     anchors = shared.groupBy("doc_id").agg(F.collect_list("anchor").alias("anchors"))
     # The same join as that of the texts with the result, so that Spark moves the texts once for both.
-    suffixes = docs.select("doc_id", "text").join(anchors, "doc_id", "left").mapInArrow(
-        _suffixes(parts, frequent), "part int, doc_id long, start long, end long, text binary")
-    found = suffixes.groupBy("part").applyInArrow(_repeats, "doc_id long, start long, end long")
-    whole = copies.select("doc_id", F.lit(0).cast("long").alias("start"), F.col("size").cast("long").alias("end"))
-    return found.unionAll(whole).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    suffixes = (docs.select("doc_id", "text").join(anchors, "doc_id", "left").withColumn("text_hash", F.xxhash64("text"))
+                .mapInArrow(_suffixes(parts, frequent), "part int, doc_id long, text_hash long, start long, end long, text binary"))
+    found = suffixes.groupBy("part").applyInArrow(_repeats, "doc_id long, text_hash long, start long, end long")
+    whole = copies.select("doc_id", "text_hash", F.lit(0).cast("long").alias("start"), F.col("size").cast("long").alias("end"))
+    return found.unionAll(whole).groupBy("doc_id").agg(F.collect_list(F.struct("text_hash", "start", "end")).alias("spans"))
+
+
+def with_spans(docs: DataFrame) -> DataFrame:
+    """(doc_id, text, spans): all documents, each with the byte ranges of its text that an earlier document has."""
+    mine = F.filter("spans", lambda s: s["text_hash"] == F.xxhash64("text"))
+    return docs.select("doc_id", "text").join(repeated_spans(docs), "doc_id", "left").withColumn("spans", mine)
 
 
 def remove_spans(text: str | None, spans: list[dict] | None) -> tuple[bytes, int, int]:
@@ -272,6 +286,5 @@ def repeated_passage_report(spark: SparkSession, data_dir: str) -> DataFrame:
                  pa.array([g for *_, g in out], pa.int64()), pa.array([hashlib.sha256(k).hexdigest() for k, *_ in out], pa.string())],
                 ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
-    docs = tables.documents(spark, data_dir)
-    return (docs.select("doc_id", "text").join(repeated_spans(docs), "doc_id", "left")
+    return (with_spans(tables.documents(spark, data_dir))
             .mapInArrow(run, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"))

@@ -8,10 +8,11 @@ import pyarrow as pa
 from tastecircle.llm import repeated_passages
 
 
-def brute(texts, size=50):
-    seen, out = {}, {}
-    for doc_id in sorted(texts):
-        data = (texts[doc_id] or "").encode()
+def brute(rows, size=50):
+    """The report's rows. ``rows`` may repeat ids."""
+    seen, out = {}, []
+    for doc_id, text in sorted(rows, key=lambda r: r[0]):
+        data = (text or "").encode()
         gone = [False] * len(data)
         windows = [data[i:i + size] for i in range(len(data) - size + 1)]
         for i, w in enumerate(windows):
@@ -20,8 +21,8 @@ def brute(texts, size=50):
         for w in windows:
             seen.setdefault(w, doc_id)
         runs = sum(g and not (i and gone[i - 1]) for i, g in enumerate(gone))
-        out[doc_id] = (len(data), sum(gone), runs, hashlib.sha256(bytes(b for b, g in zip(data, gone) if not g)).hexdigest())
-    return out
+        out.append((doc_id, len(data), sum(gone), runs, hashlib.sha256(bytes(b for b, g in zip(data, gone) if not g)).hexdigest()))
+    return sorted(out)
 
 
 def corpus(rng):
@@ -37,8 +38,16 @@ def corpus(rng):
 def test_report_equals_brute_force(spark, write_tables):
     texts = corpus(random.Random(9))
     folder = write_tables(list(texts.items()))
-    got = {r.doc_id: tuple(r)[1:] for r in repeated_passages.repeated_passage_report(spark, folder).collect()}
-    assert got == brute(texts)
+    assert sorted(map(tuple, repeated_passages.repeated_passage_report(spark, folder).collect())) == brute(texts.items())
+
+
+def test_rows_that_repeat_an_id_keep_their_own_spans(spark, write_tables):
+    rng = random.Random(5)
+    prose = lambda n: "".join(rng.choices("abcdefghij ", k=n))
+    a, b, c = prose(120), prose(200), prose(90)
+    rows = [(1, a), (2, a), (2, b), (3, c + b[:80]), (3, b[100:] + c), (3, c + b[:80]), (4, prose(30) + a[:70] + b), (2, None), (4, a)]
+    rows += [(rng.randrange(100, 130), text) for text in corpus(rng).values()]
+    assert sorted(map(tuple, repeated_passages.repeated_passage_report(spark, write_tables(rows)).collect())) == brute(rows)
 
 
 def test_a_frequent_passage_does_not_gather_in_one_part():
@@ -50,7 +59,7 @@ def test_a_frequent_passage_does_not_gather_in_one_part():
     [(_, _, data, offsets)] = repeated_passages.chunks(texts)
     _, row, key = repeated_passages.window_anchors(data, offsets, frequent)
     anchors = [np.unique(key[row == i]).view(np.int64).tolist() for i in range(400)]
-    batch = pa.RecordBatch.from_arrays([pa.array(range(400)), texts, pa.array(anchors)], ["doc_id", "text", "anchors"])
+    batch = pa.RecordBatch.from_arrays([pa.array(range(400)), pa.array(range(400)), texts, pa.array(anchors)], ["doc_id", "text_hash", "text", "anchors"])
     [out] = repeated_passages._suffixes(1000, frequent)(iter([batch]))
     compared = Counter(r["part"] for r in out.to_pylist() if r["text"] is not None)
     assert max(compared.values()) < 100
