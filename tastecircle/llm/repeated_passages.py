@@ -6,9 +6,10 @@ needed:
 
 1. Every window of 50 bytes has an anchor, its 16-byte string with the smallest fingerprint. Equal windows have
    equal anchors, so a window whose anchor no other document has is unique. This leaves few suffixes to sort.
-2. Suffixes are partitioned by ranges of a fingerprint of their anchor, which are even without sampling.
-3. Each part sorts its suffixes word by word and marks those that an earlier document has too. As equal suffixes
-   share a part, no comparison across parts is needed.
+2. Suffixes are partitioned by their leading string, the anchor: splitters from a sample of the texts cut the alphabet
+   into ranges of about the same size.
+3. Each part sorts its suffixes word by word and marks those that an earlier document has too. Splitters are whole
+   anchors, so equal suffixes never lie on both sides of a boundary.
 
 An anchor that is in many documents counts once for each block of documents. Suffixes with the same text are compared
 once for each chunk of documents: the later ones are settled on the spot. Strings that a sample finds in many documents
@@ -39,6 +40,8 @@ PART_BYTES, BLOCK_ANCHORS = 4 << 20, 1_000_000
 MAX_BROADCAST_IDS = 1_000_000
 # Bytes of text in the sample for frequent strings, and the documents and share of it that make a string frequent.
 SAMPLE_BYTES, FREQUENT_DOCS, FREQUENT_SHARE = 4 << 20, 10, 0.01
+# Ranges of leading strings, few enough for the sample to cut them evenly. Past this number, a range has several parts.
+MAX_RANGES = 1 << 14
 
 
 def frequent_strings(texts: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -65,11 +68,11 @@ def _among(prints: np.ndarray, frequent: np.ndarray) -> np.ndarray:
     return maybe[frequent[np.minimum(np.searchsorted(frequent, prints[maybe]), len(frequent) - 1)] == prints[maybe]]
 
 
-def window_anchors(data: np.ndarray, offsets: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Starts of all windows inside a row, in order, the row of each, and the fingerprint of its anchor."""
+def window_anchors(data: np.ndarray, offsets: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Starts of all windows inside a row, in order, the row of each, and the fingerprint and start of its anchor."""
     size = len(data)
     if size < WINDOW:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.int64)
     at = np.arange(size - GRAM + 1)
     prints = Fingerprints(data).of(at, at + GRAM)
     # The place in the low bits makes the first of equal strings the anchor.
@@ -86,7 +89,8 @@ def window_anchors(data: np.ndarray, offsets: np.ndarray, frequent: np.ndarray)
     counts = np.maximum(np.diff(offsets) - WINDOW + 1, 0)
     row = np.repeat(np.arange(len(counts)), counts)
     start = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts) + offsets[:-1][row]
-    return start, row, prints[(least[start] & low).astype(np.int64)]
+    anchor = (least[start] & low).astype(np.int64)
+    return start, row, prints[anchor], anchor
 
 
 def part_of(keys: np.ndarray, parts: int) -> np.ndarray:
@@ -94,6 +98,29 @@ def part_of(keys: np.ndarray, parts: int) -> np.ndarray:
     return ((mixed(keys) >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int32)
 
 
+def _strings(data: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """The 16-byte strings at the given places, which compare in alphabetical order."""
+    if not len(at):
+        return np.zeros(0, f"S{GRAM}")
+    return np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(data, GRAM)[at]).view(f"S{GRAM}").ravel()
+
+
+def splitters(texts: pa.Array | pa.ChunkedArray, frequent: np.ndarray, ranges: int) -> np.ndarray:
+    """Leading strings that cut the suffixes of the texts into ranges of about the same number of different anchors."""
+    found = [np.zeros(0, f"S{GRAM}")]
+    for _, _, data, offsets in chunks(texts):
+        *_, anchor = window_anchors(data, offsets, frequent)
+        found.append(_strings(data, np.unique(anchor)))
+    found = np.unique(np.concatenate(found))
+    return np.unique(found[np.linspace(0, len(found) - 1, min(ranges, MAX_RANGES) + 1).astype(np.int64)[1:-1]]) if len(found) else found
+
+
+def range_of(leading: np.ndarray, keys: np.ndarray, cuts: np.ndarray, parts: int) -> np.ndarray:
+    """The part of each suffix, by its leading string and the fingerprint of that."""
+    fold = -(-parts // MAX_RANGES)
+    return (np.searchsorted(cuts, leading, "right") * fold + part_of(keys, fold)).astype(np.int32)
+
+
 def _by_part(keys: np.ndarray, docs: np.ndarray, parts: int, told: bool) -> Iterator[dict]:
     """Rows of packed anchors, one for each part. Told ones need no comparison and are dealt by document."""
     where = part_of(docs.view(np.uint64) if told else keys, parts)
@@ -129,7 +156,7 @@ def _pack_anchors(parts: int, frequent: np.ndarray):
         for batch in batches:
             ids = batch.column("doc_id").to_numpy()
             for row, end, data, offsets in chunks(batch.column("text")):
-                _, owner, key = window_anchors(data, offsets, frequent)
+                _, owner, key, _ = window_anchors(data, offsets, frequent)
                 new = np.concatenate(([True], (key[1:] != key[:-1]) | (owner[1:] != owner[:-1])))[:len(key)]
                 keys.append(key[new])
                 docs.append(ids[row:end][owner[new]])
@@ -157,7 +184,7 @@ def _shared_anchors(table: pa.Table) -> pa.Table:
     return pa.table({"doc_id": docs[told], "anchor": keys[told].view(np.int64)})
 
 
-def _suffixes(parts: int, frequent: np.ndarray):
+def _suffixes(parts: int, frequent: np.ndarray, cuts: np.ndarray):
     """Runs of windows with the same shared anchor, as the text that they span.
 
     Where an earlier document of the chunk has the same text, the end of the run takes the place of the text.
@@ -167,7 +194,7 @@ def _suffixes(parts: int, frequent: np.ndarray):
             batch = batch.filter(batch.column("anchors").is_valid())
             ids, hashes, lists = batch.column("doc_id").to_numpy(), batch.column("text_hash").to_numpy(), batch.column("anchors")
             for row, end, data, offsets in chunks(batch.column("text")):
-                start, owner, key = window_anchors(data, offsets, frequent)
+                start, owner, key, anchor = window_anchors(data, offsets, frequent)
                 mine = lists.slice(row, end - row)
                 wanted = np.stack((np.repeat(np.arange(end - row), mine.value_lengths().to_numpy()).astype(np.uint64), mine.flatten().to_numpy().view(np.uint64)))
                 pair = lambda row, key: key + row.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
@@ -181,7 +208,7 @@ def _suffixes(parts: int, frequent: np.ndarray):
                     earliest[t] = min(doc, earliest.get(t, doc))
                 told = docs > np.array([earliest[t] for t in texts], np.int64)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.where(told, part_of(docs.view(np.uint64), parts), part_of(key[hit[new]], parts))), pa.array(docs),
+                    [pa.array(np.where(told, part_of(docs.view(np.uint64), parts), range_of(_strings(data, anchor[hit[new]]), key[hit[new]], cuts, parts))), pa.array(docs),
                      pa.array(hashes[row:end][source]), pa.array(a - begin), pa.array(b - begin, mask=~told), pa.array(texts, pa.binary(), mask=told)],
                     ["part", "doc_id", "text_hash", "start", "end", "text"])
     return run
@@ -244,15 +271,17 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     parts = 32 + int((digests.agg(F.sum("size")).first()[0] or 0) // PART_BYTES)
 
     size = max(1, (parts - 32) * PART_BYTES)
-    sample = text.where(F.octet_length("text").between(WINDOW, SAMPLE_BYTES // 64)).sample(min(1.0, SAMPLE_BYTES / size), 1)
-    frequent = frequent_strings(sample.select("text").toArrow().column("text"))
+    sample = (text.where(F.octet_length("text").between(WINDOW, SAMPLE_BYTES // 64)).sample(min(1.0, SAMPLE_BYTES / size), 1)
+              .select("text").toArrow().column("text"))
+    frequent = frequent_strings(sample)
+    cuts = splitters(sample, frequent, parts)
 
     packed = rest.mapInArrow(_pack_anchors(parts, frequent), "part int, told boolean, keys binary, first long, docs binary")
     shared = packed.groupBy("part").applyInArrow(_shared_anchors, "doc_id long, anchor long")
     anchors = shared.groupBy("doc_id").agg(F.collect_list("anchor").alias("anchors"))
     # The same join as that of the texts with the result, so that Spark moves the texts once for both.
     suffixes = (docs.select("doc_id", "text").join(anchors, "doc_id", "left").withColumn("text_hash", F.xxhash64("text"))
-                .mapInArrow(_suffixes(parts, frequent), "part int, doc_id long, text_hash long, start long, end long, text binary"))
+                .mapInArrow(_suffixes(parts, frequent, cuts), "part int, doc_id long, text_hash long, start long, end long, text binary"))
     found = suffixes.groupBy("part").applyInArrow(_repeats, "doc_id long, text_hash long, start long, end long")
     whole = copies.select("doc_id", "text_hash", F.lit(0).cast("long").alias("start"), F.col("size").cast("long").alias("end"))
     return found.unionAll(whole).groupBy("doc_id").agg(F.collect_list(F.struct("text_hash", "start", "end")).alias("spans"))

@@ -57,13 +57,28 @@ def test_a_frequent_passage_does_not_gather_in_one_part():
     texts = pa.array([prose(100) + passage + prose(100) for _ in range(400)])
     frequent = repeated_passages.frequent_strings(texts)
     [(_, _, data, offsets)] = repeated_passages.chunks(texts)
-    _, row, key = repeated_passages.window_anchors(data, offsets, frequent)
+    _, row, key, _ = repeated_passages.window_anchors(data, offsets, frequent)
     anchors = [np.unique(key[row == i]).view(np.int64).tolist() for i in range(400)]
     batch = pa.RecordBatch.from_arrays([pa.array(range(400)), pa.array(range(400)), texts, pa.array(anchors)], ["doc_id", "text_hash", "text", "anchors"])
-    [out] = repeated_passages._suffixes(1000, frequent)(iter([batch]))
+    [out] = repeated_passages._suffixes(1000, frequent, repeated_passages.splitters(texts, frequent, 1000))(iter([batch]))
     compared = Counter(r["part"] for r in out.to_pylist() if r["text"] is not None)
     assert max(compared.values()) < 100
 
 
+def test_splitters_cut_suffixes_into_even_ranges():
+    rng = random.Random(6)
+    prose = lambda: pa.array([" ".join(rng.choices(["the", "then", "there", "of", "zebra", "a", "été"], k=400)) for _ in range(300)])
+    sample, nothing = prose(), np.zeros(0, np.uint64)
+    cuts = repeated_passages.splitters(sample, nothing, 50)
+    [(_, _, data, offsets)] = repeated_passages.chunks(prose())
+    *_, key, anchor = repeated_passages.window_anchors(data, offsets, nothing)
+    _, one = np.unique(key, return_index=True)
+    leading = repeated_passages._strings(data, anchor[one])
+    counts = np.bincount(repeated_passages.range_of(leading, key[one], cuts, 50))
+    assert len(counts) == 50 and counts.max() < 2 * counts.mean()
+    order = np.argsort(leading)
+    assert (np.diff(np.searchsorted(cuts, leading[order], "right")) >= 0).all()
+
+
 def test_no_documents(spark, write_tables):
     assert repeated_passages.repeated_passage_report(spark, write_tables([])).count() == 0
