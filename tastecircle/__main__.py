@@ -5,11 +5,13 @@
     python -m tastecircle user USER_ID --users USER_FILES --reviews REVIEW_FILES --out RUN_DIR [--mode standard]
     python -m tastecircle export {graph,vectors} --data DATA_DIR --out TEXT_DIR
     python -m tastecircle refresh --data DATA_DIR --out PUBLISH_DIR
+    python -m tastecircle update --data DATA_DIR --out PUBLISH_DIR
 
 ``run`` writes each job's result to OUT_DIR/JOB as parquet, replacing an earlier run's result (see plans.outputs).
 ``user`` runs the four file stages for one user id and prints the report lines. ``export`` writes the friend graph as
 CREATE statements or all rating vectors as text; like ``user`` it refuses a folder that exists. ``refresh`` rebuilds all results and
-switches readers to them at once (see plans.publish). Every command takes --master, for example local[8].
+switches readers to them at once (see plans.publish). ``update`` applies later dump files to what ``refresh`` published and
+prints how many rows changed. Every command takes --master, for example local[8].
 """
 
 from __future__ import annotations
@@ -42,10 +44,10 @@ def arguments() -> argparse.ArgumentParser:
     user.add_argument("--mode", choices=[COMPAT, STANDARD], default=COMPAT)
     export = commands.add_parser("export")
     export.add_argument("what", choices=["graph", "vectors"])
-    refresh = commands.add_parser("refresh")
-    for command in (run, export, refresh):
+    refresh, update = commands.add_parser("refresh"), commands.add_parser("update")
+    for command in (run, export, refresh, update):
         command.add_argument("--data", required=True)
-    for command in (run, user, export, refresh):
+    for command in (run, user, export, refresh, update):
         command.add_argument("--out", required=True)
         command.add_argument("--master", default=None)
     return parser
@@ -90,6 +92,8 @@ def main(argv: list[str] | None = None) -> None:
         jobs.friend_graph_cypher(spark, args.data, args.out)
     elif args.command == "export":
         text_files.write_lines(jobs.rating_vectors(spark, args.data), "line", args.out, order_by=["user_id"])
+    elif args.command == "update":
+        jobs.incremental_refresh(spark, args.data, args.out).groupBy("output", "change").count().orderBy("output", "change").show(truncate=False)
     else:
         jobs.full_refresh(spark, args.data, args.out).show(truncate=False)
 

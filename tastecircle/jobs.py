@@ -22,9 +22,9 @@ from tastecircle.operators import neighbors as N
 from tastecircle.operators import predict as P
 from tastecircle.operators import ratings as R
 from tastecircle.operators import social as S
-from tastecircle.plans import graph_export, publish, requests, stages
+from tastecircle.plans import graph_export, incremental, publish, requests, stages
 from tastecircle.session import fresh_run_dir, keep
-from tastecircle.sources import text_files, user_dump
+from tastecircle.sources import tables, text_files, user_dump
 
 
 _SHARED: dict | None = None
@@ -572,11 +572,22 @@ def full_refresh(spark: SparkSession, data_dir: str, root: str | None = None) ->
     one is there. Without it a new folder under the shared one is used.
     """
     root = root or _run_dir(spark, "refresh")
-    tables = refreshed_tables(spark, data_dir)
-    folder = publish.publish(spark, root, tables)
+    results = refreshed_tables(spark, data_dir)
+    folder = publish.publish(spark, root, results)
     user_column = {"rejected_user_lines": F.lit(None), "similarity_graph": F.col("src_id")}
     users = lambda name: F.countDistinct(user_column.get(name, F.col("user_id")))
     sizes = [spark.read.parquet(os.path.join(folder, name)).agg(F.count(F.lit(1)).alias("n_rows"), users(name).alias("n_users"))
              .select(F.lit(name).alias("output"), "n_rows",
-                     F.when(F.lit(name != "rejected_user_lines"), F.col("n_users")).alias("n_users")) for name in tables]
+                     F.when(F.lit(name != "rejected_user_lines"), F.col("n_users")).alias("n_users")) for name in results]
     return reduce(DataFrame.unionByName, sizes)
+
+
+def incremental_refresh(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Apply later dump files to the published results; returns the links, predictions and recommendations that changed.
+
+    Files applied before are skipped. Where nothing is published under root yet, the full set is built first.
+    """
+    root = root or _run_dir(spark, "refresh")
+    if publish.current_run(spark, root) is None:
+        publish.publish(spark, root, refreshed_tables(spark, data_dir))
+    return incremental.apply_dump_files(spark, root, tables.user_dump_updates(spark, data_dir), tables.reviews(spark, data_dir))

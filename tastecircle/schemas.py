@@ -43,6 +43,7 @@ CURRENT_USER_RECORDS = T.StructType([
 
 TABLE_SCHEMAS = {
     "user_lines": USER_LINES,
+    "user_dump_updates": USER_LINES,
     "reviews": REVIEWS,
     "target_requests": TARGET_REQUESTS,
 }

@@ -26,6 +26,11 @@ def user_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "user_lines")
 
 
+def user_dump_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines of later dump files, in the form of ``user_lines``."""
+    return read_table(spark, data_dir, "user_dump_updates")
+
+
 def reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "reviews")
 
