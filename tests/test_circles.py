@@ -10,7 +10,7 @@ import pandas as pd
 import pytest
 
 from tastecircle import jobs
-from tastecircle.operators import intervals, skew, triangles
+from tastecircle.operators import intervals, skew, suggest, triangles
 from tastecircle.plans import publish
 from tastecircle.session import fresh_run_dir
 
@@ -43,6 +43,23 @@ def test_friend_suggestions(spark, case, monkeypatch, rows_per_task):
         assert (r["similarity"] is None) == (alike is None) and (alike is None or math.isclose(r["similarity"], alike, abs_tol=1e-6))
 
 
+def test_suggestions_of_a_hub_are_counted_without_moving_each_path(spark, monkeypatch):
+    # Everybody lists the hub and the hub lists everybody, which makes about 40 * 40 paths; the hub's are counted in parts.
+    monkeypatch.setattr(suggest, "PATHS_PER_TASK", 30)
+    names = [f"u{i:02d}" for i in range(40)]
+    friends = {"hub": names} | {u: ["hub", names[(i + 1) % 40]] for i, u in enumerate(names)}
+    records = spark.createDataFrame([(u, u, f) for u, f in friends.items()], "user_id string, name string, friends array<string>")
+    best = suggest.best_friends_of_friends(records, 3)
+    plan = best._jdf.queryExecution().executedPlan().toString()
+    assert not any("hashpartitioning(u#" in line and " w#" in line.split("hashpartitioning")[1] for line in plan.splitlines() if "hashpartitioning" in line)
+    got = {(r["user_id"], r["rank"]): (r["suggested_id"], r["n_mutual"]) for r in best.collect()}
+    want = {}
+    for u, mine in friends.items():
+        mutual = Counter(w for f in mine for w in friends[f] if w != u and w not in mine)
+        want |= {(u, k): x for k, x in enumerate(sorted(mutual.items(), key=lambda x: (-x[1], x[0]))[:3], 1)}
+    assert got == want
+
+
 def test_friend_triangles(spark, case):
     data_dir, world = case
     linked = defaultdict(set)
