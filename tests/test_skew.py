@@ -3,7 +3,7 @@
 import pytest
 
 from tastecircle import jobs
-from tastecircle.operators import skew
+from tastecircle.operators import comoments, skew
 
 from tests import brute
 
@@ -35,3 +35,24 @@ def test_predictions_unchanged_when_keys_are_split(spark, sf001, tiny_target):
             assert abs(got[u] - want[u]) < 1e-9
     ego = jobs.ego_ratings(spark, sf001)
     assert ego.count() == ego.distinct().count()
+
+
+def test_pairs_are_compared_from_the_user_with_fewer_ratings(spark, monkeypatch):
+    # A hub with many ratings and many friends who list it too: each friend's one rating is looked up once.
+    joined, plain = [], comoments.spread_join
+
+    def counted(*args):
+        out = plain(*args)
+        joined.append(out.count())
+        return out
+
+    monkeypatch.setattr(comoments, "spread_join", counted)
+    ratings = spark.createDataFrame([("hub", f"b{i}", 1 + i % 5) for i in range(50)] + [(f"u{i}", f"b{i}", 4) for i in range(20)],
+                                    "user_id string, business_id string, stars int")
+    pairs = spark.createDataFrame([p for i in range(20) for p in (("hub", f"u{i}"), (f"u{i}", "hub"))], "user_id string, neighbor_id string")
+    got = {(r["user_id"], r["neighbor_id"]): (r["n_common"], r["s_u"], r["s_v"], r["s_uu"], r["s_vv"]) for r in comoments.pair_sums(pairs, ratings).collect()}
+    want = {}
+    for i in range(20):
+        s = 1 + i % 5
+        want |= {("hub", f"u{i}"): (1, s, 4, s * s, 16), (f"u{i}", "hub"): (1, 4, s, 16, s * s)}
+    assert got == want and joined == [20]
