@@ -3,6 +3,7 @@
 import datetime as dt
 import random
 from collections import Counter
+from contextlib import nullcontext
 
 import numpy as np
 import pytest
@@ -52,6 +53,17 @@ def test_trust_equals_a_dense_solution(spark, monkeypatch, links_per_task):
     assert any(not r["is_friend"] for r in got.values())
 
 
+def test_small_amounts_are_written_once(spark, monkeypatch, tmp_path):
+    # Made-up circle: two friends keep the walks going for dozens of rounds, which must not rewrite what 2,000 others left behind.
+    monkeypatch.setattr(trust, "scratch_folder", lambda *_: nullcontext(str(tmp_path)))
+    rows = [("hub", f"u{i}", 1.0) for i in range(2_000)] + [("a", "b", 1.0), ("b", "a", 1.0)]
+    pearson = spark.createDataFrame(rows, "user_id string, friend_id string, similarity double")
+    got = {(r["user_id"], r["rater_id"]): r["trust"] for r in trust.trusted_raters(pearson, pearson.select("user_id", "friend_id")).collect()}
+    agrees(got, exact_trust(rows[-2:]))
+    assert len(list(tmp_path.iterdir())) > 20
+    assert sum(spark.read.parquet(str(f)).count() for f in tmp_path.iterdir()) < 10_000
+
+
 def test_trust_without_friends(spark):
     none = spark.createDataFrame([], "user_id string, friend_id string, similarity double")
     assert trust.trusted_raters(none, none.select("user_id", "friend_id")).count() == 0
