@@ -9,24 +9,28 @@ so every language gets its own threshold, set on labelled documents kept out of
 0.7 on the scale of the returned score, which therefore means the same in every language. The language column itself
 only teaches that second output; a score depends on the text alone.
 
-The model is fitted on a bounded number of different texts for each language and label.
+The model is fitted on every labelled text, copies counted once. Each task goes once through its share of the texts, starting
+from the same model; then every value moves by the mean of what the tasks that moved it did. This is repeated a few times.
 """
 
 from __future__ import annotations
 
+import math
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastecircle.llm import tables
 from tastecircle.llm.packed_text import Fingerprints, chunks, mapped, words
+from tastecircle.session import keep
 
-# Different texts that the model is fitted on, for each language and label, and the longest taken, in characters.
-TRAINING_TEXTS, TRAINING_CHARACTERS = 1_000, 20_000
+# Texts that one task learns from, and the most words it looks at in one step unless a single text has more.
+TEXTS_PER_TASK, WORDS_PER_STEP = 8_000, 500_000
 THRESHOLD = 0.7
 HASH_BITS, SIZE, WIDTHS, FILTERS = 16, 16, (1, 2, 3), 16
 BEGINNING, END = 6, 4
@@ -73,6 +77,24 @@ class ToxicityModel:
     language: np.ndarray
     shifts: np.ndarray
 
+    def fitted(self) -> list[np.ndarray]:
+        """The arrays that learning changes."""
+        return [self.words, *self.filters, self.biases, self.toxic, self.language]
+
+    def values(self) -> np.ndarray:
+        """All fitted values in rows of SIZE; the first rows are the word vectors."""
+        flat = np.concatenate([v.ravel() for v in self.fitted()])
+        return np.append(flat, np.zeros(-len(flat) % SIZE, np.float32)).reshape(-1, SIZE)
+
+    def move(self, rows: np.ndarray, change: np.ndarray) -> None:
+        """Add a change to the given rows of values()."""
+        values = self.values()
+        values[rows] += change
+        flat, at = values.ravel(), 0
+        for v in self.fitted():
+            v[...] = flat[at:at + v.size].reshape(v.shape)
+            at += v.size
+
     def responses(self, numbers: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each filter's strongest response in each text, not below 0, and the word where it begins."""
         count = len(first) - 1
@@ -113,59 +135,59 @@ class Adam:
 
 
 def learn(model: ToxicityModel, texts: list[np.ndarray], toxic: np.ndarray, language: np.ndarray, rng: np.random.Generator) -> None:
-    """Minimise the error of both outputs. Only the words at a filter's strongest response have a gradient."""
+    """Go through the texts once, minimising the error of both outputs. Only the words at a filter's strongest response have a gradient."""
     steps = {name: Adam(getattr(model, name)) for name in ("words", "biases", "toxic", "language")}
     filters = [Adam(f) for f in model.filters]
-    for _ in range(ROUNDS):
-        order = rng.permutation(len(texts))
-        for some in (order[i:i + BATCH] for i in range(0, len(order), BATCH)):
-            numbers = np.concatenate([texts[i] for i in some], 1)
-            first = np.concatenate(([0], np.cumsum([texts[i].shape[1] for i in some])))
-            best, where = model.responses(numbers, first)
-            dropped = best * np.append(rng.random(best.shape[1] - 1) < 0.8, True)
-            off = (1 / (1 + np.exp(-dropped @ model.toxic)) - toxic[some]) / len(some)
-            guess = dropped @ model.language
-            guess = np.exp(guess - guess.max(1, keepdims=True))
-            guess = guess / guess.sum(1, keepdims=True)
-            guess[np.arange(len(some)), language[some]] -= 1
-            guess /= 4 * len(some)
-            back = ((np.outer(off, model.toxic) + guess @ model.language.T) * (dropped > 0))[:, :-1].astype(np.float32)
-            steps["toxic"].step(dropped.T @ off)
-            steps["language"].step(dropped.T @ guess)
-            steps["biases"].step(back.sum(0))
-            padded = np.concatenate((numbers, np.zeros((3, _PAD), np.int32)), 1)
-            touched, pull = [], []
-            for k, width in enumerate(WIDTHS):
-                columns = slice(k * FILTERS, (k + 1) * FILTERS)
-                gradient = np.zeros_like(model.filters[k])
-                for i in range(width):
-                    here = padded[:, where[:, columns] + i]
-                    vectors = model.words[here].sum(0) * (here[0] > 0)[..., None]
-                    part = slice(i * SIZE, (i + 1) * SIZE)
-                    gradient[part] = np.einsum("nf,nfs->sf", back[:, columns], vectors)
-                    to_words = back[:, columns, None] * model.filters[k][part].T
-                    touched.append(here.reshape(3, -1))
-                    pull.append(np.broadcast_to(to_words.reshape(1, -1, SIZE), (3, to_words.shape[0] * FILTERS, SIZE)))
-                filters[k].step(gradient)
-            touched, pull = np.concatenate(touched, 1).ravel(), np.concatenate(pull, 1).reshape(-1, SIZE)
-            moved = np.flatnonzero(pull.any(1) & (touched > 0))
-            rows, place = np.unique(touched[moved], return_inverse=True)
-            gradient = np.zeros((len(rows), SIZE), np.float32)
-            np.add.at(gradient, place, pull[moved])
-            steps["words"].step(gradient, rows)
-
-
-def thresholds(raw: np.ndarray, toxic: np.ndarray, language: np.ndarray, count: int) -> np.ndarray:
+    order = rng.permutation(len(texts))
+    step = np.arange(len(order)) // BATCH + np.cumsum([texts[i].shape[1] for i in order]) // WORDS_PER_STEP
+    for some in np.split(order, np.flatnonzero(np.diff(step)) + 1):
+        numbers = np.concatenate([texts[i] for i in some], 1)
+        first = np.concatenate(([0], np.cumsum([texts[i].shape[1] for i in some])))
+        best, where = model.responses(numbers, first)
+        dropped = best * np.append(rng.random(best.shape[1] - 1) < 0.8, True)
+        off = (1 / (1 + np.exp(-dropped @ model.toxic)) - toxic[some]) / len(some)
+        guess = dropped @ model.language
+        guess = np.exp(guess - guess.max(1, keepdims=True))
+        guess = guess / guess.sum(1, keepdims=True)
+        guess[np.arange(len(some)), language[some]] -= 1
+        guess /= 4 * len(some)
+        back = ((np.outer(off, model.toxic) + guess @ model.language.T) * (dropped > 0))[:, :-1].astype(np.float32)
+        steps["toxic"].step(dropped.T @ off)
+        steps["language"].step(dropped.T @ guess)
+        steps["biases"].step(back.sum(0))
+        padded = np.concatenate((numbers, np.zeros((3, _PAD), np.int32)), 1)
+        touched, pull = [], []
+        for k, width in enumerate(WIDTHS):
+            columns = slice(k * FILTERS, (k + 1) * FILTERS)
+            gradient = np.zeros_like(model.filters[k])
+            for i in range(width):
+                here = padded[:, where[:, columns] + i]
+                vectors = model.words[here].sum(0) * (here[0] > 0)[..., None]
+                part = slice(i * SIZE, (i + 1) * SIZE)
+                gradient[part] = np.einsum("nf,nfs->sf", back[:, columns], vectors)
+                to_words = back[:, columns, None] * model.filters[k][part].T
+                touched.append(here.reshape(3, -1))
+                pull.append(np.broadcast_to(to_words.reshape(1, -1, SIZE), (3, to_words.shape[0] * FILTERS, SIZE)))
+            filters[k].step(gradient)
+        touched, pull = np.concatenate(touched, 1).ravel(), np.concatenate(pull, 1).reshape(-1, SIZE)
+        moved = np.flatnonzero(pull.any(1) & (touched > 0))
+        rows, place = np.unique(touched[moved], return_inverse=True)
+        gradient = np.zeros((len(rows), SIZE), np.float32)
+        np.add.at(gradient, place, pull[moved])
+        steps["words"].step(gradient, rows)
+
+
+def thresholds(raw: np.ndarray, toxic: np.ndarray, language: np.ndarray, texts: np.ndarray, count: int) -> np.ndarray:
     """Per language, the score in the middle of the range that costs least: missed toxic texts and, dearer, false alarms.
 
-    Documents of other languages count a little, which decides where a language has few of its own.
+    texts tells how many documents each entry stands for. Documents of other languages count a little, which decides where a language has few of its own.
     """
     order = np.argsort(raw)
-    raw, toxic, language = raw[order], toxic[order], language[order]
+    raw, toxic, language, texts = raw[order], toxic[order], language[order], texts[order]
     edges = np.concatenate((raw[:1] - 2, (raw[1:] + raw[:-1]) / 2, raw[-1:] + 2)) if len(raw) else np.zeros(1)
     out = np.zeros(count)
     for k in range(count):
-        weight = np.where(language == k, 1.0, FOREIGN)
+        weight = np.where(language == k, 1.0, FOREIGN) * texts
         bad, good = weight * (toxic == 1), weight * (toxic == 0)
         missed = np.append(0, np.cumsum(bad)) / max(bad.sum(), 1e-9)
         alarms = 1 - np.append(0, np.cumsum(good)) / max(good.sum(), 1e-9)
@@ -175,48 +197,85 @@ def thresholds(raw: np.ndarray, toxic: np.ndarray, language: np.ndarray, count:
     return out
 
 
-def train(samples: list[tuple[str, str, int]], seed: int = 0) -> ToxicityModel:
-    """Fit the model to (language, text, toxic) samples; without any it gives every text the same low score."""
+def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Parts of the batches with the word numbers of their texts."""
+    for batch in batches:
+        for row, end, data, offsets in chunks(batch.column("text")):
+            yield batch.slice(row, end - row), *word_numbers(data, offsets)
+
+
+def one_pass(examples: DataFrame, model: ToxicityModel, seed: int) -> None:
+    """Let every task learn from its examples, and move the model by the mean of the changes to each row of values."""
+    shared = examples.sparkSession.sparkContext.broadcast(model)
+    columns = [f"c{i}" for i in range(SIZE)]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts, toxic, language = [], [], []
+        for part, numbers, first in numbered(batches):
+            texts += np.split(numbers, first[1:-1], 1)
+            toxic += part.column("toxic").to_pylist()
+            language += part.column("language").to_pylist()
+        if texts:
+            own = pickle.loads(pickle.dumps(shared.value))
+            learn(own, texts, np.array(toxic), np.array(language), np.random.default_rng(seed))
+            change = own.values() - shared.value.values()
+            rows = np.flatnonzero(change.any(1))
+            yield pa.record_batch([pa.array(rows.astype(np.int32)), *[pa.array(c) for c in change[rows].T.astype(np.float32)]], ["row", *columns])
+
+    changes = examples.mapInArrow(run, "row int, " + ", ".join(f"{c} float" for c in columns))
+    # As many rows as the model has, however many texts there are.
+    mean = changes.groupBy("row").agg(*[F.avg(c).cast("float").alias(c) for c in columns]).toArrow()
+    model.move(mean["row"].to_numpy(), np.stack([mean[c].to_numpy() for c in columns], 1))
+    shared.unpersist()
+
+
+def set_thresholds(examples: DataFrame, model: ToxicityModel) -> None:
+    """Set each language's threshold on labelled texts that the model was not fitted on."""
+    shared = examples.sparkSession.sparkContext.broadcast(model)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, numbers, first in numbered(batches):
+            best = shared.value.responses(numbers, first)[0]
+            yield pa.record_batch([pa.array((best @ shared.value.toxic).astype(np.float64)), part.column("toxic"),
+                                   pa.array((best @ shared.value.language).argmax(1).astype(np.int32))], ["raw", "toxic", "guess"])
+
+    # Counted at hundredths of a score, so that the number of rows has a bound.
+    found = (examples.mapInArrow(run, "raw double, toxic int, guess int").groupBy(F.round("raw", 2).alias("raw"), "toxic", "guess")
+             .agg(F.count(F.lit(1)).alias("texts")).toArrow())
+    model.shifts = thresholds(*[found[c].to_numpy() for c in ("raw", "toxic", "guess", "texts")], len(model.shifts))
+
+
+def train(examples: DataFrame, seed: int = 0) -> ToxicityModel:
+    """Fit the model to all examples (lang, text, toxic); without any it gives every text the same low score."""
+    names = sorted(r[0] for r in examples.select("lang").distinct().collect()) or [""]
     rng = np.random.default_rng(seed)
-    names = sorted({s[0] for s in samples}) or [""]
     normal = lambda *shape: (rng.standard_normal(shape) * 0.1).astype(np.float32)
     outputs = FILTERS * len(WIDTHS)
     model = ToxicityModel(normal(1 << HASH_BITS, SIZE), [normal(w * SIZE, FILTERS) * 3 for w in WIDTHS], np.zeros(outputs, np.float32),
                           normal(outputs + 1), normal(outputs + 1, len(names)), np.zeros(len(names)))
     model.toxic[-1] = -1
-    if not samples:
+    count = examples.count()
+    if not count:
         model.toxic[:-1] = 0
         return model
-    texts = []
-    for _, _, data, offsets in chunks(pa.array([s[1].lower() for s in samples], pa.string())):
-        numbers, first = word_numbers(data, offsets)
-        texts += np.split(numbers, first[1:-1], 1)
-    toxic, language = np.array([s[2] for s in samples]), np.array([names.index(s[0]) for s in samples])
-    kept_out = np.zeros(len(samples), bool)
-    if len(samples) >= 2 * KEPT_OUT:
-        kept_out[rng.permutation(len(samples))[:len(samples) // KEPT_OUT]] = True
-    fitted = np.flatnonzero(~kept_out)
-    learn(model, [texts[i] for i in fitted], toxic[fitted], language[fitted], rng)
-    shown = np.flatnonzero(kept_out) if kept_out.any() else fitted
-    best = np.concatenate([model.responses(texts[i], np.array([0, texts[i].shape[1]]))[0] for i in shown])
-    model.shifts = thresholds(best @ model.toxic, toxic[shown], (best @ model.language).argmax(1), len(names))
+    number = F.array_position(F.array(*map(F.lit, names)), F.col("lang")) - 1
+    ready = examples.select(F.lower("text").alias("text"), F.col("toxic").cast("int").alias("toxic"), number.cast("int").alias("language"))
+    kept_out = F.pmod(F.xxhash64("text"), F.lit(KEPT_OUT)) == 0 if count >= 2 * KEPT_OUT else F.lit(False)
+    fitted = keep(ready.where(~kept_out).repartition(math.ceil(count / TEXTS_PER_TASK)))
+    for k in range(ROUNDS):
+        one_pass(fitted, model, seed + k)
+    set_thresholds(ready.where(kept_out) if count >= 2 * KEPT_OUT else fitted, model)
     return model
 
 
-def training_sample(docs: DataFrame, labels: DataFrame, per_group: int = TRAINING_TEXTS) -> list[tuple[str, str, int]]:
-    """Up to ``per_group`` different texts for each language and label, as (language, text, toxic).
-
-    They are chosen among fingerprints, so that only the chosen texts travel; copies of a text count as one.
-    """
+def training_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """(lang, text, toxic) of every labelled text; copies with the same language and label count as one."""
     known = labels.where("toxic IN (0, 1)").select("doc_id", "toxic")
-    usable = docs.where(F.length("text") <= TRAINING_CHARACTERS).select("doc_id", F.coalesce("lang", F.lit("")).alias("lang"), "text")
+    usable = docs.where("text IS NOT NULL").select("doc_id", F.coalesce("lang", F.lit("")).alias("lang"), "text")
     marks = usable.select("doc_id", "lang", F.xxhash64("text").alias("mark")).join(known, "doc_id")
     different = marks.groupBy("lang", "toxic", "mark").agg(F.min("doc_id").alias("doc_id"))
-    order = Window.partitionBy("lang", "toxic").orderBy(F.xxhash64("mark"), "mark")
-    chosen = different.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= per_group).select("doc_id", "lang", "toxic")
-    # At most per_group rows for each language and label.
-    rows = usable.join(F.broadcast(chosen), ["doc_id", "lang"]).select("lang", "text", "toxic").distinct().collect()
-    return sorted((r["lang"], r["text"], r["toxic"]) for r in rows)
+    return (usable.withColumn("mark", F.xxhash64("text")).join(different, ["doc_id", "lang", "mark"])
+            .dropDuplicates(["doc_id", "lang", "toxic", "mark"]).select("lang", "text", "toxic"))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -242,5 +301,5 @@ def toxicity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity; a third of the documents, chosen by id, is held out from training."""
     docs = tables.documents(spark, data_dir)
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
-    model = train(training_sample(docs.where(~held_out), tables.labels(spark, data_dir)))
+    model = train(keep(training_texts(docs.where(~held_out), tables.labels(spark, data_dir))))
     return score_toxicity(docs.select("doc_id", held_out.alias("held_out"), "text"), model).select("doc_id", "held_out", "score", "predicted")

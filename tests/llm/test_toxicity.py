@@ -26,8 +26,8 @@ def texts(count, seed, long=False):
 
 
 @pytest.fixture(scope="module")
-def model():
-    return toxicity.train(texts(600, 1))
+def model(spark):
+    return toxicity.train(spark.createDataFrame(texts(600, 1), "lang string, text string, toxic int"))
 
 
 def scored(spark, model, rows):
@@ -89,5 +89,18 @@ def test_training_sample_counts_copies_once(spark):
     # A very frequent text must not displace the few others of its language.
     docs = spark.createDataFrame([(i, "same" if i < 900 else f"text {i}", "aa") for i in range(910)], "doc_id long, text string, lang string")
     labels = spark.range(910).selectExpr("id AS doc_id", "1 AS toxic")
-    assert len(toxicity.training_sample(docs, labels, 20)) == 11
-    assert len(toxicity.training_sample(docs, labels, 5)) == 5
+    found = [r["text"] for r in toxicity.training_texts(docs, labels).collect()]
+    assert len(found) == 11
+    assert set(found) == {"same", *(f"text {i}" for i in range(900, 910))}
+
+
+def test_every_labelled_text_is_learnt_from(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "TEXTS_PER_TASK", 400)
+    # Made-up texts: one insult occurs only after thousands of others, in texts longer than most.
+    rows = texts(2_400, 4) + [("aa", "tree " * 5_000 + f"{i} zulpark", 1) for i in range(40)]
+    docs = spark.createDataFrame([(i, t, language) for i, (language, t, _) in enumerate(rows)], "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, toxic) for i, (_, _, toxic) in enumerate(rows)], "doc_id long, toxic int")
+    examples = toxicity.training_texts(docs, labels)
+    assert examples.count() == len({(language, t, toxic) for language, t, toxic in rows})
+    got = scored(spark, toxicity.train(examples), ["river zulpark stone", "river stone"])
+    assert [got[i]["predicted"] for i in range(2)] == [1, 0]
