@@ -117,7 +117,7 @@ def leave_one_out(records: DataFrame, ratings: DataFrame, stats: DataFrame) -> D
     users = stats.where(F.col("n") >= 2).select("user_id")
     pairs = standard_neighbors(users, records, ratings)
     cr = keep(comoments.co_rated(pairs, ratings, stats))
-    sums = comoments.with_profiles(comoments.pair_sums(pairs, ratings, stats, cr), stats)
+    sums = comoments.with_profiles(comoments.pair_sums(pairs, ratings, cr), stats)
     rows = (cr.select("user_id", "neighbor_id", "business_id", F.col("u").alias("actual"), F.col("v").alias("v_h"))
             .join(sums, ["user_id", "neighbor_id"], "inner"))
     m = comoments.exact_moments(comoments.hide_rating(rows)).withColumn("mean_v", F.col("tot_v") / F.col("cnt_v"))

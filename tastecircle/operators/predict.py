@@ -35,7 +35,7 @@ def neighbors_for(mode: str, users: DataFrame, records: DataFrame, ratings: Data
 
 def pair_profiles(pairs: DataFrame, ratings: DataFrame, stats: DataFrame) -> DataFrame:
     """Full-profile co-rating sums of the given (user_id, neighbor_id) pairs with both sides' totals."""
-    return comoments.with_profiles(comoments.pair_sums(pairs.distinct(), ratings, stats), stats)
+    return comoments.with_profiles(comoments.pair_sums(pairs, ratings), stats)
 
 
 def with_hidden_stars(rows: DataFrame, ratings: DataFrame) -> DataFrame:
