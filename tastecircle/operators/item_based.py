@@ -11,9 +11,10 @@ user's own term is subtracted afterwards; whether anything but zeros remains is
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tastecircle.operators.packed_ratings import business_numbers, packed_ratings, unpacked_at
 from tastecircle.operators.predict import NORMALISER_FLOOR
 from tastecircle.operators.skew import spread_join
 from tastecircle.session import keep
@@ -45,18 +46,21 @@ def hidden_links(holdout: DataFrame, ratings: DataFrame) -> DataFrame:
 def business_pair_sums(pairs: DataFrame, deviations: DataFrame) -> DataFrame:
     """Per (few, many): number of common raters, and the sums of their deviations' products and squares.
 
-    The raters of few are read first (a popular one is split across tasks) and looked up among the ratings of many by
-    user and business, a key that no single business dominates.
+    A business's raters are packed as a user's ratings are, with businesses and users in each other's place. Those of few
+    (a popular one is split across tasks) travel to many and are looked up among its own.
     """
-    few = deviations.select(F.col("business_id").alias("few"), F.col("user_id").alias("rater"),
-                            F.col("dev").alias("a"), F.col("off").alias("off_a"))
-    many = deviations.select(F.col("business_id").alias("many"), F.col("user_id").alias("rater"),
-                             F.col("dev").alias("b"), F.col("off").alias("off_b"))
-    both = spread_join(pairs, few, "few", ["many"]).join(many, ["rater", "many"], "inner")
-    return both.groupBy("few", "many").agg(
-        F.count(F.lit(1)).alias("n_both"), F.sum(F.col("a") * F.col("b")).alias("ab"),
-        F.sum(F.col("a") * F.col("a")).alias("aa"), F.sum(F.col("b") * F.col("b")).alias("bb"),
-        F.sum("off_a").alias("off_a"), F.sum("off_b").alias("off_b"))
+    raters = deviations.select(F.col("business_id").alias("user_id"), F.col("user_id").alias("business_id"), F.col("dev").alias("stars"))
+    packed = packed_ratings(raters, business_numbers(raters))
+    sizes = packed.select(F.col("user_id").alias("few"), F.size("items").cast("long").alias("_nr"))
+    pairs = keep(pairs.join(sizes, "few", "inner"))
+    sent = spread_join(pairs.drop("_nr"), packed.withColumnRenamed("user_id", "few"), "few", ["many"], sizes)
+    a, b = F.col("stars"), F.col("b")
+    own = F.max(F.when(F.col("few").isNull(), a)).over(Window.partitionBy("many", "part", "item"))
+    both = unpacked_at(sent, pairs.groupBy("many").agg(F.sum("_nr")), packed, "many", "few").withColumn("b", own)
+    # A deviation is exactly 0 only where the stars equal the mean.
+    return both.where("few IS NOT NULL AND b IS NOT NULL").groupBy("many", "part", "few").agg(
+        F.count(F.lit(1)).alias("n_both"), F.sum(a * b).alias("ab"), F.sum(a * a).alias("aa"), F.sum(b * b).alias("bb"),
+        F.count_if(a != 0).alias("off_a"), F.count_if(b != 0).alias("off_b")).drop("part")
 
 
 def item_based_predictions(holdout: DataFrame, ratings: DataFrame, stats: DataFrame) -> DataFrame:

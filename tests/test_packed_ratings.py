@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tastecircle.operators import comoments, packed_ratings, recommend
+from tastecircle.operators import comoments, item_based, packed_ratings, recommend
 
 
 @pytest.fixture
@@ -44,3 +44,19 @@ def test_recommendations_send_one_row_per_friend(spark, ratings, monkeypatch, pe
     best = sorted(scores, key=lambda b: (-round(scores[b][0], 9), b))[:10]
     assert [(r["rank"], r["business_id"], r["n_raters"]) for r in sorted(got, key=lambda r: r["rank"])] == [(k + 1, b, scores[b][1]) for k, b in enumerate(best)]
     assert all(abs(r["score"] - scores[r["business_id"]][0]) < 1e-9 for r in got)
+
+
+def test_business_pairs_send_one_row_each(spark, ratings, monkeypatch):
+    sent, plain = [], item_based.spread_join
+    monkeypatch.setattr(item_based, "spread_join", lambda *args: sent.append(plain(*args)) or sent[-1])
+    monkeypatch.setattr(packed_ratings, "RATINGS_PER_TASK", 3)
+    deviations = ratings.select("user_id", "business_id", (F.col("stars") - 3.0).alias("dev"))
+    pairs = [("b4", "b0"), ("b6", "b0"), ("b1", "b2"), ("b6", "b12")]
+    got = {(r["few"], r["many"]): (r["n_both"], r["ab"], r["aa"], r["bb"], r["off_a"], r["off_b"])
+           for r in item_based.business_pair_sums(spark.createDataFrame(pairs, "few string, many string"), deviations).collect()}
+    dev, want = {(r[0], r[1]): r[2] for r in deviations.collect()}, {}
+    for p in pairs:
+        both = [(d, dev[u, p[1]]) for (u, b), d in dev.items() if b == p[0] and (u, p[1]) in dev]
+        want[p] = (len(both), *(sum(f(*d) for d in both) for f in (
+            lambda a, b: a * b, lambda a, b: a * a, lambda a, b: b * b, lambda a, b: a != 0, lambda a, b: b != 0)))
+    assert got == want and sent[0].count() == len(pairs)
