@@ -191,10 +191,10 @@ def read_friend_similarities(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def watched(edges: DataFrame, users: DataFrame) -> DataFrame:
-    """(user_id, friend_id) of every edge with one of the given users at either end."""
-    theirs = edges.join(users, "user_id", "left_semi")
-    watching = edges.join(users.withColumnRenamed("user_id", "friend_id"), "friend_id", "left_semi")
-    return theirs.unionByName(watching).distinct()
+    """(user_id, friend_id) of every edge with one of the given distinct users at either end."""
+    return (edges.join(users.select("user_id", F.lit(True).alias("own")), "user_id", "left")
+            .join(users.select(F.col("user_id").alias("friend_id"), F.lit(True).alias("theirs")), "friend_id", "left")
+            .where("own OR theirs").select("user_id", "friend_id"))
 
 
 def ends(edges: DataFrame) -> DataFrame:
@@ -235,9 +235,10 @@ def start_friend_similarity_upserts(spark: SparkSession, source_dir: str, record
     """Keep the Pearson-weighted friend graph current as reviews land.
 
     A changed rating changes its author's mean and so every pair the author is in; only those pairs are computed again,
-    from the ratings of the users in them.
+    from the ratings of the users in them. Friends without a record never have a rating, so their edges are left out.
     """
-    edges = keep(plain_edges(records))
+    known = records.select(F.col("user_id").alias("friend_id"))
+    edges = keep(plain_edges(records).join(known, "friend_id", "left_semi").select("user_id", "friend_id"))
     ratings_table, similarities = rating_table(out_dir), similarity_table(out_dir)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:

@@ -75,3 +75,10 @@ def test_edge_changes_of_files_that_wait_together(spark):
         ("f1", "u", "a", "added"), ("f1", "u", "b", "added"), ("f2", "u", "c", "added"),
         ("f3", "u", "a", "removed"), ("f3", "u", "b", "removed"), ("f3", "u", "c", "removed"), ("f3", "v", "v", "added")]
     assert [r["user_id"] for r in S.read_user_records(spark, out).where("source_file = 'f3'").orderBy("user_id").collect()] == ["u", "v"]
+
+
+def test_watched_edges_come_once_and_need_no_distinct(spark):
+    edges = spark.createDataFrame([("a", "b"), ("b", "a"), ("c", "a"), ("c", "d")], "user_id string, friend_id string")
+    found = S.watched(edges, spark.createDataFrame([("a",), ("b",)], "user_id string"))
+    assert _rows(found) == [("a", "b"), ("b", "a"), ("c", "a")]
+    assert "Aggregate" not in found._jdf.queryExecution().optimizedPlan().toString()
