@@ -100,9 +100,9 @@ def file_edge_changes(parsed: DataFrame, stored: DataFrame) -> DataFrame:
              .where(F.col("_file").isNull() | (F.col("source_file") > F.col("_file"))).drop("_file")
              .unionByName(known).withColumn("after", after)
              .withColumn("before", F.coalesce(F.lag("after").over(w), F.array().cast("array<string>"))).where("new"))
-    changed = lambda these, those, kind: steps.select(
-        "source_file", "user_id", F.explode(F.array_except(these, those)).alias("friend_id"), F.lit(kind).alias("change"))
-    return changed("after", "before", "added").unionByName(changed("before", "after", "removed"))
+    changed = lambda these, those, kind: F.transform(
+        F.array_except(these, those), lambda f: F.struct(f.alias("friend_id"), F.lit(kind).alias("change")))
+    return steps.select("source_file", "user_id", F.inline(F.concat(changed("after", "before", "added"), changed("before", "after", "removed"))))
 
 
 def start_friend_edge_changes(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str) -> StreamingQuery:

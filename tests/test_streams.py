@@ -82,3 +82,13 @@ def test_watched_edges_come_once_and_need_no_distinct(spark):
     found = S.watched(edges, spark.createDataFrame([("a",), ("b",)], "user_id string"))
     assert _rows(found) == [("a", "b"), ("b", "a"), ("c", "a")]
     assert "Aggregate" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_added_and_removed_edges_come_from_one_comparison(spark):
+    # Made-up dump lines of one user: friends a and b, then b and c.
+    parsed = spark.createDataFrame([("dump-1", 1, "u", ["a", "b"]), ("dump-2", 1, "u", ["b", "c"])],
+                                   "source_file string, line_number long, user_id string, friends array<string>")
+    changes = S.file_edge_changes(parsed, parsed.limit(0))
+    assert sorted(map(tuple, changes.collect())) == [
+        ("dump-1", "u", "a", "added"), ("dump-1", "u", "b", "added"), ("dump-2", "u", "a", "removed"), ("dump-2", "u", "c", "added")]
+    assert changes._jdf.queryExecution().optimizedPlan().toString().count("Window [") == 1
