@@ -17,19 +17,19 @@ STANDARD = "standard"
 COMPAT = "compat"
 
 
-def standard_neighbors(users: DataFrame, records: DataFrame, ratings: DataFrame) -> DataFrame:
-    """(user_id, neighbor_id) for the given users: friends other than self with ratings."""
-    edges = plain_edges(records).join(users.select("user_id").distinct(), "user_id", "left_semi")
+def standard_neighbors(users: DataFrame, records: DataFrame, ratings: DataFrame, *also: str) -> DataFrame:
+    """(user_id, also, neighbor_id) for the given users: friends other than self with ratings, and further columns of users."""
+    edges = plain_edges(records.join(users.select("user_id", *also).distinct(), "user_id", "inner"), *also)
     rated = raters(ratings).select(F.col("user_id").alias("friend_id"))
     return (edges.join(rated, "friend_id", "left_semi")
-            .select("user_id", F.col("friend_id").alias("neighbor_id")))
+            .select("user_id", *also, F.col("friend_id").alias("neighbor_id")))
 
 
 def rated_ego_members(users: DataFrame, records: DataFrame, ratings: DataFrame) -> DataFrame:
     """(user_id, member_id): the user and its friends, keeping members with ratings."""
     u = users.select("user_id").distinct()
     selves = u.select("user_id", F.col("user_id").alias("member_id"))
-    friends = (plain_edges(records).join(u, "user_id", "left_semi")
+    friends = (plain_edges(records.join(u, "user_id", "left_semi"))
                .select("user_id", F.col("friend_id").alias("member_id")))
     rated = raters(ratings).select(F.col("user_id").alias("member_id"))
     return selves.unionByName(friends).join(rated, "member_id", "left_semi")

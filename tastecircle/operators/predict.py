@@ -21,21 +21,15 @@ from pyspark.sql import functions as F
 from tastecircle.operators import comoments, similarity
 from tastecircle.operators.neighbors import (COMPAT, STANDARD, anchors, compat_neighbors,
                                              rated_ego_members, standard_neighbors)
+from tastecircle.operators.packed_ratings import Packed
 from tastecircle.session import keep
 
 NORMALISER_FLOOR = 1e-9
 
 
-def neighbors_for(mode: str, users: DataFrame, records: DataFrame, ratings: DataFrame) -> DataFrame:
-    if mode == STANDARD:
-        return standard_neighbors(users, records, ratings).withColumn(
-            "anchor_id", F.lit(None).cast("string"))
-    return compat_neighbors(users, records, ratings)
-
-
-def pair_profiles(pairs: DataFrame, ratings: DataFrame, stats: DataFrame) -> DataFrame:
+def pair_profiles(pairs: DataFrame, ratings: DataFrame, stats: DataFrame, packed: Packed | None = None) -> DataFrame:
     """Full-profile co-rating sums of the given (user_id, neighbor_id) pairs with both sides' totals."""
-    return comoments.with_profiles(comoments.pair_sums(pairs, ratings), stats)
+    return comoments.pair_sums(pairs, ratings, None, stats, packed)
 
 
 def with_hidden_stars(rows: DataFrame, ratings: DataFrame) -> DataFrame:
@@ -60,8 +54,12 @@ def hidden_pair_moments(rows: DataFrame, ratings: DataFrame, stats: DataFrame,
 
 def target_neighbors(targets: DataFrame, records: DataFrame, ratings: DataFrame, mode: str) -> DataFrame:
     """One row per (target, neighbour of the mode) with the neighbour's stars for the hidden business."""
-    nbrs = neighbors_for(mode, targets.select("user_id"), records, ratings)
-    rows = targets.select("tkey", "user_id", "business_id", "actual").join(nbrs, "user_id", "inner")
+    columns = ["tkey", "user_id", "business_id", "actual"]
+    if mode == STANDARD:
+        rows = (standard_neighbors(targets, records, ratings, "tkey", "business_id", "actual")
+                .select(*columns, "neighbor_id", F.lit(None).cast("string").alias("anchor_id")))
+    else:
+        rows = targets.select(*columns).join(compat_neighbors(targets, records, ratings), "user_id", "inner")
     return with_hidden_stars(rows, ratings)
 
 
@@ -90,14 +88,17 @@ def with_contribution(rows: DataFrame, weight: Column) -> DataFrame:
 
 
 def prediction_sums(rows: DataFrame, signed_normaliser: bool) -> DataFrame:
-    """Per tkey: n_neighbors, n_raters, weighted_sum and weight_sum over raters."""
+    """Per tkey: n_neighbors, n_raters, weighted_sum and weight_sum over raters.
+
+    Added up as decimals, so that the order in which rows arrive makes no difference.
+    """
     rater = F.col("v_h").isNotNull()
+    total = lambda c: F.coalesce(F.sum(F.when(rater, c).cast("decimal(38,18)")).cast("double"), F.lit(0.0))
     w = F.col("weight") if signed_normaliser else F.abs("weight")
     return rows.groupBy("tkey").agg(
         F.count(F.lit(1)).alias("n_neighbors"),
         F.count(F.when(rater, 1)).alias("n_raters"),
-        F.coalesce(F.sum(F.when(rater, F.col("contribution"))), F.lit(0.0)).alias("weighted_sum"),
-        F.coalesce(F.sum(F.when(rater, w)), F.lit(0.0)).alias("weight_sum"))
+        total(F.col("contribution")).alias("weighted_sum"), total(w).alias("weight_sum"))
 
 
 def baselines(targets: DataFrame, records: DataFrame, ratings: DataFrame, stats: DataFrame,
@@ -132,15 +133,18 @@ def finish(targets: DataFrame, sums: DataFrame, base: DataFrame, signed_normalis
 
 
 def predict(targets: DataFrame, records: DataFrame, ratings: DataFrame, stats: DataFrame,
-            mode: str, weight: Column | None = None, profiles: DataFrame | None = None) -> DataFrame:
+            mode: str, weight: Column | None = None, profiles: DataFrame | None = None, packed: Packed | None = None) -> DataFrame:
     """Predict every target's hidden rating in the given mode.
 
     weight replaces the mode's similarity (the neighbour set, baseline and
     normaliser stay those of the mode). profiles may carry precomputed pair
-    sums shared with another mode's run over the same targets.
+    sums shared with another mode's run over the same targets, packed the same
+    ratings as packed for another comparison.
     """
     signed = mode == COMPAT
     neighbors = keep(target_neighbors(targets, records, ratings, mode))
+    if profiles is None:
+        profiles = pair_profiles(neighbors.where(F.col("v_h").isNotNull()).select("user_id", "neighbor_id"), ratings, stats, packed)
     scored = with_contribution(rater_rows(neighbors, ratings, stats, profiles),
                                mode_weight(mode) if weight is None else weight)
     # The other neighbours only count; they need no weight, and so no co-rating sums.
@@ -160,5 +164,5 @@ PREDICTION_COLUMNS = ["user_id", "business_id", "actual", "n_neighbors", "n_rate
 
 
 def all_user_predictions(holdout: DataFrame, records: DataFrame, ratings: DataFrame, stats: DataFrame,
-                         mode: str) -> DataFrame:
-    return predict(holdout_targets(holdout), records, ratings, stats, mode).select(*PREDICTION_COLUMNS)
+                         mode: str, packed: Packed | None = None) -> DataFrame:
+    return predict(holdout_targets(holdout), records, ratings, stats, mode, packed=packed).select(*PREDICTION_COLUMNS)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tastecircle.operators.packed_ratings import business_numbers, packed_ratings, unpacked_at
+from tastecircle.operators.packed_ratings import Packed, pack, unpacked_at
 from tastecircle.operators.predict import NORMALISER_FLOOR
 from tastecircle.operators.skew import spread_join
 from tastecircle.session import keep
@@ -13,7 +13,8 @@ from tastecircle.session import keep
 TOP_K = 10
 
 
-def friend_recommendations(pearson: DataFrame, ratings: DataFrame, stats: DataFrame, k: int = TOP_K) -> DataFrame:
+def friend_recommendations(pearson: DataFrame, ratings: DataFrame, stats: DataFrame, k: int = TOP_K,
+                           packed: Packed | None = None) -> DataFrame:
     """Per user: the k highest-scoring unrated businesses among those friends rated.
 
     score = user mean + sum w * (v_b - mean_v) / sum |w| over friends who
@@ -23,8 +24,7 @@ def friend_recommendations(pearson: DataFrame, ratings: DataFrame, stats: DataFr
     so a user with very many candidates never sends them all to one task.
     Scores that agree to nine places are ties, which the smaller business id wins.
     """
-    numbers = business_numbers(ratings)
-    packed = packed_ratings(ratings, numbers)
+    numbers, packed = packed or pack(ratings)
     theirs = stats.select(F.col("user_id").alias("friend_id"), F.col("mean").alias("mean_v"), F.col("n").alias("_nr"))
     links = keep(pearson.select("user_id", "friend_id", F.col("similarity").alias("w")).join(theirs, "friend_id", "inner")
                  .join(stats.select("user_id", F.col("mean").alias("mean_u")), "user_id", "inner").withColumn("friend", F.lit(True)))
