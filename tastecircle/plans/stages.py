@@ -20,6 +20,7 @@ from tastecircle.operators import neighbors as N
 from tastecircle.operators import predict as P
 from tastecircle.operators import ratings as R
 from tastecircle.operators import social as S
+from tastecircle.operators.numbered_ids import numbered
 from tastecircle.sources import text_files, user_dump
 
 JOINED = "1-joined-reviews"
@@ -133,13 +134,16 @@ def report_rows(predictions: DataFrame, weights: DataFrame) -> DataFrame:
 
 def similarity_report(targets: DataFrame, records: DataFrame, ratings: DataFrame, mode: str) -> DataFrame:
     """Report rows for the targets that have a holdout, computed in the given mode."""
+    holdout = H.holdout_picks(ratings).join(targets.select("user_id").distinct(), "user_id", "left_semi")
+    numbers = numbered(records, ratings)
+    records, ratings = numbers.records, numbers.ratings
     stats = keep(R.user_rating_stats(ratings))
-    holdout = keep(H.holdout_picks(ratings).join(targets.select("user_id").distinct(), "user_id", "left_semi"))
-    t = P.holdout_targets(holdout)
+    t = P.holdout_targets(keep(numbers.with_numbers(holdout)))
     rows = keep(P.with_contribution(P.neighbor_rows(t, records, ratings, stats, mode), P.mode_weight(mode)))
     preds = P.finish(t, P.prediction_sums(rows, mode == N.COMPAT), P.baselines(t, records, ratings, stats, mode),
                      mode == N.COMPAT)
-    return report_rows(preds, rows.select("user_id", "neighbor_id", "weight"))
+    return report_rows(numbers.with_ids(preds, "user_id", "business_id"),
+                       numbers.with_ids(rows.select("user_id", "neighbor_id", "weight"), "user_id", "neighbor_id"))
 
 
 def stage_similarity_report(inputs: Inputs, run_dir: str, mode: str = N.COMPAT,
